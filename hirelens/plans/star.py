@@ -262,3 +262,41 @@ def run_match_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_apply_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     history, taxonomy, exclusions = load_star_inputs(spark, data_dir)
     return apply_exclusions(history, taxonomy, exclusions)
+
+
+def run_normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    history, _, _ = load_star_inputs(spark, data_dir)
+    return history.select("employer_name").distinct().select(
+        "employer_name", normalize_label("employer_name").alias("employer_name_norm"))
+
+
+def run_add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hirelens.functions.keys import legacy_surrogate_key
+    history, _, _ = load_star_inputs(spark, data_dir)
+    return (history.select("job_posting_sk", "job_uid", "employer_name").distinct()
+            .withColumn("legacy_key", legacy_surrogate_key("job_uid", "employer_name")))
+
+
+def run_combine_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hirelens.operators.matching import combine_patterns
+    _, _, exclusions = load_star_inputs(spark, data_dir)
+    return combine_patterns(exclusions, "skill_name", "exclusion_regex")
+
+
+NORMALIZE_LABELS_SQL = f"""
+SELECT employer_name, {NORM_SQL.format(c='employer_name')} AS employer_name_norm
+FROM (SELECT DISTINCT employer_name FROM job_history)
+"""
+
+ADD_SURROGATE_KEY_SQL = """
+SELECT job_posting_sk, job_uid, employer_name,
+       md5(concat_ws('-', coalesce(job_uid, ''), coalesce(employer_name, ''))) AS legacy_key
+FROM (SELECT DISTINCT job_posting_sk, job_uid, employer_name FROM job_history)
+"""
+
+COMBINE_PATTERNS_SQL = """
+SELECT skill_name, string_agg('(' || exclusion_regex || ')', '|' ORDER BY exclusion_regex)
+       AS combined_exclusion_regex
+FROM skill_exclusions WHERE exclusion_regex IS NOT NULL AND trim(exclusion_regex, ' ') <> ''
+GROUP BY skill_name
+"""
