@@ -300,3 +300,74 @@ SELECT skill_name, string_agg('(' || exclusion_regex || ')', '|' ORDER BY exclus
 FROM skill_exclusions WHERE exclusion_regex IS NOT NULL AND trim(exclusion_regex, ' ') <> ''
 GROUP BY skill_name
 """
+
+
+STAR_TABLES = ("dim_employer", "dim_location", "dim_skills", "bridge_job_skills",
+               "fct_job_postings_snapshot")
+
+
+def star_checks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Integrity checks of a published star schema (violations per check)."""
+    from hirelens.operators import quality as Q
+    e, loc, sk = tables["dim_employer"], tables["dim_location"], tables["dim_skills"]
+    bridge, fact = tables["bridge_job_skills"], tables["fct_job_postings_snapshot"]
+    return {
+        "dim_employer_key_unique": Q.check_unique(e, "employer_sk"),
+        "dim_employer_key_not_null": Q.check_not_null(e, "employer_sk"),
+        "dim_employer_name_unique": Q.check_unique(e, "employer_name"),
+        "dim_employer_name_not_null": Q.check_not_null(e, "employer_name"),
+        "dim_location_key_unique": Q.check_unique(loc, "location_sk"),
+        "dim_location_key_not_null": Q.check_not_null(loc, "location_sk"),
+        "dim_skills_key_not_null": Q.check_not_null(sk, "skill_sk"),
+        "dim_skills_name_not_null": Q.check_not_null(sk, "skill_name"),
+        "dim_skills_pair_unique": Q.check_unique_combination(sk, ["skill_name", "skill_category"]),
+        "fact_key_unique": Q.check_unique(fact, "fct_job_postings_sk"),
+        "bridge_pair_unique": Q.check_unique_combination(bridge, ["job_posting_sk", "skill_sk"]),
+        "bridge_skill_in_dim_skills": Q.check_relationships(bridge, "skill_sk", sk, "skill_sk"),
+        "fact_employer_in_dim": Q.check_relationships(fact, "employer_sk", e, "employer_sk"),
+        "fact_location_in_dim": Q.check_relationships(fact, "location_sk", loc, "location_sk"),
+    }
+
+
+def build_star_schema(spark: SparkSession, history: DataFrame, taxonomy: DataFrame,
+                      exclusions: DataFrame, root: str) -> DataFrame:
+    """Publish the five star tables under ``root`` (each fully replaced, the
+    previous version readable until the switch), check their integrity, and
+    return (table_name, row_count) per published table.
+
+    The integrity report is published too, as ``star_checks``; failing checks
+    are reported there rather than blocking publication.
+    """
+    from hirelens.plans.checks import quality_report
+    from hirelens.sources.publish import publish_tables, read_published
+    tables = {
+        "dim_employer": dim_employer(history),
+        "dim_location": dim_location(history),
+        "dim_skills": dim_skills(taxonomy),
+        "bridge_job_skills": skill_bridge(history, taxonomy, exclusions),
+        "fct_job_postings_snapshot": snapshot_fact(history),
+    }
+    publish_tables(tables, root)
+    published = {n: read_published(spark, root, n) for n in STAR_TABLES}
+    publish_tables({"star_checks": quality_report(star_checks(published)).coalesce(1)}, root)
+    counts = None
+    for name in STAR_TABLES:
+        part = published[name].agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def run_build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hirelens.session import new_run_dir
+    history, taxonomy, exclusions = load_star_inputs(spark, data_dir)
+    return build_star_schema(spark, history, taxonomy, exclusions, new_run_dir(spark, "star"))
+
+
+BUILD_STAR_SCHEMA_SQL = f"""
+SELECT 'dim_employer' AS table_name, count(*)::BIGINT AS row_count FROM ({DIM_EMPLOYER_SQL})
+UNION ALL SELECT 'dim_location', count(*)::BIGINT FROM ({DIM_LOCATION_SQL})
+UNION ALL SELECT 'dim_skills', count(*)::BIGINT FROM ({DIM_SKILLS_SQL})
+UNION ALL SELECT 'bridge_job_skills', count(*)::BIGINT FROM ({SKILL_BRIDGE_SQL})
+UNION ALL SELECT 'fct_job_postings_snapshot', count(*)::BIGINT FROM job_history
+"""

@@ -169,26 +169,29 @@ def parse_documents(files: DataFrame, root: str, text_col: str = "value",
                        F.substring(rel, len(prefix) + 1, 1 << 30)).otherwise(rel)
     doc = F.try_parse_json(F.col(text_col))
     arr = F.try_variant_get(doc, "$", "array<variant>")
-    parsed = files.select(file_name.alias("file_name"), F.col(text_col).alias("_text"),
-                          doc.alias("_doc"), arr.alias("_arr")).where(F.col("_doc").isNotNull())
-    singles = parsed.where(F.col("_arr").isNull()).select(
-        "file_name", F.col("_doc").alias("_d"), F.col("_text").alias("raw_data"))
-    elements = parsed.where(F.col("_arr").isNotNull()).select(
-        "file_name", F.explode("_arr").alias("_d")).withColumn("raw_data", F.to_json("_d"))
-    docs = singles.unionByName(elements)
+    parsed = (files.select(file_name.alias("file_name"), F.col(text_col).alias("_text"),
+                           doc.alias("_doc"), arr.alias("_arr"))
+              .where(F.col("_doc").isNotNull()))
+    # One pass (no union), so the same code serves a file stream.
+    docs = parsed.select("file_name", "_text", F.col("_arr").isNotNull().alias("_is_array"),
+                         F.explode(F.coalesce(F.col("_arr"), F.array(F.col("_doc")))).alias("_d"))
     return docs.select(
         "file_name",
         F.try_variant_get("_d", "$.metadata.source_ingest_timestamp", "timestamp")
         .alias("source_ingest_timestamp"),
-        "raw_data")
+        F.when(F.col("_is_array"), F.to_json("_d")).otherwise(F.col("_text")).alias("raw_data"))
+
+
+def landing_files(reader, root: str) -> DataFrame:
+    """Whole landed ``*.json`` files under ``root`` (batch or stream reader)."""
+    return (reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+            .text(root, wholetext=True)
+            .select("value", F.col("_metadata.file_path").alias("_path")))
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Scan landed ``*.json`` files (recursively) into one row per document."""
-    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-             .text(root, wholetext=True)
-             .select("value", F.col("_metadata.file_path").alias("_path")))
-    return parse_documents(files, root)
+    return parse_documents(landing_files(spark.read, root), root)
 
 
 def bulk_load(spark: SparkSession, landing_root: str, raw_path: str,
