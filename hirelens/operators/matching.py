@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_CHARS = "A-Za-z0-9_"
-# Upper bound on taxonomy and exclusion rows evaluated as inline regexes.  It
-# bounds the size of the expression shipped with every task.
+# Upper bound on taxonomy and exclusion rows compiled into one inline
+# expression (it bounds the size of the expression shipped with every task);
+# larger taxonomies take the token-join path, which has no bound.
 MAX_INLINE_PATTERNS = 5000
 
 
@@ -172,17 +173,111 @@ def tag_skills(docs: DataFrame, rules: SkillRules, key_cols: list[str], text_col
     return tagged
 
 
+# ------------------------------------------------ large taxonomies
+
+# A pattern's leading word token is usable as a join key when it is followed
+# by a literal non-word character or ends the pattern: every match then
+# contains that token as a whole word of the text.
+_LEADING_TOKEN = r"^([A-Za-z0-9_]+)(?:$|[^A-Za-z0-9_\\^$.|?*+()\[\]{}])"
+TOKEN_SPLIT = "[^A-Za-z0-9_]+"
+
+
+def _prepared_patterns(taxonomy: DataFrame, skill_col: str, pattern_col: str,
+                       type_col: str) -> DataFrame:
+    mtype = F.col(type_col) if type_col in taxonomy.columns else F.lit("standard")
+    pat = F.when(mtype == "standard", F.lower(pattern_col)).when(mtype == "contextual",
+                                                                 F.col(pattern_col))
+    rules = (taxonomy.select(F.col(skill_col).alias("_skill"), pat.alias("_pattern"),
+                             (mtype == "contextual").alias("_cs"))
+             .where(F.col("_pattern").isNotNull()).distinct())
+    return rules.withColumn("_token", F.nullif(F.regexp_extract("_pattern", _LEADING_TOKEN, 1),
+                                                F.lit("")))
+
+
+def tag_skills_by_tokens(docs: DataFrame, taxonomy: DataFrame, exclusions: DataFrame | None,
+                         key_cols: list[str], text_col: str, skill_out: str = "skill_name",
+                         skill_col: str = "skill_name", pattern_col: str = "match_text",
+                         type_col: str = "match_type", exclusion_col: str = "exclusion_regex",
+                         chunk: int = MAX_INLINE_PATTERNS) -> DataFrame:
+    """Exact matching for taxonomies of any size, without a cross join.
+
+    Patterns with a leading word token are joined to the distinct tokens of
+    each text (an equi-join; adaptive execution splits a hot token) and each
+    candidate is confirmed by its regex.  Patterns without one (regex
+    syntax up front) are evaluated inline, ``chunk`` patterns per pass, so
+    no pattern is dropped however many there are.  Exclusions veto a skill
+    for a text by a join on the skill.
+    """
+    rules = _prepared_patterns(taxonomy, skill_col, pattern_col, type_col)
+    texts = (docs.select(*key_cols, F.col(text_col).alias("_text"))
+             .where(F.col("_text").isNotNull()).distinct())
+    tokens = texts.select(*key_cols, "_text", F.explode(F.array_distinct(
+        F.split("_text", TOKEN_SPLIT))).alias("_tok")).where(F.col("_tok") != "")
+    keyed = tokens.select(*key_cols, "_text", F.col("_tok").alias("_key"), F.lit(True).alias("_cs")) \
+        .unionByName(tokens.select(*key_cols, "_text", F.lower("_tok").alias("_key"),
+                                   F.lit(False).alias("_cs"))).distinct()
+    joinable = rules.where(F.col("_token").isNotNull())
+    cand = keyed.join(joinable, (keyed["_key"] == joinable["_token"])
+                      & (keyed["_cs"] == joinable["_cs"]))
+    target = F.when(joinable["_cs"], F.col("_text")).otherwise(F.lower("_text"))
+    bounded = F.concat(F.lit(f"(?s)(?<![{WORD_CHARS}])(?:"), F.col("_pattern"),
+                       F.lit(f")(?![{WORD_CHARS}])"))
+    hits = cand.where(F.regexp_like(target, bounded)).select(*key_cols, "_text", F.col("_skill"))
+    # Patterns without a join token: inline, a bounded number per pass.
+    rest = rules.where(F.col("_token").isNull()).select("_skill", "_pattern", "_cs")
+    batch, start = [], 0
+    for row in rest.orderBy("_skill", "_pattern").toLocalIterator():
+        batch.append(row)
+        if len(batch) == chunk:
+            hits = hits.unionByName(_inline_pass(texts, key_cols, batch))
+            batch = []
+    if batch:
+        hits = hits.unionByName(_inline_pass(texts, key_cols, batch))
+    hits = hits.distinct()
+    if exclusions is not None:
+        ex = (exclusions.select(F.col(skill_col).alias("_xskill"), F.col(exclusion_col).alias("_rx"))
+              .where(F.col("_rx").isNotNull() & (F.trim("_rx") != "")))
+        vetoed = (hits.join(ex, hits["_skill"] == ex["_xskill"])
+                  .where(F.regexp_like(F.col("_text"), F.col("_rx")))
+                  .select(*key_cols, "_text", "_skill").distinct())
+        hits = hits.join(vetoed, [*key_cols, "_text", "_skill"], "left_anti")
+    return hits.select(*key_cols, F.col("_skill").alias(skill_out)).distinct()
+
+
+def _inline_pass(texts: DataFrame, key_cols: list[str], rows) -> DataFrame:
+    by_skill: dict = {}
+    for r in rows:
+        by_skill.setdefault(r["_skill"], []).append((r["_pattern"], bool(r["_cs"])))
+    rules = SkillRules(skills=tuple(by_skill), patterns=tuple(tuple(v) for v in by_skill.values()),
+                       exclusions=tuple(() for _ in by_skill))
+    names = F.array(*[F.lit(s).cast("string") for s in rules.skills])
+    return (texts.select(*key_cols, "_text", F.lower("_text").alias("_lower"))
+            .select(*key_cols, "_text", F.explode(matched_skill_indexes(
+                F.col("_text"), rules, False, F.col("_lower"))).alias("_i"))
+            .select(*key_cols, "_text", F.element_at(names, F.col("_i") + 1).alias("_skill")))
+
+
+def _taxonomy_fits_inline(taxonomy: DataFrame, exclusions: DataFrame | None, limit: int) -> bool:
+    if taxonomy.limit(limit + 1).count() > limit:
+        return False
+    return exclusions is None or exclusions.limit(limit + 1).count() <= limit
+
+
 def match_taxonomy(docs: DataFrame, taxonomy: DataFrame, id_col: str = "job_posting_sk",
-                   text_col: str = "job_description") -> DataFrame:
+                   text_col: str = "job_description",
+                   max_inline: int = MAX_INLINE_PATTERNS) -> DataFrame:
     """Distinct (id, skill_name) for each skill any of the id's texts matches,
-    before exclusions."""
+    before exclusions.  Small taxonomies are compiled inline; larger ones use
+    the token join."""
+    if not _taxonomy_fits_inline(taxonomy, None, max_inline):
+        return tag_skills_by_tokens(docs, taxonomy, None, [id_col], text_col, chunk=max_inline)
     rules = collect_rules(taxonomy)
     return tag_skills(docs, rules, [id_col], text_col, apply_exclusions=False)
 
 
 def apply_exclusions(docs: DataFrame, taxonomy: DataFrame, exclusions: DataFrame,
                      id_col: str = "job_posting_sk", text_col: str = "job_description",
-                     mode: str = "search") -> DataFrame:
+                     mode: str = "search", max_inline: int = MAX_INLINE_PATTERNS) -> DataFrame:
     """Distinct (id, skill_name) with an unvetoed match in at least one text.
 
     ``mode='search'`` vetoes when the exclusion occurs anywhere in the text;
@@ -195,6 +290,9 @@ def apply_exclusions(docs: DataFrame, taxonomy: DataFrame, exclusions: DataFrame
             "exclusion_regex",
             F.when(F.col("exclusion_regex").isNotNull() & (F.trim("exclusion_regex") != ""),
                    F.concat(F.lit("\\A(?:"), F.col("exclusion_regex"), F.lit(")\\z"))))
+    if not _taxonomy_fits_inline(taxonomy, exclusions, max_inline):
+        return tag_skills_by_tokens(docs, taxonomy, exclusions, [id_col], text_col,
+                                    chunk=max_inline)
     rules = collect_rules(taxonomy, exclusions)
     return tag_skills(docs, rules, [id_col], text_col, apply_exclusions=True)
 

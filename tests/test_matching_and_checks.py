@@ -24,7 +24,8 @@ def _docs(spark, texts):
 
 
 def _pairs(df):
-    return sorted((r.job_posting_sk, r.skill_name) for r in df.collect())
+    return sorted(((r.job_posting_sk, r.skill_name) for r in df.collect()),
+                  key=lambda p: (p[0], p[1] is None, p[1] or ""))
 
 
 def test_overlapping_and_case_rules(spark):
@@ -121,3 +122,18 @@ def test_approximate_counts_within_error(spark):
     assert set(reach) == set(truth)
     assert all(abs(reach[k] - truth[k]) <= 0.05 * truth[k] for k in truth)
     assert demand.count() > 0
+
+
+def test_token_path_equals_inline(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    from hirelens.sources.tables import read_table
+    h = read_table(spark, data_dir, "job_history")
+    tax = read_table(spark, data_dir, "skill_lookup")
+    exc = read_table(spark, data_dir, "skill_exclusions")
+    inline = _pairs(apply_exclusions(h, tax, exc))
+    tokens = _pairs(apply_exclusions(h, tax, exc, max_inline=3))
+    assert inline == tokens
+    assert _pairs(match_taxonomy(h, tax)) == _pairs(match_taxonomy(h, tax, max_inline=3))
+    docs = _docs(spark, ["Go-To-Market\nand NODE.JS", "caféR", "nodexjs", "sql server"])
+    small = spark.createDataFrame(TAXONOMY, TAX_SCHEMA)
+    assert _pairs(match_taxonomy(docs, small)) == _pairs(match_taxonomy(docs, small, max_inline=2))
