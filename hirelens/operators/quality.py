@@ -193,9 +193,8 @@ def check_not_accepted_values(df: DataFrame, col: str, values) -> DataFrame:
 
 def check_not_constant(df: DataFrame, col: str, by=None) -> DataFrame:
     by = _cols(by)
-    g = df.groupBy(*by) if by else df.groupBy()
-    return g.agg(F.countDistinct(col).alias("_n")).where(F.col("_n") == 1).select(*by) \
-        if by else df.agg(F.countDistinct(col).alias("_n")).where(F.col("_n") == 1)
+    out = df.groupBy(*by).agg(F.countDistinct(col).alias("_n")).where(F.col("_n") == 1)
+    return out.select(*by) if by else out
 
 
 def check_not_empty_string(df: DataFrame, col: str, trim: bool = True, carry=None) -> DataFrame:

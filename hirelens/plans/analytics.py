@@ -9,7 +9,7 @@ the rows is summed from partial counts rather than gathered on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.labels import OTHER_ROLE, TRACKED_ROLES, classify_role, normalize_label
@@ -201,7 +201,6 @@ def daily_new_postings(history: DataFrame) -> DataFrame:
     bounds = firsts.agg(F.min("date_day").alias("lo"), F.max("date_day").alias("hi"))
     calendar = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi")).alias("date_day"))
-    from pyspark.sql import Window
     days = (calendar.join(firsts, "date_day", "left")
             .select("date_day", F.coalesce("new_postings", F.lit(0)).cast("long").alias("new_postings")))
     running = Window.orderBy("date_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -248,7 +247,7 @@ def approx_postings_by_role(history: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_skill_reach(bridge: DataFrame, skills: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct postings carrying each skill."""
-    return (bridge.join(F.broadcast(skills.select("skill_sk", "skill_name")), "skill_sk")
+    return (bridge.join(skills.select("skill_sk", "skill_name"), "skill_sk")
             .groupBy("skill_name")
             .agg(F.approx_count_distinct("job_posting_sk", rsd).alias("approx_postings")))
 
@@ -369,7 +368,7 @@ FROM (SELECT job_uid, count(DISTINCT employer_name) AS n FROM job_history
 POSTING_DURATION_BY_ROLE_SQL = f"""
 WITH days AS (
   SELECT job_posting_sk,
-         date_diff('day', min(CAST(scraped_at AS DATE)), max(CAST(scraped_at AS DATE))) AS d
+         date_diff('day', min(CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)), max(CAST(scraped_at AT TIME ZONE 'UTC' AS DATE))) AS d
   FROM job_history GROUP BY 1),
 pr AS ({_POSTING_ROLES_SQL})
 SELECT job_role, count(*)::BIGINT AS postings, avg(d)::DOUBLE AS avg_active_days,

@@ -124,8 +124,7 @@ def check_expression(t: Tables) -> DataFrame:
 def check_exclusive_ranges(t: Tables) -> DataFrame:
     out = Q.check_exclusive_ranges(t.ingest_runs, "triggered_at", "finished_at",
                                    gaps="allowed", zero_length=False, tiebreak=["run_id"])
-    return out.select("run_id", "triggered_at", "finished_at",
-                      F.col("next_triggered_at"))
+    return out.select("run_id", "triggered_at", "finished_at", "next_triggered_at")
 
 
 def check_not_accepted_values(t: Tables) -> DataFrame:

@@ -12,19 +12,15 @@ overwrite (Spark cannot overwrite files it is reading).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hirelens.functions.keys import surrogate_key
-from hirelens.operators.incremental import (align_columns, column_report, high_water_filter,
-                                            merge_upsert)
-from hirelens.plans.staging import (POSTING_FIELDS, STAGED_COLUMNS, deduplicate_snapshots,
-                                    stage_postings)
+from hirelens.operators.incremental import column_report, high_water_filter, merge_upsert
+from hirelens.plans.staging import POSTING_FIELDS, deduplicate_snapshots, stage_postings
 from hirelens.session import new_run_dir, use_utc
-from hirelens.sources.tables import read_table
+from hirelens.sources.tables import read_table, table_path
 
 HISTORY_KEY = ["job_uid", "employer_name", "scraped_at"]
 PARTITION_COL = "scrape_date"
@@ -179,14 +175,12 @@ def run_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_build_posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, _ = _inputs(spark, data_dir)
-    from hirelens.sources.tables import table_path
     out = new_run_dir(spark, "posting_history")
     return build_posting_history(spark, raw, table_path(data_dir, "job_history"), output_path=out)
 
 
 def run_backfill_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, _ = _inputs(spark, data_dir)
-    from hirelens.sources.tables import table_path
     out = new_run_dir(spark, "posting_history_backfill")
     return backfill_history_daily(spark, raw, table_path(data_dir, "job_history"), out)
 

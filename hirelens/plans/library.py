@@ -213,7 +213,7 @@ SELECT generate_series AS generated_number FROM generate_series(1, (SELECT max(f
 """
 
 DATE_SPINE_SQL = """
-WITH b AS (SELECT min(CAST(scraped_at AS DATE)) AS s, max(CAST(scraped_at AS DATE)) AS e FROM job_history)
+WITH b AS (SELECT min(CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)) AS s, max(CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)) AS e FROM job_history)
 SELECT CAST(d AS DATE) AS date_day FROM b, unnest(generate_series(b.s, b.e - 1, INTERVAL 1 DAY)) AS t(d)
 WHERE b.s < b.e
 """

@@ -56,10 +56,11 @@ def skill_bridge(history: DataFrame, taxonomy: DataFrame, exclusions: DataFrame,
 def posting_skills(bridge: DataFrame, skills: DataFrame) -> DataFrame:
     """Distinct (job_posting_sk, skill_name) through the skill dimension.
 
-    The dimension is taxonomy-sized (its source is size-checked before
-    matching), so it is broadcast.
+    The dimension is taxonomy-sized; adaptive execution broadcasts it at run
+    time when its measured size is under the broadcast threshold, and keeps a
+    shuffle join for a taxonomy too large for that.
     """
-    return (bridge.join(F.broadcast(skills.select("skill_sk", "skill_name")), "skill_sk")
+    return (bridge.join(skills.select("skill_sk", "skill_name"), "skill_sk")
             .select("job_posting_sk", "skill_name").distinct())
 
 
@@ -232,22 +233,22 @@ FROM job_history h LEFT JOIN dim
 
 SNAPSHOT_LIFECYCLE_SQL = """
 SELECT job_posting_sk, scraped_at,
-       min(CAST(scraped_at AS DATE)) OVER (PARTITION BY job_posting_sk) AS first_seen_date,
-       max(CAST(scraped_at AS DATE)) OVER (PARTITION BY job_posting_sk) AS last_seen_date,
+       min(CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)) OVER (PARTITION BY job_posting_sk) AS first_seen_date,
+       max(CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)) OVER (PARTITION BY job_posting_sk) AS last_seen_date,
        coalesce(scraped_at = max(scraped_at) OVER (PARTITION BY job_posting_sk), false) AS is_active
 FROM job_history
 """
 
 SNAPSHOT_FACT_SQL = f"""
-SELECT {key_sql('job_posting_sk', "strftime(scraped_at, '%Y-%m-%d %H:%M:%S.%f')")} AS fct_job_postings_sk,
+SELECT {key_sql('job_posting_sk', "strftime(scraped_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')")} AS fct_job_postings_sk,
        job_posting_sk, scraped_at,
        {key_sql(NORM_SQL.format(c='employer_name'))} AS employer_sk,
        {key_sql(NORM_SQL.format(c='job_city'), NORM_SQL.format(c='job_state'),
                 NORM_SQL.format(c='job_country'))} AS location_sk,
        job_title, employment_type, is_remote AS remote_flag, min_salary, max_salary,
        salary_range, salary_period, job_posted_at, job_apply_link, job_publisher,
-       min(CAST(scraped_at AS DATE)) OVER (PARTITION BY job_posting_sk) AS first_seen_date,
-       max(CAST(scraped_at AS DATE)) OVER (PARTITION BY job_posting_sk) AS last_seen_date,
+       min(CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)) OVER (PARTITION BY job_posting_sk) AS first_seen_date,
+       max(CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)) OVER (PARTITION BY job_posting_sk) AS last_seen_date,
        coalesce(scraped_at = max(scraped_at) OVER (PARTITION BY job_posting_sk), false) AS is_active
 FROM job_history
 """

@@ -22,16 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """Names of the tables in a data set folder (``*.parquet`` entries)."""
-    jvm_free = []
-    try:
-        from pyarrow import fs as pafs
-        filesystem, root = pafs.FileSystem.from_uri(data_dir if "://" in data_dir
-                                                    else "file://" + data_dir)
-        for info in filesystem.get_file_info(pafs.FileSelector(root)):
-            base = info.base_name
-            if base.endswith(".parquet"):
-                jvm_free.append(base[: -len(".parquet")])
-    except Exception:
-        jvm_free = list(POSTING_TABLES)
-    return sorted(jvm_free)
+    """Names of the tables in a data set folder (its ``*.parquet`` entries),
+    listed from the file system's metadata only."""
+    from pyarrow import fs as pafs
+    filesystem, root = pafs.FileSystem.from_uri(data_dir if "://" in data_dir
+                                                else "file://" + data_dir)
+    names = [info.base_name[: -len(".parquet")]
+             for info in filesystem.get_file_info(pafs.FileSelector(root))
+             if info.base_name.endswith(".parquet")]
+    return sorted(names)
