@@ -35,6 +35,9 @@ WORD_CHARS = "A-Za-z0-9_"
 MAX_INLINE_PATTERNS = 5000
 
 
+_REGEX_META = set("\\^$.|?*+()[]{}")
+
+
 @dataclass(frozen=True)
 class SkillRules:
     """Collected taxonomy: per skill, its patterns and its exclusions."""
@@ -44,23 +47,31 @@ class SkillRules:
 
 
 def bounded_pattern(pattern: str) -> str:
-    """Wrap a pattern so it only matches between non-word characters."""
+    """Wrap a pattern so it only matches between non-word characters.
+
+    A plain literal is written literal-first, with the check of the character
+    before it as a fixed-length lookbehind after it: the same matches, but
+    the regex engine can scan for the literal instead of testing a
+    lookbehind at every position.
+    """
+    if pattern and not any(ch in _REGEX_META for ch in pattern):
+        return f"(?s){pattern}(?<![{WORD_CHARS}].{{{len(pattern)}}})(?![{WORD_CHARS}])"
     return f"(?s)(?<![{WORD_CHARS}])(?:{pattern})(?![{WORD_CHARS}])"
 
 
-def _bounded_collect(df: DataFrame, what: str, limit: int = MAX_INLINE_PATTERNS) -> list:
+def _bounded_collect(df: DataFrame, limit: int = MAX_INLINE_PATTERNS) -> list | None:
+    """Up to ``limit`` rows, or None when there are more (nothing unbounded
+    is brought to the driver)."""
     rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is configuration "
-                         "data and is evaluated as inline expressions")
-    return rows
+    return None if len(rows) > limit else rows
 
 
 def collect_rules(taxonomy: DataFrame, exclusions: DataFrame | None = None,
                   skill_col: str = "skill_name", pattern_col: str = "match_text",
                   type_col: str = "match_type", exclusion_col: str = "exclusion_regex",
-                  limit: int = MAX_INLINE_PATTERNS) -> SkillRules:
-    """Collect the taxonomy and exclusions (size-checked) into rule groups.
+                  limit: int = MAX_INLINE_PATTERNS) -> SkillRules | None:
+    """Collect the taxonomy and exclusions into rule groups, or None when
+    either has more than ``limit`` rows (then the token join applies).
 
     A taxonomy without a match-type column is treated as all ``standard``.
     Standard patterns are lower-cased by Spark so text and pattern fold alike.
@@ -74,7 +85,9 @@ def collect_rules(taxonomy: DataFrame, exclusions: DataFrame | None = None,
                         (mtype == "contextual").alias("case_sensitive"))
                 .where(F.col("pattern").isNotNull())
                 .distinct())
-    rules = _bounded_collect(rules_df, "taxonomy", limit)
+    rules = _bounded_collect(rules_df, limit)
+    if rules is None:
+        return None
     by_skill: dict = {}
     for r in sorted(rules, key=lambda r: ((r.skill is None), r.skill or "", r.pattern,
                                           bool(r.case_sensitive))):
@@ -85,7 +98,10 @@ def collect_rules(taxonomy: DataFrame, exclusions: DataFrame | None = None,
                  .select(F.col(skill_col).alias("skill"), F.col(exclusion_col).alias("rx"))
                  .where(F.col("rx").isNotNull() & (F.trim(F.col("rx")) != ""))
                  .distinct())
-        for r in _bounded_collect(ex_df, "exclusions", limit):
+        ex_rows = _bounded_collect(ex_df, limit)
+        if ex_rows is None:
+            return None
+        for r in ex_rows:
             excl.setdefault(r.skill, []).append(r.rx)
     skills = tuple(by_skill)
     return SkillRules(
@@ -95,9 +111,6 @@ def collect_rules(taxonomy: DataFrame, exclusions: DataFrame | None = None,
     )
 
 
-_REGEX_META = set("\\^$.|?*+()[]{}")
-
-
 def required_literals(pattern: str) -> list[str]:
     """Literal pieces every match of ``pattern`` must contain.
 
@@ -135,9 +148,12 @@ def _skill_condition(text: Column, lowered: Column, patterns, exclusions,
     return hit
 
 
-def matched_skill_indexes(text: Column, rules: SkillRules, apply_exclusions: bool = True,
-                          lowered: Column | None = None) -> Column:
-    """array<int> of the indexes (into ``rules.skills``) a text matches.
+def skill_slots(text: Column, rules: SkillRules, apply_exclusions: bool = True,
+                lowered: Column | None = None) -> Column:
+    """array<int>: for each skill, its index when the text matches it, else
+    NULL.  Exploding it and dropping NULLs keeps the whole match inside
+    generated code (a lambda filter would fall back to interpreted
+    evaluation and recompute the lower-cased text per pattern).
 
     ``lowered`` is the lower-cased text when the caller has already projected
     it, so it is computed once per row rather than once per pattern.
@@ -149,7 +165,13 @@ def matched_skill_indexes(text: Column, rules: SkillRules, apply_exclusions: boo
         items.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(i)))
     if not items:
         return F.array().cast("array<int>")
-    return F.array_compact(F.array(*items))
+    return F.array(*items)
+
+
+def matched_skill_indexes(text: Column, rules: SkillRules, apply_exclusions: bool = True,
+                          lowered: Column | None = None) -> Column:
+    """array<int> of the indexes (into ``rules.skills``) a text matches."""
+    return F.array_compact(skill_slots(text, rules, apply_exclusions, lowered))
 
 
 def tag_skills(docs: DataFrame, rules: SkillRules, key_cols: list[str], text_col: str,
@@ -166,8 +188,9 @@ def tag_skills(docs: DataFrame, rules: SkillRules, key_cols: list[str], text_col
                      .distinct())
     tagged = (distinct_docs
               .select(*key_cols, "_text", F.lower("_text").alias("_lower"))
-              .select(*key_cols, F.explode(matched_skill_indexes(
+              .select(*key_cols, F.explode(skill_slots(
                   F.col("_text"), rules, apply_exclusions, F.col("_lower"))).alias("_i"))
+              .where(F.col("_i").isNotNull())
               .select(*key_cols, F.element_at(names, F.col("_i") + 1).alias(skill_out))
               .distinct())
     return tagged
@@ -201,31 +224,38 @@ def tag_skills_by_tokens(docs: DataFrame, taxonomy: DataFrame, exclusions: DataF
                          chunk: int = MAX_INLINE_PATTERNS) -> DataFrame:
     """Exact matching for taxonomies of any size, without a cross join.
 
-    Patterns with a leading word token are joined to the distinct tokens of
-    each text (an equi-join; adaptive execution splits a hot token) and each
-    candidate is confirmed by its regex.  Patterns without one (regex
-    syntax up front) are evaluated inline, ``chunk`` patterns per pass, so
-    no pattern is dropped however many there are.  Exclusions veto a skill
-    for a text by a join on the skill.
+    Texts are reduced to one row per (keys, text) keyed by a SHA-256 of the
+    text; token rows carry that hash, never the text.  Patterns with a
+    leading word token are equi-joined to the distinct tokens of each text
+    (adaptive execution splits a hot token's partition), and each candidate
+    (text, pattern) is confirmed by its regex after joining back to the text
+    on its hash.  Patterns without a join token (regex syntax up front) are
+    evaluated inline, ``chunk`` patterns per pass, so none is dropped however
+    many there are.  Exclusions veto a skill for a text through a join on the
+    skill.
     """
     rules = _prepared_patterns(taxonomy, skill_col, pattern_col, type_col)
     texts = (docs.select(*key_cols, F.col(text_col).alias("_text"))
-             .where(F.col("_text").isNotNull()).distinct())
-    tokens = texts.select(*key_cols, "_text", F.explode(F.array_distinct(
-        F.split("_text", TOKEN_SPLIT))).alias("_tok")).where(F.col("_tok") != "")
-    keyed = tokens.select(*key_cols, "_text", F.col("_tok").alias("_key"), F.lit(True).alias("_cs")) \
-        .unionByName(tokens.select(*key_cols, "_text", F.lower("_tok").alias("_key"),
-                                   F.lit(False).alias("_cs"))).distinct()
-    joinable = rules.where(F.col("_token").isNotNull())
-    cand = keyed.join(joinable, (keyed["_key"] == joinable["_token"])
-                      & (keyed["_cs"] == joinable["_cs"]))
-    target = F.when(joinable["_cs"], F.col("_text")).otherwise(F.lower("_text"))
+             .where(F.col("_text").isNotNull())
+             .groupBy(*key_cols, F.sha2(F.col("_text"), 256).alias("_h"))
+             .agg(F.first("_text").alias("_text")))
+    tokens = (texts.select(*key_cols, "_h", F.explode(F.array_distinct(
+        F.split("_text", TOKEN_SPLIT))).alias("_tok")).where(F.col("_tok") != ""))
+    joinable = rules.where(F.col("_token").isNotNull()).select("_skill", "_pattern", "_cs", "_token")
+    exact = tokens.join(joinable.where(F.col("_cs")), F.col("_tok") == F.col("_token"))
+    folded = (tokens.withColumn("_tok", F.lower("_tok")).distinct()
+              .join(joinable.where(~F.col("_cs")), F.col("_tok") == F.col("_token")))
+    cand = (exact.unionByName(folded)
+            .select(*key_cols, "_h", "_skill", "_pattern", "_cs").distinct())
     bounded = F.concat(F.lit(f"(?s)(?<![{WORD_CHARS}])(?:"), F.col("_pattern"),
                        F.lit(f")(?![{WORD_CHARS}])"))
-    hits = cand.where(F.regexp_like(target, bounded)).select(*key_cols, "_text", F.col("_skill"))
+    target = F.when(F.col("_cs"), F.col("_text")).otherwise(F.lower("_text"))
+    hits = (cand.join(texts, [*key_cols, "_h"])
+            .where(F.regexp_like(target, bounded))
+            .select(*key_cols, "_h", "_text", "_skill"))
     # Patterns without a join token: inline, a bounded number per pass.
     rest = rules.where(F.col("_token").isNull()).select("_skill", "_pattern", "_cs")
-    batch, start = [], 0
+    batch = []
     for row in rest.orderBy("_skill", "_pattern").toLocalIterator():
         batch.append(row)
         if len(batch) == chunk:
@@ -233,14 +263,13 @@ def tag_skills_by_tokens(docs: DataFrame, taxonomy: DataFrame, exclusions: DataF
             batch = []
     if batch:
         hits = hits.unionByName(_inline_pass(texts, key_cols, batch))
-    hits = hits.distinct()
     if exclusions is not None:
         ex = (exclusions.select(F.col(skill_col).alias("_xskill"), F.col(exclusion_col).alias("_rx"))
               .where(F.col("_rx").isNotNull() & (F.trim("_rx") != "")))
         vetoed = (hits.join(ex, hits["_skill"] == ex["_xskill"])
                   .where(F.regexp_like(F.col("_text"), F.col("_rx")))
-                  .select(*key_cols, "_text", "_skill").distinct())
-        hits = hits.join(vetoed, [*key_cols, "_text", "_skill"], "left_anti")
+                  .select(*key_cols, "_h", "_skill"))
+        hits = hits.join(vetoed, [*key_cols, "_h", "_skill"], "left_anti")
     return hits.select(*key_cols, F.col("_skill").alias(skill_out)).distinct()
 
 
@@ -251,27 +280,22 @@ def _inline_pass(texts: DataFrame, key_cols: list[str], rows) -> DataFrame:
     rules = SkillRules(skills=tuple(by_skill), patterns=tuple(tuple(v) for v in by_skill.values()),
                        exclusions=tuple(() for _ in by_skill))
     names = F.array(*[F.lit(s).cast("string") for s in rules.skills])
-    return (texts.select(*key_cols, "_text", F.lower("_text").alias("_lower"))
-            .select(*key_cols, "_text", F.explode(matched_skill_indexes(
+    return (texts.select(*key_cols, "_h", "_text", F.lower("_text").alias("_lower"))
+            .select(*key_cols, "_h", "_text", F.explode(skill_slots(
                 F.col("_text"), rules, False, F.col("_lower"))).alias("_i"))
-            .select(*key_cols, "_text", F.element_at(names, F.col("_i") + 1).alias("_skill")))
-
-
-def _taxonomy_fits_inline(taxonomy: DataFrame, exclusions: DataFrame | None, limit: int) -> bool:
-    if taxonomy.limit(limit + 1).count() > limit:
-        return False
-    return exclusions is None or exclusions.limit(limit + 1).count() <= limit
+            .where(F.col("_i").isNotNull())
+            .select(*key_cols, "_h", "_text", F.element_at(names, F.col("_i") + 1).alias("_skill")))
 
 
 def match_taxonomy(docs: DataFrame, taxonomy: DataFrame, id_col: str = "job_posting_sk",
                    text_col: str = "job_description",
                    max_inline: int = MAX_INLINE_PATTERNS) -> DataFrame:
     """Distinct (id, skill_name) for each skill any of the id's texts matches,
-    before exclusions.  Small taxonomies are compiled inline; larger ones use
-    the token join."""
-    if not _taxonomy_fits_inline(taxonomy, None, max_inline):
+    before exclusions.  Taxonomies up to ``max_inline`` rows are compiled into
+    one inline expression; larger ones use the token join."""
+    rules = collect_rules(taxonomy, limit=max_inline)
+    if rules is None:
         return tag_skills_by_tokens(docs, taxonomy, None, [id_col], text_col, chunk=max_inline)
-    rules = collect_rules(taxonomy)
     return tag_skills(docs, rules, [id_col], text_col, apply_exclusions=False)
 
 
@@ -290,10 +314,10 @@ def apply_exclusions(docs: DataFrame, taxonomy: DataFrame, exclusions: DataFrame
             "exclusion_regex",
             F.when(F.col("exclusion_regex").isNotNull() & (F.trim("exclusion_regex") != ""),
                    F.concat(F.lit("\\A(?:"), F.col("exclusion_regex"), F.lit(")\\z"))))
-    if not _taxonomy_fits_inline(taxonomy, exclusions, max_inline):
+    rules = collect_rules(taxonomy, exclusions, limit=max_inline)
+    if rules is None:
         return tag_skills_by_tokens(docs, taxonomy, exclusions, [id_col], text_col,
                                     chunk=max_inline)
-    rules = collect_rules(taxonomy, exclusions)
     return tag_skills(docs, rules, [id_col], text_col, apply_exclusions=True)
 
 
