@@ -17,7 +17,7 @@ from hirelens.operators import quality as Q
 from hirelens.plans.analytics import key_collision_rate
 from hirelens.plans.staging import stage_postings
 from hirelens.plans.star import LOCATION_COLS, dim_location, dim_skills, skill_bridge, snapshot_fact
-from hirelens.session import new_run_dir, use_utc
+from hirelens.session import ensure_checkpoint_dir, new_run_dir, use_utc
 from hirelens.sources.tables import read_table
 
 MAX_KEY_COLLISION_RATE = 0.03
@@ -30,19 +30,29 @@ RECENCY_DAYS = 2
 
 
 class Tables:
-    """Lazily read tables of one data set, shared by the checks of a run."""
+    """Lazily read tables of one data set, shared by the checks of a run.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``materialize_staged`` the staged postings (the parse of every raw
+    JSON document) are checkpointed once, so the several checks that read
+    them do not each parse the raw table again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize_staged: bool = False):
         use_utc(spark)
         self.spark, self.data_dir = spark, data_dir
+        self.materialize_staged = materialize_staged
         self._cache: dict = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name.startswith("_") or name in ("spark", "data_dir", "materialize_staged"):
             raise AttributeError(name)
         if name not in self._cache:
             if name == "staged":
-                self._cache[name] = stage_postings(self.raw_jobs)
+                staged = stage_postings(self.raw_jobs)
+                if self.materialize_staged:
+                    ensure_checkpoint_dir(self.spark)
+                    staged = staged.checkpoint(eager=True)
+                self._cache[name] = staged
             else:
                 self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
@@ -226,7 +236,7 @@ def quality_report(checks: dict[str, DataFrame], warn_if=None, error_if=None) ->
 def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the suite and write the report as a Parquet table under the
     workspace; returns the written table."""
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, materialize_staged=True)
     report = quality_report({name: fn(t) for name, fn in SUITE.items()})
     path = new_run_dir(spark, "quality_report")
     report.coalesce(1).write.mode("overwrite").parquet(path)

@@ -12,7 +12,9 @@ overwrite (Spark cannot overwrite files it is reading).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -26,15 +28,15 @@ HISTORY_KEY = ["job_uid", "employer_name", "scraped_at"]
 PARTITION_COL = "scrape_date"
 
 
-def history_rows(staged: DataFrame) -> DataFrame:
+def history_rows(staged: DataFrame, carry=()) -> DataFrame:
     """History-shaped rows from staged postings: posting key over the raw
     (unnormalized) uid and employer, the posting fields, and the scrape
-    time and search term renamed."""
+    time and search term renamed; ``carry`` lists extra columns kept last."""
     return staged.select(
         surrogate_key("job_uid", "employer_name").alias("job_posting_sk"),
         *POSTING_FIELDS,
         F.col("source_ingest_timestamp").alias("scraped_at"),
-        F.col("search_query").alias("search_term"))
+        F.col("search_query").alias("search_term"), *carry)
 
 
 def new_history_rows(staged: DataFrame, existing: DataFrame | None,
@@ -75,28 +77,72 @@ def write_history(df: DataFrame, path: str, mode: str = "overwrite") -> None:
      .write.mode(mode).partitionBy(PARTITION_COL).parquet(path))
 
 
+def partition_values(df: DataFrame, column: str = PARTITION_COL) -> list:
+    """Date values of a stored table's ``column=`` partition folders, read
+    from its file listing (metadata only, no scan).  NULL stands for the
+    default partition of rows without a value."""
+    import re
+    from urllib.parse import unquote
+    found = set()
+    for path in df.inputFiles():
+        m = re.search(rf"/{re.escape(column)}=([^/]+)/", path)
+        if m:
+            value = unquote(m.group(1))
+            found.add(None if value == "__HIVE_DEFAULT_PARTITION__"
+                      else dt.date.fromisoformat(value))
+    return list(found)
+
+
+def partition_dates(df: DataFrame) -> list:
+    """Scrape-date partition values of a stored history."""
+    return partition_values(df, PARTITION_COL)
+
+
+def _in_dates(dates: list):
+    present = [d for d in dates if d is not None]
+    cond = F.col(PARTITION_COL).isin(present) if present else F.lit(False)
+    return (cond | F.col(PARTITION_COL).isNull()) if None in dates else cond
+
+
+def stored_high_water(spark: SparkSession, stored: DataFrame):
+    """Newest ``scraped_at`` of a stored history, read from its newest
+    scrape-date partition only (partition pruning instead of a full scan)."""
+    dates = [d for d in partition_dates(stored) if d is not None]
+    if not dates:
+        return stored.agg(F.max("scraped_at")).first()[0]
+    return (stored.where(F.col(PARTITION_COL) == F.lit(max(dates)))
+            .agg(F.max("scraped_at")).first()[0])
+
+
 def merge_into_history(spark: SparkSession, path: str, updates: DataFrame,
                        staging_dir: str) -> int:
     """Merge ``updates`` into the stored history at ``path`` in place.
 
-    Only the scrape-date partitions the updates touch are read, merged,
-    staged and swapped in; every other partition is untouched.  Returns the
-    number of partitions rewritten (0 leaves the table unchanged).
+    The updates are staged first (computed once); the scrape dates they
+    touch come from the staged folder's partition listing.  Only those
+    partitions of the table are read, merged, staged and swapped in; every
+    other partition is untouched.  Returns the number of partitions
+    rewritten (0 leaves the table unchanged).
     """
-    dates = [r[0] for r in updates.select(F.to_date("scraped_at").alias("d"))
-             .distinct().collect()]
+    staged_updates = f"{staging_dir.rstrip('/')}/updates"
+    write_history(updates, staged_updates)
+    updates = read_history(spark, staged_updates)
+    if updates is None:
+        return 0
+    dates = partition_dates(updates)
     if not dates:
         return 0
+    updates = updates.drop(PARTITION_COL)
     current = read_history(spark, path)
     if current is None:
         write_history(updates, path)
         return len(dates)
-    touched = current.where(F.col(PARTITION_COL).isin([d for d in dates if d is not None])
-                            | (F.col(PARTITION_COL).isNull() if None in dates else F.lit(False)))
+    touched = current.where(_in_dates(dates))
     merged = merge_upsert(_without_partition(touched), updates, HISTORY_KEY)
-    write_history(merged, staging_dir)
-    staged = spark.read.option("mergeSchema", "true").parquet(staging_dir)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    staged_merge = f"{staging_dir.rstrip('/')}/merged"
+    write_history(merged, staged_merge)
+    (spark.read.option("mergeSchema", "true").parquet(staged_merge)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COL).parquet(path))
     return len(dates)
 
@@ -106,19 +152,28 @@ def build_posting_history(spark: SparkSession, raw: DataFrame, history_path: str
     """Incrementally extend the history from raw documents.
 
     With ``output_path`` None the table at ``history_path`` is updated in
-    place (touched partitions only).  Otherwise the full merged history is
+    place: the high-water mark comes from its newest partition and only the
+    touched partitions are rewritten.  Otherwise the full merged history is
     written to ``output_path`` and ``history_path`` is only read.  Returns the
     resulting table.  A rerun with the same raw rows adds nothing, because
     every row is then at or below the high-water mark.
     """
     use_utc(spark)
     existing = read_history(spark, history_path)
-    updates = new_history_rows(stage_postings(raw), existing)
+    staged = stage_postings(raw)
     if output_path is None:
+        if existing is not None and PARTITION_COL in existing.columns:
+            mark = stored_high_water(spark, existing)
+            if mark is not None:
+                staged = staged.where(F.col("source_ingest_timestamp") > F.lit(mark))
+            updates = history_rows(deduplicate_snapshots(staged))
+        else:
+            updates = new_history_rows(staged, existing)
         work_dir = work_dir or new_run_dir(spark, "history-staging")
         merge_into_history(spark, history_path, updates, work_dir)
         target = history_path
     else:
+        updates = new_history_rows(staged, existing)
         merged = updates if existing is None else merge_upsert(
             _without_partition(existing), updates, HISTORY_KEY)
         write_history(merged, output_path)
@@ -126,27 +181,67 @@ def build_posting_history(spark: SparkSession, raw: DataFrame, history_path: str
     return _without_partition(read_history(spark, target))
 
 
+def daily_high_water_marks(staged: DataFrame, start_mark) -> DataFrame:
+    """(load_day, mark): the high-water mark each day's run meets.
+
+    A day's run keeps rows newer than the table's newest scrape; every kept
+    row is newer than all earlier ones, and a day that keeps anything keeps
+    its newest row.  So the mark a day meets is the greatest of the starting
+    mark and all earlier days' newest stamps: a running maximum over one row
+    per day.
+    """
+    days = staged.groupBy("_load_day").agg(F.max("source_ingest_timestamp").alias("_day_max"))
+    earlier = Window.orderBy("_load_day").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.max("_day_max").over(earlier)
+    start = F.lit(start_mark).cast("timestamp")
+    mark = F.when(prior.isNull(), start).when(start.isNull(), prior) \
+        .otherwise(F.greatest(prior, start))
+    return days.select("_load_day", mark.alias("_mark"))
+
+
 def backfill_history_daily(spark: SparkSession, raw: DataFrame, history_path: str,
-                           output_path: str) -> DataFrame:
+                           output_path: str, work_dir: str | None = None,
+                           method: str = "auto") -> DataFrame:
     """Replay the build once per load day, in date order, each run against
     the table the previous run wrote.  The starting table at
-    ``history_path`` is copied to ``output_path`` first; each day's run then
-    updates ``output_path`` in place.  Load days are a calendar (one value per
-    day), so collecting them is bounded."""
+    ``history_path`` is copied to ``output_path``; the table is written after
+    every day that adds rows.
+
+    With a non-empty starting table, every row a day's run keeps is newer
+    than everything in the table it meets, so its merge replaces nothing and
+    is an append.  All days' kept rows are therefore staged in one pass
+    (marks from ``daily_high_water_marks``; deduplication per key, which never
+    spans two days) and appended day by day.  Without a starting mark, rows
+    without a scrape time could collide across days, so each day runs the
+    full in-place build instead (``method='replay'`` forces that path).
+    """
     use_utc(spark)
     start = read_history(spark, history_path)
     if start is not None:
         write_history(_without_partition(start), output_path)
+    start_mark = None if start is None else start.agg(F.max("scraped_at")).first()[0]
     raw = raw.withColumn("_load_day", F.to_date("load_timestamp"))
-    days = sorted(r[0] for r in raw.select("_load_day").distinct().collect() if r[0] is not None)
-    null_day = raw.where(F.col("_load_day").isNull()).limit(1).count() > 0
-    batches = [F.col("_load_day") == F.lit(d) for d in days]
-    if null_day:
-        # Rows without a load time have no day; they are replayed last.
-        batches.append(F.col("_load_day").isNull())
-    for cond in batches:
-        batch = raw.where(cond).drop("_load_day")
-        build_posting_history(spark, batch, output_path)
+    if start_mark is None or method == "replay":
+        days = sorted(r[0] for r in raw.select("_load_day").distinct().collect() if r[0] is not None)
+        for day in days:
+            build_posting_history(spark, raw.where(F.col("_load_day") == F.lit(day)).drop("_load_day"),
+                                  output_path)
+        return _without_partition(read_history(spark, output_path))
+    work_dir = work_dir or new_run_dir(spark, "history-backfill")
+    staged = stage_postings(raw.drop("_load_day")).withColumn("_load_day", F.to_date("load_timestamp"))
+    # One row per load day: a calendar-bounded table, broadcast by design.
+    marks = daily_high_water_marks(staged, start_mark)
+    kept = (staged.join(F.broadcast(marks), "_load_day")
+            .where(F.col("source_ingest_timestamp") > F.col("_mark")).drop("_mark"))
+    per_day = f"{work_dir.rstrip('/')}/new_rows"
+    rows = history_rows(deduplicate_snapshots(kept), carry=["_load_day"])
+    rows.write.mode("overwrite").partitionBy("_load_day").parquet(per_day)
+    staged_rows = read_history(spark, per_day)
+    if staged_rows is None:
+        return _without_partition(read_history(spark, output_path))
+    for day in sorted(d for d in partition_values(staged_rows, "_load_day") if d is not None):
+        day_rows = staged_rows.where(F.col("_load_day") == F.lit(day)).drop("_load_day")
+        write_history(day_rows, output_path, mode="append")
     return _without_partition(read_history(spark, output_path))
 
 
@@ -219,9 +314,24 @@ WHERE (SELECT max(scraped_at) FROM job_history) IS NULL
 """
     dedup_hw = DEDUPLICATE_SNAPSHOTS_SQL.replace(f"FROM ({STAGE_POSTINGS_SQL})",
                                                  f"FROM ({high_water})")
+    daily_kept = f"""
+WITH d AS (SELECT *, CAST(load_timestamp AS DATE) AS load_day FROM ({STAGE_POSTINGS_SQL})),
+m0 AS (SELECT max(scraped_at) AS m FROM job_history),
+days AS (SELECT load_day, max(source_ingest_timestamp) AS mx FROM d GROUP BY 1),
+marks AS (SELECT load_day, max(mx) OVER (ORDER BY load_day ROWS BETWEEN UNBOUNDED PRECEDING
+                                         AND 1 PRECEDING) AS prior FROM days)
+SELECT d.* EXCLUDE (load_day) FROM d JOIN marks USING (load_day), m0
+WHERE d.source_ingest_timestamp > CASE WHEN marks.prior IS NULL THEN m0.m
+                                       WHEN m0.m IS NULL THEN marks.prior
+                                       ELSE greatest(marks.prior, m0.m) END
+"""
+    dedup_daily = DEDUPLICATE_SNAPSHOTS_SQL.replace(f"FROM ({STAGE_POSTINGS_SQL})",
+                                                    f"FROM ({daily_kept})")
     return (high_water,
             _merge_sql(_history_rows_sql(DEDUPLICATE_SNAPSHOTS_SQL)),
-            _merge_sql(_history_rows_sql(dedup_hw)))
+            _merge_sql(_history_rows_sql(dedup_hw)),
+            _merge_sql(_history_rows_sql(dedup_daily)))
 
 
-HIGH_WATER_FILTER_SQL, MERGE_UPSERT_SQL, BUILD_POSTING_HISTORY_SQL = _sql()
+(HIGH_WATER_FILTER_SQL, MERGE_UPSERT_SQL, BUILD_POSTING_HISTORY_SQL,
+ BACKFILL_HISTORY_DAILY_SQL) = _sql()

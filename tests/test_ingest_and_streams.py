@@ -166,3 +166,14 @@ def test_history_rerun_adds_nothing(spark, tmp_path):
     first = H.build_posting_history(spark, raw, path).count()
     second = H.build_posting_history(spark, raw, path).count()
     assert first == second == H.run_build_posting_history(spark, data_dir).count()
+
+
+def test_backfill_append_path_equals_daily_replay(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = read_table(spark, data_dir, "raw_jobs")
+    from hirelens.sources.tables import table_path
+    src = table_path(data_dir, "job_history")
+    fast = H.backfill_history_daily(spark, raw, src, str(tmp_path / "fast"))
+    slow = H.backfill_history_daily(spark, raw, src, str(tmp_path / "slow"), method="replay")
+    cols = fast.columns
+    assert sorted(fast.collect(), key=str) == sorted(slow.select(cols).collect(), key=str)
