@@ -175,11 +175,14 @@ def matched_skill_indexes(text: Column, rules: SkillRules, apply_exclusions: boo
 
 
 def tag_skills(docs: DataFrame, rules: SkillRules, key_cols: list[str], text_col: str,
-               apply_exclusions: bool = True, skill_out: str = "skill_name") -> DataFrame:
+               apply_exclusions: bool = True, skill_out: str = "skill_name",
+               skill_value=None) -> DataFrame:
     """Distinct (keys..., skill) for every text matching a skill.
 
     Rows are first reduced to distinct (keys, text); the match itself is a
     narrow projection (no shuffle), and the final distinct is on small rows.
+    ``skill_value`` maps the skill-name column to the value emitted (for
+    example its hash key), so callers need no second distinct.
     """
     names = F.array(*[F.lit(s).cast("string") for s in rules.skills]) if rules.skills \
         else F.array().cast("array<string>")
@@ -191,11 +194,16 @@ def tag_skills(docs: DataFrame, rules: SkillRules, key_cols: list[str], text_col
               .select(*key_cols, F.explode(skill_slots(
                   F.col("_text"), rules, apply_exclusions, F.col("_lower"))).alias("_i"))
               .where(F.col("_i").isNotNull())
-              .select(*key_cols, F.element_at(names, F.col("_i") + 1).alias(skill_out))
+              .select(*key_cols, _emit(F.element_at(names, F.col("_i") + 1), skill_value)
+                      .alias(skill_out))
               .distinct())
     return tagged
 
 
+def _emit(name: Column, skill_value) -> Column:
+    return name if skill_value is None else skill_value(name)
+
+
 # ------------------------------------------------ large taxonomies
 
 # A pattern's leading word token is usable as a join key when it is followed
@@ -221,7 +229,7 @@ def tag_skills_by_tokens(docs: DataFrame, taxonomy: DataFrame, exclusions: DataF
                          key_cols: list[str], text_col: str, skill_out: str = "skill_name",
                          skill_col: str = "skill_name", pattern_col: str = "match_text",
                          type_col: str = "match_type", exclusion_col: str = "exclusion_regex",
-                         chunk: int = MAX_INLINE_PATTERNS) -> DataFrame:
+                         chunk: int = MAX_INLINE_PATTERNS, skill_value=None) -> DataFrame:
     """Exact matching for taxonomies of any size, without a cross join.
 
     Texts are reduced to one row per (keys, text) keyed by a SHA-256 of the
@@ -270,7 +278,7 @@ def tag_skills_by_tokens(docs: DataFrame, taxonomy: DataFrame, exclusions: DataF
                   .where(F.regexp_like(F.col("_text"), F.col("_rx")))
                   .select(*key_cols, "_h", "_skill"))
         hits = hits.join(vetoed, [*key_cols, "_h", "_skill"], "left_anti")
-    return hits.select(*key_cols, F.col("_skill").alias(skill_out)).distinct()
+    return hits.select(*key_cols, _emit(F.col("_skill"), skill_value).alias(skill_out)).distinct()
 
 
 def _inline_pass(texts: DataFrame, key_cols: list[str], rows) -> DataFrame:
@@ -301,7 +309,8 @@ def match_taxonomy(docs: DataFrame, taxonomy: DataFrame, id_col: str = "job_post
 
 def apply_exclusions(docs: DataFrame, taxonomy: DataFrame, exclusions: DataFrame,
                      id_col: str = "job_posting_sk", text_col: str = "job_description",
-                     mode: str = "search", max_inline: int = MAX_INLINE_PATTERNS) -> DataFrame:
+                     mode: str = "search", max_inline: int = MAX_INLINE_PATTERNS,
+                     skill_out: str = "skill_name", skill_value=None) -> DataFrame:
     """Distinct (id, skill_name) with an unvetoed match in at least one text.
 
     ``mode='search'`` vetoes when the exclusion occurs anywhere in the text;
@@ -317,8 +326,10 @@ def apply_exclusions(docs: DataFrame, taxonomy: DataFrame, exclusions: DataFrame
     rules = collect_rules(taxonomy, exclusions, limit=max_inline)
     if rules is None:
         return tag_skills_by_tokens(docs, taxonomy, exclusions, [id_col], text_col,
-                                    chunk=max_inline)
-    return tag_skills(docs, rules, [id_col], text_col, apply_exclusions=True)
+                                    chunk=max_inline, skill_out=skill_out,
+                                    skill_value=skill_value)
+    return tag_skills(docs, rules, [id_col], text_col, apply_exclusions=True,
+                      skill_out=skill_out, skill_value=skill_value)
 
 
 def combine_patterns(df: DataFrame, key: str = "skill_name",

@@ -52,10 +52,51 @@ def classify_titles(history: DataFrame) -> DataFrame:
         "job_title", classify_role("job_title").alias("job_role"))
 
 
+ROLE_FLAGS = tuple(f"_role{i}" for i in range(len(TRACKED_ROLES)))
+REMOTE_FLAGS = tuple(f"_remote{i}" for i in range(len(TRACKED_ROLES)))
+
+
+def posting_role_profile(history: DataFrame, with_remote: bool = False) -> DataFrame:
+    """One row per posting with a tracked role: a 0/1 flag per tracked role
+    (any snapshot of that role) and, optionally, per role whether a snapshot
+    of that role is remote (NULL is not remote).
+
+    It is one aggregate keyed by posting, combined map-side, so a posting or
+    role holding many rows costs no more than its partial results; the
+    result stays partitioned by posting for the joins that follow.
+    """
+    role = classify_role("job_title")
+    remote = F.coalesce(F.col("is_remote"), F.lit(False))
+    aggs = [F.max((role == r).cast("int")).alias(f) for r, f in zip(TRACKED_ROLES, ROLE_FLAGS)]
+    if with_remote:
+        aggs += [F.max(((role == r) & remote).cast("int")).alias(f)
+                 for r, f in zip(TRACKED_ROLES, REMOTE_FLAGS)]
+    return (history.groupBy("job_posting_sk").agg(*aggs)
+            .where(F.greatest(*[F.col(f) for f in ROLE_FLAGS]) > 0))
+
+
+def _per_role(df: DataFrame, value_cols: dict, keys=()) -> DataFrame:
+    """Turn per-role columns into (keys..., job_role, values...) rows."""
+    structs = [F.struct(F.lit(role).alias("job_role"),
+                        *[F.col(cols[i]).cast("long").alias(name) for name, cols in value_cols.items()])
+               for i, role in enumerate(TRACKED_ROLES)]
+    return df.select(*keys, F.explode(F.array(*structs)).alias("_r")).select(*keys, "_r.*")
+
+
+def role_totals(profile: DataFrame, with_remote: bool = False) -> DataFrame:
+    """(job_role, total_postings[, remote_postings]) for roles with postings:
+    at most one row per tracked role."""
+    sums = [F.sum(f).alias(f) for f in ROLE_FLAGS]
+    values = {"total_postings": ROLE_FLAGS}
+    if with_remote:
+        sums += [F.sum(f).alias(f) for f in REMOTE_FLAGS]
+        values["remote_postings"] = REMOTE_FLAGS
+    return _per_role(profile.agg(*sums), values).where(F.col("total_postings") > 0)
+
+
 def postings_by_role(history: DataFrame) -> DataFrame:
     """Distinct postings per tracked role, largest first."""
-    return (posting_roles(history).groupBy("job_role")
-            .agg(F.count("*").alias("total_postings"))
+    return (role_totals(posting_role_profile(history))
             .orderBy(F.desc("total_postings"), "job_role"))
 
 
@@ -65,12 +106,7 @@ def remote_share_by_role(history: DataFrame) -> DataFrame:
     A posting is remote in a role when a snapshot of that role says so; a
     NULL flag is not remote.
     """
-    per_posting = (with_role(history).where(F.col("job_role") != OTHER_ROLE)
-                   .groupBy("job_posting_sk", "job_role")
-                   .agg(F.max(F.coalesce("is_remote", F.lit(False)).cast("int")).alias("_remote")))
-    return (per_posting.groupBy("job_role")
-            .agg(F.count("*").alias("total_postings"),
-                 F.sum("_remote").cast("long").alias("remote_postings"))
+    return (role_totals(posting_role_profile(history, with_remote=True), with_remote=True)
             .withColumn("remote_percentage",
                         percent_half_up("remote_postings", "total_postings"))
             .orderBy(F.desc("remote_percentage"), "job_role"))
@@ -78,14 +114,20 @@ def remote_share_by_role(history: DataFrame) -> DataFrame:
 
 def skill_demand(history: DataFrame, bridge: DataFrame, skills: DataFrame) -> DataFrame:
     """Per (skill, tracked role): postings with the skill, all postings of the
-    role, and the share; role totals include postings without skills."""
-    roles = posting_roles(history)
-    totals = roles.groupBy("job_role").agg(F.count("*").alias("jobs_pr_title"))
-    with_skill = (roles.join(posting_skills(bridge, skills), "job_posting_sk")
-                  .groupBy("skill_name", "job_role")
-                  .agg(F.count("*").alias("jobs_pr_skill")))
+    role, and the share; role totals include postings without skills.
+
+    The posting profile (partitioned by posting) is joined to the posting's
+    skills and summed per skill, so each posting's roles travel as three
+    flags instead of one row per role.
+    """
+    profile = posting_role_profile(history)
+    totals = role_totals(profile).withColumnRenamed("total_postings", "jobs_pr_title")
+    per_skill = (profile.join(posting_skills(bridge, skills), "job_posting_sk")
+                 .groupBy("skill_name").agg(*[F.sum(f).alias(f) for f in ROLE_FLAGS]))
+    counts = _per_role(per_skill, {"jobs_pr_skill": ROLE_FLAGS}, keys=["skill_name"]) \
+        .where(F.col("jobs_pr_skill") > 0)
     # At most one row per tracked role: a proven bound, so broadcast it.
-    return (with_skill.join(F.broadcast(totals), "job_role")
+    return (counts.join(F.broadcast(totals), "job_role")
             .select("skill_name", "job_role", "jobs_pr_skill", "jobs_pr_title",
                     percent_half_up("jobs_pr_skill", "jobs_pr_title").alias("skill_percentage")))
 

@@ -47,10 +47,10 @@ def dim_skills(taxonomy: DataFrame) -> DataFrame:
 
 def skill_bridge(history: DataFrame, taxonomy: DataFrame, exclusions: DataFrame,
                  mode: str = "search") -> DataFrame:
-    """Distinct (job_posting_sk, skill_sk) over all snapshots, after exclusions."""
-    pairs = apply_exclusions(history, taxonomy, exclusions, mode=mode)
-    return (pairs.select("job_posting_sk", surrogate_key("skill_name").alias("skill_sk"))
-            .distinct())
+    """Distinct (job_posting_sk, skill_sk) over all snapshots, after exclusions.
+    The key is hashed inside the matcher's single distinct."""
+    return apply_exclusions(history, taxonomy, exclusions, mode=mode, skill_out="skill_sk",
+                            skill_value=lambda name: surrogate_key(name))
 
 
 def posting_skills(bridge: DataFrame, skills: DataFrame) -> DataFrame:
@@ -60,8 +60,10 @@ def posting_skills(bridge: DataFrame, skills: DataFrame) -> DataFrame:
     time when its measured size is under the broadcast threshold, and keeps a
     shuffle join for a taxonomy too large for that.
     """
-    return (bridge.join(skills.select("skill_sk", "skill_name"), "skill_sk")
-            .select("job_posting_sk", "skill_name").distinct())
+    names = skills.select("skill_sk", "skill_name").distinct()
+    # The bridge is unique per (posting, skill key) and a key names one skill,
+    # so the join needs no further distinct.
+    return bridge.join(names, "skill_sk").select("job_posting_sk", "skill_name")
 
 
 def lookup_dimension_key(df: DataFrame, dim: DataFrame, on: dict[str, str], key: str,
