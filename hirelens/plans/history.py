@@ -72,8 +72,14 @@ def _without_partition(df: DataFrame) -> DataFrame:
 
 
 def write_history(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write history rows partitioned by the UTC scrape date."""
+    """Write history rows partitioned by the UTC scrape date.
+
+    The rows are rebalanced on the partition column first: adaptive
+    execution then gives each date a few well-sized files (splitting a large
+    day, merging small ones) instead of one file per task and date.
+    """
     (df.withColumn(PARTITION_COL, F.to_date("scraped_at"))
+     .hint("rebalance", PARTITION_COL)
      .write.mode(mode).partitionBy(PARTITION_COL).parquet(path))
 
 
