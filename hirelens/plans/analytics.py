@@ -265,15 +265,19 @@ def skill_demand_by_week(history: DataFrame, bridge: DataFrame, skills: DataFram
 def skill_cooccurrence(bridge: DataFrame, skills: DataFrame) -> DataFrame:
     """Postings carrying each unordered pair of distinct skills.
 
-    Pairs are formed per posting by a self-join on the posting key; a
-    posting's skill list is bounded by the taxonomy size, so the pairs per
-    posting are bounded too (they are the result, not an intermediate blow-up).
+    Postings are first grouped by their sorted skill set (a posting's set is
+    bounded by the taxonomy) and counted per distinct set, map-side
+    combined; pairs are then formed once per distinct set and weighted by
+    its posting count, so the pair expansion scales with the number of
+    distinct skill combinations rather than with the number of postings.
     """
-    ps = posting_skills(bridge, skills)
-    a = ps.select("job_posting_sk", F.col("skill_name").alias("skill_a"))
-    b = ps.select("job_posting_sk", F.col("skill_name").alias("skill_b"))
-    return (a.join(b, "job_posting_sk").where(F.col("skill_a") < F.col("skill_b"))
-            .groupBy("skill_a", "skill_b").agg(F.count("*").alias("postings")))
+    sets = (posting_skills(bridge, skills).groupBy("job_posting_sk")
+            .agg(F.array_sort(F.collect_set("skill_name")).alias("_skills"))
+            .groupBy("_skills").agg(F.count("*").alias("_n")))
+    firsts = sets.select("_skills", "_n", F.posexplode("_skills").alias("_i", "skill_a"))
+    pairs = firsts.select("_n", "skill_a", "_i",
+                          F.posexplode("_skills").alias("_j", "skill_b")).where(F.col("_j") > F.col("_i"))
+    return pairs.groupBy("skill_a", "skill_b").agg(F.sum("_n").cast("long").alias("postings"))
 
 
 def approx_postings_by_role(history: DataFrame, rsd: float = 0.01) -> DataFrame:
