@@ -109,15 +109,28 @@ def _filesystem(root: str):
 
 
 def _writer(root: str):
-    """A mapInPandas function writing each row's payload to root/object_key."""
+    """A mapInPandas function writing each row's payload to root/object_key.
+
+    The returned function imports only the standard library and pyarrow and
+    references nothing else of this package, so it is shipped to executors
+    by value and runs where the package itself is not installed.
+    """
     def write(batches):
         import posixpath
-        filesystem, base = _filesystem(root)
+        import uuid as _uuid
+        from pyarrow import fs as pafs
+        if "://" in root and not root.startswith("file:"):
+            filesystem, base = pafs.FileSystem.from_uri(root)
+        else:
+            base = root[len("file:"):] if root.startswith("file:") else root
+            while base.startswith("//"):
+                base = base[1:]
+            filesystem = pafs.LocalFileSystem()
         for pdf in batches:
             for key, payload in zip(pdf["object_key"], pdf["payload"]):
                 target = posixpath.join(base, key)
                 filesystem.create_dir(posixpath.dirname(target), recursive=True)
-                tmp = f"{target}.{uuid.uuid4().hex}.tmp"
+                tmp = f"{target}.{_uuid.uuid4().hex}.tmp"
                 with filesystem.open_output_stream(tmp) as out:
                     out.write(payload.encode("utf-8"))
                 filesystem.move(tmp, target)

@@ -106,7 +106,7 @@ def test_read_landing_round_trip_and_bulk_load(spark, landed, tmp_path):
     keys = sorted(r.file_name for r in docs.collect())
     assert keys == sorted(r.object_key for r in manifest.collect())
     assert docs.where(F.col("source_ingest_timestamp").isNull()).count() == 0
-    # A file holding a top-level array gives one document per element.
+    # A made-up file holding a top-level array gives one document per element.
     arr_dir = tmp_path / "arr" / "raw" / "jobs"
     arr_dir.mkdir(parents=True)
     (arr_dir / "two.json").write_text('[{"a": 1}, {"a": 2, "metadata": {"source_ingest_timestamp": "2026-09-01T00:00:00+00:00"}}]')

@@ -59,6 +59,7 @@ def test_haversine_paris_amsterdam(spark):
 
 
 def test_url_rules(spark):
+    # Made-up links for the test.
     links = ["example.com/a/b?utm_source=x&ref=y", "https://www.site.org", "android-app://app.id/path?q=1",
              "http://h.com?xref=zz&ref=r2#frag", "host?utm_source=", None]
     df = spark.createDataFrame([(u,) for u in links], "u string")

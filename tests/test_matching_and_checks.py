@@ -10,6 +10,7 @@ from hirelens.operators import quality as Q
 from hirelens.operators.matching import apply_exclusions, match_taxonomy
 from hirelens.plans import analytics as A
 
+# A small made-up taxonomy and made-up description snippets for the tests.
 TAXONOMY = [("Language", "Python", "python", "standard"), ("Language", "SQL", "sql", "standard"),
             ("Database", "SQL Server", "sql server", "standard"), ("Database", "MySQL", "mysql", "standard"),
             ("Language", "Go", "golang", "standard"), ("Language", "R", "R", "contextual"),
