@@ -298,6 +298,56 @@ def approx_skill_reach(bridge: DataFrame, skills: DataFrame, rsd: float = 0.01)
             .agg(F.approx_count_distinct("job_posting_sk", rsd).alias("approx_postings")))
 
 
+def skill_salary_by_role(history: DataFrame, bridge: DataFrame, skills: DataFrame) -> DataFrame:
+    """Per (skill, tracked role): postings with a stated yearly salary and the
+    mean of their midpoints.
+
+    A posting's midpoint is the mean of (min + max) / 2 over its snapshots
+    with period 'YEAR' and both bounds set, so repeat scrapes do not weigh a
+    posting more.  Roles and skills are the posting's, as in skill_demand.
+    The per-posting pay, the role profile and the skills all join on the
+    posting key.
+    """
+    pay = (history.where((F.col("salary_period") == "YEAR") & F.col("min_salary").isNotNull()
+                         & F.col("max_salary").isNotNull())
+           .groupBy("job_posting_sk")
+           .agg(F.avg(((F.col("min_salary") + F.col("max_salary")) / 2).cast("double")).alias("_mid")))
+    joined = (posting_role_profile(history).join(pay, "job_posting_sk")
+              .join(posting_skills(bridge, skills), "job_posting_sk"))
+    per_role = _per_role(joined, {"_has": ROLE_FLAGS}, keys=["skill_name", "_mid"]) \
+        .where(F.col("_has") > 0)
+    return (per_role.groupBy("skill_name", "job_role")
+            .agg(F.count("*").alias("postings"), F.avg("_mid").alias("avg_midpoint")))
+
+
+def posting_churn_by_week(history: DataFrame) -> DataFrame:
+    """Per ISO week (Monday) and tracked role: postings first seen that week
+    and postings last seen that week, over all snapshots of each posting.
+
+    One aggregate keyed by posting yields its roles and first and last scrape;
+    each posting then contributes one 'new' and one 'last seen' event per role.
+    """
+    role = classify_role("job_title")
+    profile = (history.groupBy("job_posting_sk")
+               .agg(*[F.max((role == r).cast("int")).alias(f) for r, f in zip(TRACKED_ROLES, ROLE_FLAGS)],
+                    F.min("scraped_at").alias("_first"), F.max("scraped_at").alias("_last"))
+               .where(F.col("_first").isNotNull()))
+    events = profile.select(
+        *ROLE_FLAGS,
+        F.explode(F.array(
+            F.struct(F.date_trunc("week", "_first").cast("date").alias("week_start"),
+                     F.lit(1).alias("_new"), F.lit(0).alias("_gone")),
+            F.struct(F.date_trunc("week", "_last").cast("date").alias("week_start"),
+                     F.lit(0).alias("_new"), F.lit(1).alias("_gone")))).alias("_e")
+    ).select(*ROLE_FLAGS, "_e.*")
+    per_role = _per_role(events, {"_has": ROLE_FLAGS}, keys=["week_start", "_new", "_gone"]) \
+        .where(F.col("_has") > 0)
+    return (per_role.groupBy("week_start", "job_role")
+            .agg(F.sum("_new").cast("long").alias("new_postings"),
+                 F.sum("_gone").cast("long").alias("last_seen_postings"))
+            .orderBy("week_start", "job_role"))
+
+
 # ---------------------------------------------------------------- runners
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,6 +419,14 @@ def run_skill_cooccurrence(spark, data_dir):
     return skill_cooccurrence(bridge, skills)
 
 
+def run_skill_salary_by_role(spark, data_dir):
+    return skill_salary_by_role(*_skill_inputs(spark, data_dir))
+
+
+def run_posting_churn_by_week(spark, data_dir):
+    return posting_churn_by_week(_history(spark, data_dir))
+
+
 def run_approx_postings_by_role(spark, data_dir):
     return approx_postings_by_role(_history(spark, data_dir))
 
@@ -519,3 +577,23 @@ SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, count(*)::BIGINT AS pos
 FROM ps a JOIN ps b ON a.job_posting_sk = b.job_posting_sk AND a.skill_name < b.skill_name
 GROUP BY 1, 2
 """)
+
+SKILL_SALARY_BY_ROLE_SQL = _with_bridge(f"""
+, pay AS (SELECT job_posting_sk, avg((min_salary + max_salary) / 2)::DOUBLE AS mid FROM job_history
+          WHERE salary_period = 'YEAR' AND min_salary IS NOT NULL AND max_salary IS NOT NULL GROUP BY 1),
+pr AS (SELECT * FROM ({_POSTING_ROLES_SQL}) WHERE job_role <> 'Other')
+SELECT ps.skill_name, pr.job_role, count(*)::BIGINT AS postings, avg(pay.mid)::DOUBLE AS avg_midpoint
+FROM pr JOIN pay USING (job_posting_sk) JOIN ps USING (job_posting_sk) GROUP BY 1, 2
+""")
+
+POSTING_CHURN_BY_WEEK_SQL = f"""
+WITH p AS (SELECT job_posting_sk,
+                  date_trunc('week', min(scraped_at) AT TIME ZONE 'UTC')::DATE AS fw,
+                  date_trunc('week', max(scraped_at) AT TIME ZONE 'UTC')::DATE AS lw
+           FROM job_history GROUP BY 1 HAVING min(scraped_at) IS NOT NULL),
+pr AS (SELECT * FROM ({_POSTING_ROLES_SQL}) WHERE job_role <> 'Other'),
+ev AS (SELECT fw AS week_start, job_role, 1 AS n, 0 AS g FROM p JOIN pr USING (job_posting_sk)
+       UNION ALL SELECT lw, job_role, 0, 1 FROM p JOIN pr USING (job_posting_sk))
+SELECT week_start, job_role, sum(n)::BIGINT AS new_postings, sum(g)::BIGINT AS last_seen_postings
+FROM ev GROUP BY 1, 2
+"""
