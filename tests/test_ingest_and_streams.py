@@ -177,3 +177,46 @@ def test_backfill_append_path_equals_daily_replay(spark, tmp_path):
     slow = H.backfill_history_daily(spark, raw, src, str(tmp_path / "slow"), method="replay")
     cols = fast.columns
     assert sorted(fast.collect(), key=str) == sorted(slow.select(cols).collect(), key=str)
+
+
+def test_auto_ingest_resumes_after_restart(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    responses = read_table(spark, data_dir, "job_responses")
+    first, second = responses.randomSplit([1.0, 1.0], seed=3)
+    root = str(tmp_path / "landing")
+    m1 = L.land_api_responses(first, root, I.SOURCE, I.API_NAME)
+    raw, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    from hirelens.streaming.ingest import auto_ingest
+    auto_ingest(spark, root, raw, ckpt)
+    assert spark.read.parquet(raw).count() == m1.count()
+    m2 = L.land_api_responses(second, root, I.SOURCE, I.API_NAME)
+    auto_ingest(spark, root, raw, ckpt)
+    names = [r.file_name for r in spark.read.parquet(raw).collect()]
+    expected = {r.object_key for r in m1.collect()} | {r.object_key for r in m2.collect()}
+    assert len(names) == len(set(names)) and set(names) == expected
+
+
+def test_stream_history_resumes_after_restart(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = read_table(spark, data_dir, "raw_jobs")
+    parts = raw.randomSplit([1.0, 1.0, 1.0], seed=11)
+    src = tmp_path / "raw_stream"
+    parts[0].write.parquet(str(src / "a"))
+    hist = str(tmp_path / "history")
+    H.write_history(read_table(spark, data_dir, "job_history"), hist)
+    from hirelens.streaming.ingest import stream_history
+
+    def run():
+        stream = (spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(str(src)))
+        stream_history(spark, stream, hist, str(tmp_path / "work"), str(tmp_path / "ckpt"))
+
+    run()
+    parts[1].write.parquet(str(src / "b"))
+    parts[2].write.parquet(str(src / "c"))
+    parts[0].write.parquet(str(src / "a_again"))     # a replayed file
+    run()
+    run()                                              # nothing new: no change
+    got = H._without_partition(H.read_history(spark, hist))
+    want = H.run_merge_upsert(spark, data_dir)
+    assert sorted(got.select(want.columns).collect(), key=str) == sorted(want.collect(), key=str)
