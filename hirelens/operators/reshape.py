@@ -26,6 +26,23 @@ def select_star(df: DataFrame, exclude=(), prefix: str = "", suffix: str = "",
     return df.select(*cols)
 
 
+def normalize_labels(df: DataFrame, cols, default: str = "Unknown") -> DataFrame:
+    """Replace each listed column by its normalized label: NULL becomes
+    ``default``, then upper case, then surrounding spaces are removed."""
+    from hirelens.functions.labels import normalize_label
+    cols = [cols] if isinstance(cols, str) else list(cols)
+    return df.withColumns({c: normalize_label(c, default) for c in cols})
+
+
+def classify_roles(df: DataFrame, col: str, rules=None, default: str | None = None,
+                   out: str = "job_role") -> DataFrame:
+    """Add ``out``: the first rule whose substring occurs in the lower-cased
+    ``col`` (rules are (label, substrings) pairs in order), else ``default``."""
+    from hirelens.functions.labels import OTHER_ROLE, ROLE_RULES, classify_role
+    return df.withColumn(out, classify_role(col, rules or ROLE_RULES,
+                                            OTHER_ROLE if default is None else default))
+
+
 def blank_to_null(df: DataFrame) -> DataFrame:
     """Empty strings become NULL in every string column; no trimming."""
     return df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name)
@@ -223,6 +240,16 @@ def union_by_pattern(tables: dict, table_pattern: str, exclude=(),
     return union_relations(chosen, source_column=source_column)
 
 
+def catalog_tables(spark: SparkSession, database: str | None = None) -> dict:
+    """Tables and views of a catalog database by name, for ``union_by_pattern``."""
+    out = {}
+    for t in spark.catalog.listTables(database):
+        qualified = t.name if t.isTemporary or not t.namespace else \
+            ".".join([*t.namespace, t.name])
+        out[t.name] = spark.table(qualified)
+    return out
+
+
 def generate_series(spark: SparkSession, n: int) -> DataFrame:
     """``generated_number`` 1..n; a non-positive or missing n is an error."""
     if n is None or n < 1:

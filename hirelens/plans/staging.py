@@ -35,8 +35,9 @@ POSTING_FIELDS = (
 )
 
 
-def _get(v: Column, key: str, dtype: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", dtype)
+def _get(v: Column, key: str, dtype: str, strict: bool = False) -> Column:
+    fn = F.variant_get if strict else F.try_variant_get
+    return fn(v, f"$.{key}", dtype)
 
 
 def _flag(v: Column, key: str) -> Column:
@@ -58,21 +59,27 @@ def flatten_payload(raw: DataFrame, payload_col: str = "raw_data",
                     F.explode(F.try_variant_get("_doc", array_path, "array<variant>")).alias("_p")))
 
 
-def stage_postings(raw: DataFrame) -> DataFrame:
-    """Typed staged postings (21 columns) from raw documents."""
+def stage_postings(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed staged postings (21 columns) from raw documents.
+
+    By default a value that cannot be converted (a salary of "competitive")
+    becomes NULL; with ``strict`` such a value fails the job instead, for
+    loads that must not pass bad data silently.
+    """
     flat = flatten_payload(raw)
     p = F.col("_p")
     return flat.select(
         "file_name", "source_ingest_timestamp", "load_timestamp", "search_query",
-        *[_get(p, k, "string").alias(k) for k in TEXT_FIELDS],
-        _get(p, "job_min_salary", "decimal(38,0)").alias("min_salary"),
-        _get(p, "job_max_salary", "decimal(38,0)").alias("max_salary"),
-        _get(p, "job_salary_string", "string").alias("salary_range"),
-        _get(p, "job_salary_period", "string").alias("salary_period"),
-        _get(p, "job_posted_at_datetime_utc", "timestamp").cast("timestamp_ntz").alias("job_posted_at"),
-        _get(p, "job_employment_type", "string").alias("employment_type"),
+        *[_get(p, k, "string", strict).alias(k) for k in TEXT_FIELDS],
+        _get(p, "job_min_salary", "decimal(38,0)", strict).alias("min_salary"),
+        _get(p, "job_max_salary", "decimal(38,0)", strict).alias("max_salary"),
+        _get(p, "job_salary_string", "string", strict).alias("salary_range"),
+        _get(p, "job_salary_period", "string", strict).alias("salary_period"),
+        _get(p, "job_posted_at_datetime_utc", "timestamp", strict).cast("timestamp_ntz")
+        .alias("job_posted_at"),
+        _get(p, "job_employment_type", "string", strict).alias("employment_type"),
         _flag(p, "job_is_remote").alias("is_remote"),
-        _get(p, "job_apply_link", "string").alias("job_apply_link"),
+        _get(p, "job_apply_link", "string", strict).alias("job_apply_link"),
     )
 
 

@@ -132,3 +132,41 @@ def test_select_star_rename_wins(spark):
 def test_blank_to_null_does_not_trim(spark):
     df = spark.createDataFrame([("", " ", 1)], "a string, b string, c int")
     assert tuple(R.blank_to_null(df).first()) == (None, " ", 1)
+
+
+def test_load_seed_trims_header(spark, tmp_path):
+    from hirelens.sources.seeds import EXCLUSIONS_SCHEMA, load_seed
+    path = tmp_path / "exclusions.csv"
+    # A made-up seed file whose header carries a trailing space.
+    path.write_text("skill_name,exclusion_regex \nGo,Go-\nR,R&D\n")
+    rows = load_seed(spark, str(path), EXCLUSIONS_SCHEMA).collect()
+    assert [tuple(r) for r in rows] == [("Go", "Go-"), ("R", "R&D")]
+
+
+def test_label_and_role_operators(spark):
+    df = spark.createDataFrame([(" acme ", "Senior Data Engineer"), (None, None)], "e string, t string")
+    out = R.classify_roles(R.normalize_labels(df, ["e"]), "t").collect()
+    assert [tuple(r) for r in out] == [("ACME", "Senior Data Engineer", "Data Engineer"),
+                                       ("UNKNOWN", None, "Other")]
+
+
+def test_union_by_pattern_from_catalog(spark):
+    spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("job_x")
+    spark.createDataFrame([(2.0, "b")], "a double, b string").createOrReplaceTempView("JOB_Y")
+    spark.createDataFrame([(3,)], "a int").createOrReplaceTempView("other_z")
+    tables = {k: v for k, v in R.catalog_tables(spark).items() if k.lower() in ("job_x", "job_y", "other_z")}
+    out = R.union_by_pattern(tables, "JOB_%")
+    assert sorted(r.source_relation.lower() for r in out.collect()) == ["job_x", "job_y"]
+
+
+def test_strict_staging_fails_on_bad_values(spark):
+    import json
+    from pyspark.errors import PySparkException
+    from hirelens.plans.staging import stage_postings
+    # A made-up raw document whose salary is text.
+    doc = json.dumps({"parameters": {"query": "q"}, "data": [{"job_id": "1", "job_min_salary": "competitive"}]})
+    raw = spark.createDataFrame([("f", None, None, doc)],
+                                "file_name string, source_ingest_timestamp timestamp, load_timestamp timestamp_ntz, raw_data string")
+    assert stage_postings(raw).first().min_salary is None
+    with pytest.raises(PySparkException):
+        stage_postings(raw, strict=True).collect()
