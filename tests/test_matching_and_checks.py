@@ -138,3 +138,34 @@ def test_token_path_equals_inline(spark):
     docs = _docs(spark, ["Go-To-Market\nand NODE.JS", "caféR", "nodexjs", "sql server"])
     small = spark.createDataFrame(TAXONOMY, TAX_SCHEMA)
     assert _pairs(match_taxonomy(docs, small)) == _pairs(match_taxonomy(docs, small, max_inline=2))
+
+
+def _plan(df):
+    df.count()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_dedup_keeps_one_row_per_key_before_the_shuffle(spark):
+    from hirelens.plans import staging
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    plan = staging.run_deduplicate_snapshots(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    below_exchange = plan.split("Exchange hashpartitioning(job_uid")[1]
+    assert "WindowGroupLimit" in below_exchange
+
+
+def test_checks_push_filters_and_prune_columns(spark):
+    from hirelens.plans import checks
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    plan = _plan(checks.run_check_not_null(spark, data_dir))
+    assert "PushedFilters: [IsNull(employer_name)]" in plan
+    read = plan.split("ReadSchema: ")[1].split(">")[0]
+    assert "job_description" not in read and "employer_name" in read
+
+
+def test_fact_joins_only_for_lifecycle(spark):
+    from hirelens.plans import star
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    plan = _plan(star.run_snapshot_fact(spark, data_dir))
+    joins = sum(plan.count(op) for op in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin",
+                                           "BroadcastNestedLoopJoin", "CartesianProduct"))
+    assert joins == 1
