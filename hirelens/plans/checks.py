@@ -58,6 +58,16 @@ class Tables:
         return self._cache[name]
 
 
+# Row-level checks on the history: the violation predicate of each, shared by
+# the single check and by the report, which counts them all in one scan.
+HISTORY_ROW_PREDICATES = {
+    "check_not_null": lambda: F.col("employer_name").isNull(),
+    "check_accepted_range": lambda: F.col("max_salary") > F.lit(MAX_SALARY_BOUND),
+    "check_expression": lambda: F.expr("min_salary <= max_salary") == F.lit(False),
+    "check_not_empty_string": lambda: F.trim(F.col("job_description")) == F.lit(""),
+}
+
+
 def check_not_null(t: Tables) -> DataFrame:
     return Q.check_not_null(t.job_history, "employer_name",
                             ["job_posting_sk", "job_uid", "job_id", "scraped_at"])
@@ -211,14 +221,31 @@ def failure_score(name: str, violations: DataFrame) -> DataFrame:
         F.lit(name).alias("check_name"), "failures")
 
 
-def quality_report(checks: dict[str, DataFrame], warn_if=None, error_if=None) -> DataFrame:
+def fused_row_counts(df: DataFrame, predicates: dict) -> DataFrame:
+    """(check_name, failures) for several row-level checks of one table in a
+    single scan: one ``count_if`` per predicate (NULL is not a violation)."""
+    names = list(predicates)
+    counts = df.agg(*[F.count_if(F.coalesce(predicates[n](), F.lit(False))).alias(n) for n in names])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("failures"))
+        for n in names])).alias("_c")).select("_c.*")
+
+
+def quality_report(checks: dict[str, DataFrame], warn_if=None, error_if=None,
+                   fused: list | None = None) -> DataFrame:
     """Score every check in one job: (check_name, failures, should_warn,
-    should_error).  Thresholds default to "not 0"; each is a function of the
-    failures column, per check name when given as a dict."""
+    should_error).  ``fused`` lists (table, {check name: predicate}) pairs of
+    row-level checks counted together in one scan of their table.
+    Thresholds default to "not 0"; each is a function of the failures column,
+    per check name when given as a dict."""
     parts = None
     for name, violations in checks.items():
         part = failure_score(name, violations)
         parts = part if parts is None else parts.unionByName(part)
+    for table, predicates in fused or []:
+        part = fused_row_counts(table, predicates)
+        parts = part if parts is None else parts.unionByName(part)
+    names = list(checks) + [n for _, preds in (fused or []) for n in preds]
 
     def flag(rule, name):
         r = rule.get(name) if isinstance(rule, dict) else rule
@@ -226,7 +253,7 @@ def quality_report(checks: dict[str, DataFrame], warn_if=None, error_if=None) ->
 
     warn = None
     err = None
-    for name in checks:
+    for name in names:
         w, e = flag(warn_if, name), flag(error_if, name)
         warn = F.when(F.col("check_name") == name, w) if warn is None else warn.when(F.col("check_name") == name, w)
         err = F.when(F.col("check_name") == name, e) if err is None else err.when(F.col("check_name") == name, e)
@@ -237,7 +264,9 @@ def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the suite and write the report as a Parquet table under the
     workspace; returns the written table."""
     t = Tables(spark, data_dir, materialize_staged=True)
-    report = quality_report({name: fn(t) for name, fn in SUITE.items()})
+    report = quality_report(
+        {name: fn(t) for name, fn in SUITE.items() if name not in HISTORY_ROW_PREDICATES},
+        fused=[(t.job_history, HISTORY_ROW_PREDICATES)])
     path = new_run_dir(spark, "quality_report")
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
