@@ -268,7 +268,7 @@ def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         {name: fn(t) for name, fn in SUITE.items() if name not in HISTORY_ROW_PREDICATES},
         fused=[(t.job_history, HISTORY_ROW_PREDICATES)])
     path = new_run_dir(spark, "quality_report")
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    report.coalesce(1).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

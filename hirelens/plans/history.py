@@ -13,6 +13,7 @@ overwrite (Spark cannot overwrite files it is reading).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -130,7 +131,8 @@ def merge_into_history(spark: SparkSession, path: str, updates: DataFrame,
     other partition is untouched.  Returns the number of partitions
     rewritten (0 leaves the table unchanged).
     """
-    staged_updates = f"{staging_dir.rstrip('/')}/updates"
+    run = uuid.uuid4().hex
+    staged_updates = f"{staging_dir.rstrip('/')}/updates-{run}"
     write_history(updates, staged_updates)
     updates = read_history(spark, staged_updates)
     if updates is None:
@@ -145,7 +147,7 @@ def merge_into_history(spark: SparkSession, path: str, updates: DataFrame,
         return len(dates)
     touched = current.where(_in_dates(dates))
     merged = merge_upsert(_without_partition(touched), updates, HISTORY_KEY)
-    staged_merge = f"{staging_dir.rstrip('/')}/merged"
+    staged_merge = f"{staging_dir.rstrip('/')}/merged-{run}"
     write_history(merged, staged_merge)
     (spark.read.option("mergeSchema", "true").parquet(staged_merge)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -182,7 +184,8 @@ def build_posting_history(spark: SparkSession, raw: DataFrame, history_path: str
         updates = new_history_rows(staged, existing)
         merged = updates if existing is None else merge_upsert(
             _without_partition(existing), updates, HISTORY_KEY)
-        write_history(merged, output_path)
+        # A new table: never replace whatever may already be at output_path.
+        write_history(merged, output_path, mode="errorifexists")
         target = output_path
     return _without_partition(read_history(spark, target))
 
@@ -224,7 +227,7 @@ def backfill_history_daily(spark: SparkSession, raw: DataFrame, history_path: st
     use_utc(spark)
     start = read_history(spark, history_path)
     if start is not None:
-        write_history(_without_partition(start), output_path)
+        write_history(_without_partition(start), output_path, mode="errorifexists")
     start_mark = None if start is None else start.agg(F.max("scraped_at")).first()[0]
     raw = raw.withColumn("_load_day", F.to_date("load_timestamp"))
     if start_mark is None or method == "replay":
@@ -239,9 +242,9 @@ def backfill_history_daily(spark: SparkSession, raw: DataFrame, history_path: st
     marks = daily_high_water_marks(staged, start_mark)
     kept = (staged.join(F.broadcast(marks), "_load_day")
             .where(F.col("source_ingest_timestamp") > F.col("_mark")).drop("_mark"))
-    per_day = f"{work_dir.rstrip('/')}/new_rows"
+    per_day = f"{work_dir.rstrip('/')}/new_rows-{uuid.uuid4().hex}"
     rows = history_rows(deduplicate_snapshots(kept), carry=["_load_day"])
-    rows.write.mode("overwrite").partitionBy("_load_day").parquet(per_day)
+    rows.write.mode("errorifexists").partitionBy("_load_day").parquet(per_day)
     staged_rows = read_history(spark, per_day)
     if staged_rows is None:
         return _without_partition(read_history(spark, output_path))

@@ -153,6 +153,8 @@ def land_partitioned(envelopes: DataFrame, root: str, manifest_path: str | None
         F.col("repaired"), F.col("payload"))
     manifest = rows.mapInPandas(_writer(root), MANIFEST_SCHEMA)
     path = manifest_path or f"{root.rstrip('/')}/{MANIFEST_DIR}/{uuid.uuid4().hex}"
+    # A given manifest path belongs to one stream batch; a re-executed batch
+    # replaces its own earlier manifest, which keeps landing exactly-once.
     manifest.write.mode("overwrite").parquet(path)
     return envelopes.sparkSession.read.parquet(path)
 
