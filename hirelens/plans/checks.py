@@ -232,24 +232,38 @@ def fused_row_counts(df: DataFrame, predicates: dict) -> DataFrame:
 
 
 def quality_report(checks: dict[str, DataFrame], warn_if=None, error_if=None,
-                   fused: list | None = None) -> DataFrame:
+                   fused: list | None = None, where: dict | None = None) -> DataFrame:
     """Score every check in one job: (check_name, failures, should_warn,
-    should_error).  ``fused`` lists (table, {check name: predicate}) pairs of
-    row-level checks counted together in one scan of their table.
-    Thresholds default to "not 0"; each is a function of the failures column,
-    per check name when given as a dict."""
+    should_error).
+
+    ``fused`` lists (table, {check name: predicate}) pairs of row-level checks
+    counted together in one scan of their table.  ``where`` maps a check name
+    to a SQL condition its violation rows must meet to count (for row-level
+    checks, the same as filtering the checked rows).  Thresholds default to
+    "not 0"; a threshold is a condition on the failure count such as ``"> 10"``
+    or a function of the failures column, per check name when given as a dict.
+    """
+    where = where or {}
     parts = None
     for name, violations in checks.items():
+        if name in where:
+            violations = violations.where(F.expr(where[name]))
         part = failure_score(name, violations)
         parts = part if parts is None else parts.unionByName(part)
     for table, predicates in fused or []:
-        part = fused_row_counts(table, predicates)
+        preds = {n: (lambda p=p, n=n: p() & F.expr(where[n])) if n in where else p
+                 for n, p in predicates.items()}
+        part = fused_row_counts(table, preds)
         parts = part if parts is None else parts.unionByName(part)
     names = list(checks) + [n for _, preds in (fused or []) for n in preds]
 
     def flag(rule, name):
         r = rule.get(name) if isinstance(rule, dict) else rule
-        return r(F.col("failures")) if r else (F.col("failures") != 0)
+        if r is None:
+            return F.col("failures") != 0
+        if isinstance(r, str):
+            return F.expr(f"failures {r}")
+        return r(F.col("failures"))
 
     warn = None
     err = None

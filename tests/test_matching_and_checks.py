@@ -169,3 +169,16 @@ def test_fact_joins_only_for_lifecycle(spark):
     joins = sum(plan.count(op) for op in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin",
                                            "BroadcastNestedLoopJoin", "CartesianProduct"))
     assert joins == 1
+
+
+def test_quality_report_thresholds_and_filters(spark):
+    from hirelens.plans.checks import quality_report
+    df = spark.createDataFrame([(1, None, "a"), (2, None, "b"), (3, 5, "a")], "id int, v int, g string")
+    report = {r.check_name: r for r in quality_report(
+        {"nulls": Q.check_not_null(df, "v"), "nulls_in_a": Q.check_not_null(df, "v")},
+        warn_if={"nulls": "> 1"}, error_if={"nulls": "> 5"},
+        fused=[(df, {"fused_nulls": lambda: F.col("v").isNull()})],
+        where={"nulls_in_a": "g = 'a'", "fused_nulls": "g = 'b'"}).collect()}
+    assert (report["nulls"].failures, report["nulls"].should_warn, report["nulls"].should_error) == (2, True, False)
+    assert report["nulls_in_a"].failures == 1 and report["fused_nulls"].failures == 1
+    assert report["nulls_in_a"].should_error is True
