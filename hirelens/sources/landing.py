@@ -178,7 +178,9 @@ def parse_documents(files: DataFrame, root: str, text_col: str = "value",
                     path_col: str = "_path") -> DataFrame:
     """One row per JSON document of each file: a top-level array gives one
     row per element.  ``file_name`` is the decoded path relative to ``root``."""
-    rel = F.url_decode(_strip_scheme(F.col(path_col)))
+    # File paths are percent-encoded URIs; '+' is a literal there, so protect
+    # it before decoding (URL decoding would turn it into a space).
+    rel = F.url_decode(F.replace(_strip_scheme(F.col(path_col)), F.lit("+"), F.lit("%2B")))
     prefix = _plain_root(root)
     file_name = F.when(F.startswith(rel, F.lit(prefix)),
                        F.substring(rel, len(prefix) + 1, 1 << 30)).otherwise(rel)

@@ -220,3 +220,16 @@ def test_stream_history_resumes_after_restart(spark, tmp_path):
     got = H._without_partition(H.read_history(spark, hist))
     want = H.run_merge_upsert(spark, data_dir)
     assert sorted(got.select(want.columns).collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_landed_file_names_are_decoded(spark, tmp_path):
+    root = tmp_path / "land"
+    folder = root / "raw" / "jobs" / "ingest_date=2026-09-01"
+    folder.mkdir(parents=True)
+    # Made-up file names with characters that URIs encode or treat specially.
+    names = ["c++ developer_20260901_000000.json", "data 100%_20260901_000000.json",
+             "ingénieur_20260901_000000.json"]
+    for n in names:
+        (folder / n).write_text('{"a": 1}')
+    got = sorted(r.file_name for r in L.read_landing(spark, str(root)).collect())
+    assert got == sorted(f"raw/jobs/ingest_date=2026-09-01/{n}" for n in names)
