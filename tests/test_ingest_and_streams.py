@@ -233,3 +233,34 @@ def test_landed_file_names_are_decoded(spark, tmp_path):
         (folder / n).write_text('{"a": 1}')
     got = sorted(r.file_name for r in L.read_landing(spark, str(root)).collect())
     assert got == sorted(f"raw/jobs/ingest_date=2026-09-01/{n}" for n in names)
+
+
+def test_append_new_columns_report(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = H.run_append_new_columns(spark, data_dir).orderBy("position").collect()
+    schema = read_table(spark, data_dir, "job_history").schema
+    assert [r.column_name for r in rows] == [f.name for f in schema.fields]
+    assert [r.data_type for r in rows] == [f.dataType.simpleString() for f in schema.fields]
+    assert all(r.in_target for r in rows)
+    assert [r.column_name for r in rows if not r.in_updates] == ["job_latitude", "job_longitude"]
+
+
+def test_stamp_envelopes_payloads(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    responses = {r.response_id: r for r in read_table(spark, data_dir, "job_responses").collect()}
+    got = {r.response_id: json.loads(r.payload) for r in I.run_stamp_envelopes(spark, data_dir).collect()}
+    expected = set()
+    for rid, r in responses.items():
+        if r.status == 200 and r.body is not None:
+            try:
+                if isinstance(json.loads(repair_by_hand(r.body)), dict):
+                    expected.add(rid)
+            except ValueError:
+                pass
+    assert set(got) == expected
+    for rid, payload in got.items():
+        meta = payload.pop("metadata")
+        original = json.loads(repair_by_hand(responses[rid].body))
+        original.pop("metadata", None)
+        assert payload == original
+        assert set(meta) == {"source_ingest_timestamp", "source", "api_name"}
