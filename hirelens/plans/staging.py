@@ -40,6 +40,14 @@ def _get(v: Column, key: str, dtype: str, strict: bool = False) -> Column:
     return fn(v, f"$.{key}", dtype)
 
 
+def _from_text(v: Column, key: str, dtype: str, strict: bool = False) -> Column:
+    """A value read as its text, then converted: a JSON number is not taken
+    as epoch seconds, nor a boolean as 1/0; anything unconvertible is NULL
+    (an error with ``strict``)."""
+    text = _get(v, key, "string", strict)
+    return text.cast(dtype) if strict else text.try_cast(dtype)
+
+
 def _flag(v: Column, key: str) -> Column:
     """JSON true/false, or the strings 'true'/'false' in any case."""
     text = F.lower(_get(v, key, "string"))
@@ -71,11 +79,11 @@ def stage_postings(raw: DataFrame, strict: bool = False) -> DataFrame:
     return flat.select(
         "file_name", "source_ingest_timestamp", "load_timestamp", "search_query",
         *[_get(p, k, "string", strict).alias(k) for k in TEXT_FIELDS],
-        _get(p, "job_min_salary", "decimal(38,0)", strict).alias("min_salary"),
-        _get(p, "job_max_salary", "decimal(38,0)", strict).alias("max_salary"),
+        _from_text(p, "job_min_salary", "decimal(38,0)", strict).alias("min_salary"),
+        _from_text(p, "job_max_salary", "decimal(38,0)", strict).alias("max_salary"),
         _get(p, "job_salary_string", "string", strict).alias("salary_range"),
         _get(p, "job_salary_period", "string", strict).alias("salary_period"),
-        _get(p, "job_posted_at_datetime_utc", "timestamp", strict).cast("timestamp_ntz")
+        _from_text(p, "job_posted_at_datetime_utc", "timestamp", strict).cast("timestamp_ntz")
         .alias("job_posted_at"),
         _get(p, "job_employment_type", "string", strict).alias("employment_type"),
         _flag(p, "job_is_remote").alias("is_remote"),
