@@ -194,8 +194,8 @@ def parse_documents(files: DataFrame, root: str, text_col: str = "value",
                          F.explode(F.coalesce(F.col("_arr"), F.array(F.col("_doc")))).alias("_d"))
     return docs.select(
         "file_name",
-        F.try_variant_get("_d", "$.metadata.source_ingest_timestamp", "timestamp")
-        .alias("source_ingest_timestamp"),
+        F.try_variant_get("_d", "$.metadata.source_ingest_timestamp", "string")
+        .try_cast("timestamp").alias("source_ingest_timestamp"),
         F.when(F.col("_is_array"), F.to_json("_d")).otherwise(F.col("_text")).alias("raw_data"))
 
 
