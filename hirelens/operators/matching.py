@@ -207,8 +207,9 @@ def _emit(name: Column, skill_value) -> Column:
 # ------------------------------------------------ large taxonomies
 
 # A pattern's leading word token is usable as a join key when it is followed
-# by a literal non-word character or ends the pattern: every match then
-# contains that token as a whole word of the text.
+# by a literal non-word character or ends the pattern, and the pattern has no
+# alternation: every match then contains that token as a whole word of the
+# text.
 _LEADING_TOKEN = r"^([A-Za-z0-9_]+)(?:$|[^A-Za-z0-9_\\^$.|?*+()\[\]{}])"
 TOKEN_SPLIT = "[^A-Za-z0-9_]+"
 
@@ -221,8 +222,8 @@ def _prepared_patterns(taxonomy: DataFrame, skill_col: str, pattern_col: str,
     rules = (taxonomy.select(F.col(skill_col).alias("_skill"), pat.alias("_pattern"),
                              (mtype == "contextual").alias("_cs"))
              .where(F.col("_pattern").isNotNull()).distinct())
-    return rules.withColumn("_token", F.nullif(F.regexp_extract("_pattern", _LEADING_TOKEN, 1),
-                                                F.lit("")))
+    token = F.nullif(F.regexp_extract("_pattern", _LEADING_TOKEN, 1), F.lit(""))
+    return rules.withColumn("_token", F.when(F.instr("_pattern", "|") == 0, token))
 
 
 def tag_skills_by_tokens(docs: DataFrame, taxonomy: DataFrame, exclusions: DataFrame | None,
@@ -247,12 +248,18 @@ def tag_skills_by_tokens(docs: DataFrame, taxonomy: DataFrame, exclusions: DataF
              .where(F.col("_text").isNotNull())
              .groupBy(*key_cols, F.sha2(F.col("_text"), 256).alias("_h"))
              .agg(F.first("_text").alias("_text")))
-    tokens = (texts.select(*key_cols, "_h", F.explode(F.array_distinct(
-        F.split("_text", TOKEN_SPLIT))).alias("_tok")).where(F.col("_tok") != ""))
+    def words(text: Column) -> DataFrame:
+        return (texts.select(*key_cols, "_h", F.explode(F.array_distinct(
+            F.split(text, TOKEN_SPLIT))).alias("_tok")).where(F.col("_tok") != ""))
+
     joinable = rules.where(F.col("_token").isNotNull()).select("_skill", "_pattern", "_cs", "_token")
-    exact = tokens.join(joinable.where(F.col("_cs")), F.col("_tok") == F.col("_token"))
-    folded = (tokens.withColumn("_tok", F.lower("_tok")).distinct()
-              .join(joinable.where(~F.col("_cs")), F.col("_tok") == F.col("_token")))
+    # Case-sensitive patterns meet the text's own words; standard patterns
+    # meet the words of the lower-cased text (lower-casing can turn a letter
+    # into a word character, so the text is folded before it is split).
+    exact = words(F.col("_text")).join(joinable.where(F.col("_cs")),
+                                       F.col("_tok") == F.col("_token"))
+    folded = words(F.lower("_text")).join(joinable.where(~F.col("_cs")),
+                                          F.col("_tok") == F.col("_token"))
     cand = (exact.unionByName(folded)
             .select(*key_cols, "_h", "_skill", "_pattern", "_cs").distinct())
     bounded = F.concat(F.lit(f"(?s)(?<![{WORD_CHARS}])(?:"), F.col("_pattern"),

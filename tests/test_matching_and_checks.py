@@ -182,3 +182,13 @@ def test_quality_report_thresholds_and_filters(spark):
     assert (report["nulls"].failures, report["nulls"].should_warn, report["nulls"].should_error) == (2, True, False)
     assert report["nulls_in_a"].failures == 1 and report["fused_nulls"].failures == 1
     assert report["nulls_in_a"].should_error is True
+
+
+def test_token_path_alternation_and_folding(spark):
+    # Made-up patterns and texts: an alternation whose second branch lacks the
+    # leading word, and a Kelvin sign that lower-cases to an ASCII 'k'.
+    tax = spark.createDataFrame([("DB", "SQL Server", "sql server|mssql", "standard"),
+                                 ("Streaming", "Kafka", "kafka", "standard")], TAX_SCHEMA)
+    docs = _docs(spark, ["we run MSSQL", "uses \u212aafka daily", "sql server"])
+    assert _pairs(match_taxonomy(docs, tax)) == _pairs(match_taxonomy(docs, tax, max_inline=1))
+    assert ("p0", "SQL Server") in _pairs(match_taxonomy(docs, tax, max_inline=1))
