@@ -143,7 +143,8 @@ def merge_into_history(spark: SparkSession, path: str, updates: DataFrame,
     updates = updates.drop(PARTITION_COL)
     current = read_history(spark, path)
     if current is None:
-        write_history(updates, path)
+        # No table yet: append, so nothing already at the path is replaced.
+        write_history(updates, path, mode="append")
         return len(dates)
     touched = current.where(_in_dates(dates))
     merged = merge_upsert(_without_partition(touched), updates, HISTORY_KEY)
