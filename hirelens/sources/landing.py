@@ -23,6 +23,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -221,11 +222,10 @@ def bulk_load(spark: SparkSession, landing_root: str, raw_path: str,
     names are skipped too.  Rerunning appends nothing.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    names = None
     try:
         names = spark.read.parquet(raw_path).select("file_name")
-    except Exception:
-        names = None
+    except AnalysisException:
+        names = None    # no raw table yet: nothing was loaded
     if loaded is not None:
         extra = loaded.select("file_name")
         names = extra if names is None else names.unionByName(extra)
