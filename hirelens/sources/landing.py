@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, StructField,
@@ -249,6 +249,8 @@ def reconcile_manifest(runs: DataFrame, raw: DataFrame, run_col: str = "run_id",
         .withColumn("loaded", F.lit(True))
     marked = listed.join(names, "object_key", "left").select(
         run_col, "object_key", F.coalesce("loaded", F.lit(False)).alias("loaded"))
-    # A run lists a bounded number of files, so the per-run window is small.
-    w = Window.partitionBy(run_col)
-    return marked.withColumn("run_complete", F.min(F.col("loaded").cast("int")).over(w) == 1)
+    # Completeness per run is an aggregate (combined map-side, so a run that
+    # lists a large share of all files is not gathered on one task), joined
+    # back to the run's files.
+    complete = marked.groupBy(run_col).agg(F.bool_and("loaded").alias("run_complete"))
+    return marked.join(complete, run_col)
