@@ -230,41 +230,51 @@ def check_recency(df: DataFrame, col: str, datepart: str, interval: int, as_of,
 def with_neighbor(df: DataFrame, order: list[Column], values: list[str], direction: str,
                   partition_by=None, ranges: int | None = None) -> DataFrame:
     """Add the next (``lead``) or previous (``lag``) row's ``values`` under a
-    total order, as ``next_<v>`` / ``previous_<v>`` columns.
-
-    With ``partition_by`` this is a plain window.  Without it, instead of one
-    task sorting the whole table, rows are range-partitioned on the order,
-    the window runs within each range, and rows at a range edge take their
-    neighbour from the adjacent non-empty range's first or last row, found in
-    a summary with one row per range.
+    total order within each ``partition_by`` group (or the whole table), as
+    ``next_<v>`` / ``previous_<v>`` columns.
+
+    Instead of one task per group (or one task for the whole table), rows
+    are range-partitioned on (group, order), so a large group spans several
+    ranges.  The window runs within each (range, group) block; a row at the
+    edge of its block takes its neighbour from the adjacent non-empty range's
+    edge row when that row belongs to the same group.  The edges form a
+    summary with one row per range, so stitching them is cheap.
     """
     prefix = "next_" if direction == "next" else "previous_"
     fn = F.lead if direction == "next" else F.lag
     by = _cols(partition_by)
-    if by:
-        w = Window.partitionBy(*by).orderBy(*order)
-        return df.select("*", *[fn(v).over(w).alias(prefix + v) for v in values])
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    w = Window.partitionBy("_range").orderBy(*order)
-    inner = ranged.select("*", *[fn(v).over(w).alias(f"_in_{v}") for v in values],
-                          F.row_number().over(w).alias("_pos"),
-                          F.count("*").over(Window.partitionBy("_range")).alias("_size"))
-    edge_pos = F.lit(1) if direction == "next" else F.col("_size")
-    edges = (inner.where(F.col("_pos") == edge_pos)
-             .select("_range", *[F.col(v).alias(f"_edge_{v}") for v in values]))
+    order_all = [F.col(b).asc() for b in by] + list(order)
+    ranged = df.repartitionByRange(n, *order_all).withColumn("_range", F.spark_partition_id())
+    block = Window.partitionBy("_range", *by).orderBy(*order)
+    inner = ranged.select("*", *[fn(v).over(block).alias(f"_in_{v}") for v in values],
+                          F.row_number().over(block).alias("_pos"),
+                          F.count("*").over(Window.partitionBy("_range", *by)).alias("_size"),
+                          F.row_number().over(Window.partitionBy("_range").orderBy(*order_all))
+                          .alias("_rpos"),
+                          F.count("*").over(Window.partitionBy("_range")).alias("_rsize"))
+    # The row a neighbouring range offers: its first row (for rows looking
+    # forward) or its last row (for rows looking back).
+    offered = F.lit(1) if direction == "next" else F.col("_rsize")
+    edges = (inner.where(F.col("_rpos") == offered)
+             .select("_range", *[F.col(b).alias(f"_eg_{b}") for b in by],
+                     *[F.col(v).alias(f"_edge_{v}") for v in values]))
     # One row per range: a bounded summary; the window over it is tiny.
     rw = Window.orderBy("_range")
+    adj = F.lead if direction == "next" else F.lag
     stitched = edges.select(
         F.col("_range").alias("_r"),
-        *[(F.lead(f"_edge_{v}") if direction == "next" else F.lag(f"_edge_{v}")).over(rw)
-          .alias(f"_adj_{v}") for v in values])
+        *[adj(f"_eg_{b}").over(rw).alias(f"_ag_{b}") for b in by],
+        *[adj(f"_edge_{v}").over(rw).alias(f"_adj_{v}") for v in values])
     at_edge = F.col("_pos") == (F.col("_size") if direction == "next" else F.lit(1))
+    same_group = F.lit(True)
+    for b in by:
+        same_group = same_group & F.col(b).eqNullSafe(F.col(f"_ag_{b}"))
     joined = inner.join(F.broadcast(stitched), inner["_range"] == stitched["_r"], "left")
     return joined.select(
         *df.columns,
-        *[F.when(at_edge, F.col(f"_adj_{v}")).otherwise(F.col(f"_in_{v}")).alias(prefix + v)
-          for v in values])
+        *[F.when(at_edge, F.when(same_group, F.col(f"_adj_{v}")))
+          .otherwise(F.col(f"_in_{v}")).alias(prefix + v) for v in values])
 
 
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by=None,

@@ -73,3 +73,18 @@ def test_history_first_run_and_new_column(spark, tmp_path):
     assert "job_benefits" in table.columns
     assert table.where(F.col("job_benefits").isNotNull()).count() == 3
     assert table.count() == first.count() + 3
+
+
+def test_grouped_stitched_neighbours_equal_group_window(spark):
+    rng = random.Random(9)
+    # One group holds most rows, as a hot key would.
+    rows = [(i, rng.choice(["hot"] * 8 + ["a", "b", None]), rng.randint(0, 30)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id int, g string, v int")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    for ranges in (1, 5, 40):
+        for direction, fn in (("next", F.lead), ("previous", F.lag)):
+            got = {r.id: r[f"{direction}_v"] for r in
+                   Q.with_neighbor(df, order, ["v"], direction, partition_by="g", ranges=ranges).collect()}
+            want = {r.id: r.x for r in df.select("id", fn("v").over(
+                Window.partitionBy("g").orderBy(*order)).alias("x")).collect()}
+            assert got == want, (ranges, direction)
