@@ -210,12 +210,13 @@ def daily_high_water_marks(staged: DataFrame, start_mark) -> DataFrame:
 
 
 def backfill_history_daily(spark: SparkSession, raw: DataFrame, history_path: str,
-                           output_path: str, work_dir: str | None = None,
+                           output_path: str | None = None, work_dir: str | None = None,
                            method: str = "auto") -> DataFrame:
     """Replay the build once per load day, in date order, each run against
-    the table the previous run wrote.  The starting table at
-    ``history_path`` is copied to ``output_path``; the table is written after
-    every day that adds rows.
+    the table the previous run wrote.  With ``output_path`` the starting
+    table at ``history_path`` is copied there first; without it the stored
+    history at ``history_path`` is extended in place.  The table is written
+    after every day that adds rows.
 
     With a non-empty starting table, every row a day's run keeps is newer
     than everything in the table it meets, so its merge replaces nothing and
@@ -227,9 +228,16 @@ def backfill_history_daily(spark: SparkSession, raw: DataFrame, history_path: st
     """
     use_utc(spark)
     start = read_history(spark, history_path)
-    if start is not None:
+    if output_path is None:
+        output_path = history_path
+    elif start is not None:
         write_history(_without_partition(start), output_path, mode="errorifexists")
-    start_mark = None if start is None else start.agg(F.max("scraped_at")).first()[0]
+    if start is None:
+        start_mark = None
+    elif PARTITION_COL in start.columns:
+        start_mark = stored_high_water(spark, start)
+    else:
+        start_mark = start.agg(F.max("scraped_at")).first()[0]
     raw = raw.withColumn("_load_day", F.to_date("load_timestamp"))
     if start_mark is None or method == "replay":
         days = sorted(r[0] for r in raw.select("_load_day").distinct().collect() if r[0] is not None)

@@ -88,3 +88,16 @@ def test_grouped_stitched_neighbours_equal_group_window(spark):
             want = {r.id: r.x for r in df.select("id", fn("v").over(
                 Window.partitionBy("g").orderBy(*order)).alias("x")).collect()}
             assert got == want, (ranges, direction)
+
+
+def test_backfill_in_place_equals_copy(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = read_table(spark, data_dir, "raw_jobs")
+    from hirelens.sources.tables import table_path
+    copied = H.backfill_history_daily(spark, raw, table_path(data_dir, "job_history"),
+                                      str(tmp_path / "copy"))
+    in_place = str(tmp_path / "in_place")
+    H.write_history(read_table(spark, data_dir, "job_history"), in_place)
+    result = H.backfill_history_daily(spark, raw, in_place)
+    cols = copied.columns
+    assert sorted(map(str, result.select(cols).collect())) == sorted(map(str, copied.collect()))
