@@ -46,8 +46,3 @@ def surrogate_key(*cols: Column | str, types: dict | None = None,
 def legacy_surrogate_key(*cols: Column | str, types: dict | None = None) -> Column:
     """The legacy key form, where NULL hashes as the empty string."""
     return surrogate_key(*cols, types=types, null_token="")
-
-
-def timestamp_text(col: Column | str) -> Column:
-    """Render a timestamp the way it is hashed into keys."""
-    return F.date_format(F.col(col) if isinstance(col, str) else col, TIMESTAMP_TEXT)

@@ -168,12 +168,6 @@ def skill_slots(text: Column, rules: SkillRules, apply_exclusions: bool = True,
     return F.array(*items)
 
 
-def matched_skill_indexes(text: Column, rules: SkillRules, apply_exclusions: bool = True,
-                          lowered: Column | None = None) -> Column:
-    """array<int> of the indexes (into ``rules.skills``) a text matches."""
-    return F.array_compact(skill_slots(text, rules, apply_exclusions, lowered))
-
-
 def tag_skills(docs: DataFrame, rules: SkillRules, key_cols: list[str], text_col: str,
                apply_exclusions: bool = True, skill_out: str = "skill_name",
                skill_value=None) -> DataFrame:

@@ -40,12 +40,6 @@ def with_role(history: DataFrame, title_col: str = "job_title") -> DataFrame:
     return history.withColumn("job_role", classify_role(title_col))
 
 
-def posting_roles(history: DataFrame) -> DataFrame:
-    """Distinct (job_posting_sk, job_role) over tracked roles."""
-    return (with_role(history).where(F.col("job_role") != OTHER_ROLE)
-            .select("job_posting_sk", "job_role").distinct())
-
-
 def classify_titles(history: DataFrame) -> DataFrame:
     """Each distinct job title (NULL included) with its role."""
     return history.select("job_title").distinct().select(

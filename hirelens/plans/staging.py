@@ -9,6 +9,8 @@ shuffle, so it scales with the number of files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,8 +123,24 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_jobs")
 
 
+def stage_with_report(spark: SparkSession, raw: DataFrame, report_path: str) -> DataFrame:
+    """Stage raw documents and write the staged rows missing an identifying
+    field to ``report_path`` (a new Parquet table), logging their count.
+    Returns all staged rows; the report does not filter them."""
+    staged = stage_postings(raw)
+    incomplete_postings(staged).write.mode("errorifexists").parquet(report_path)
+    n = spark.read.parquet(report_path).count()
+    if n:
+        logging.getLogger(__name__).warning(
+            "%d staged postings lack job_id, job_uid, job_title or employer_name; see %s",
+            n, report_path)
+    return staged
+
+
 def run_stage_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_postings(_raw(spark, data_dir))
+    from hirelens.session import new_run_dir
+    return stage_with_report(spark, _raw(spark, data_dir),
+                             new_run_dir(spark, "stage_postings") + "/incomplete")
 
 
 def run_deduplicate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,17 @@ def test_strict_staging_fails_on_bad_values(spark):
     assert stage_postings(raw).first().min_salary is None
     with pytest.raises(PySparkException):
         stage_postings(raw, strict=True).collect()
+
+
+def test_staging_reports_incomplete_rows(spark, tmp_path):
+    import json
+    from hirelens.plans.staging import stage_with_report
+    # A made-up raw document: one complete posting, one without an employer.
+    doc = json.dumps({"parameters": {"query": "q"}, "data": [
+        {"job_id": "1", "job_uid": "u", "job_title": "t", "employer_name": "e"},
+        {"job_id": "2", "job_uid": "v", "job_title": "t"}]})
+    raw = spark.createDataFrame([("f", None, None, doc)],
+                                "file_name string, source_ingest_timestamp timestamp, load_timestamp timestamp_ntz, raw_data string")
+    staged = stage_with_report(spark, raw, str(tmp_path / "incomplete"))
+    assert staged.count() == 2
+    assert [r.job_id for r in spark.read.parquet(str(tmp_path / "incomplete")).collect()] == ["2"]
