@@ -116,24 +116,39 @@ def load_star_inputs(spark: SparkSession, data_dir: str):
             read_table(spark, data_dir, "skill_exclusions"))
 
 
+def star_root(spark: SparkSession) -> str:
+    """The folder the star tables are published under (one per workspace,
+    so every run replaces the previous version)."""
+    from hirelens.session import workspace_root
+    return f"{workspace_root(spark)}/star"
+
+
+def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as the current version of table ``name`` and return it."""
+    from hirelens.sources.publish import publish_tables, read_published
+    root = star_root(spark)
+    publish_tables({name: df}, root)
+    return read_published(spark, root, name)
+
+
 def run_dim_employer(spark: SparkSession, data_dir: str) -> DataFrame:
     history, _, _ = load_star_inputs(spark, data_dir)
-    return dim_employer(history)
+    return publish(spark, "dim_employer", dim_employer(history))
 
 
 def run_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     history, _, _ = load_star_inputs(spark, data_dir)
-    return dim_location(history)
+    return publish(spark, "dim_location", dim_location(history))
 
 
 def run_dim_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     _, taxonomy, _ = load_star_inputs(spark, data_dir)
-    return dim_skills(taxonomy)
+    return publish(spark, "dim_skills", dim_skills(taxonomy))
 
 
 def run_skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     history, taxonomy, exclusions = load_star_inputs(spark, data_dir)
-    return skill_bridge(history, taxonomy, exclusions)
+    return publish(spark, "bridge_job_skills", skill_bridge(history, taxonomy, exclusions))
 
 
 def run_lookup_dimension_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +160,7 @@ def run_lookup_dimension_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_snapshot_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     history, _, _ = load_star_inputs(spark, data_dir)
-    return snapshot_fact(history)
+    return publish(spark, "fct_job_postings_snapshot", snapshot_fact(history))
 
 
 def run_snapshot_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,9 +377,8 @@ def build_star_schema(spark: SparkSession, history: DataFrame, taxonomy: DataFra
 
 
 def run_build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hirelens.session import new_run_dir
     history, taxonomy, exclusions = load_star_inputs(spark, data_dir)
-    return build_star_schema(spark, history, taxonomy, exclusions, new_run_dir(spark, "star"))
+    return build_star_schema(spark, history, taxonomy, exclusions, star_root(spark))
 
 
 BUILD_STAR_SCHEMA_SQL = f"""

@@ -184,3 +184,17 @@ def test_staging_reports_incomplete_rows(spark, tmp_path):
     staged = stage_with_report(spark, raw, str(tmp_path / "incomplete"))
     assert staged.count() == 2
     assert [r.job_id for r in spark.read.parquet(str(tmp_path / "incomplete")).collect()] == ["2"]
+
+
+def test_publish_replaces_whole_and_survives_failure(spark, tmp_path):
+    from pyspark.errors import PySparkException
+    from hirelens.sources.publish import publish_tables, read_published
+    root = str(tmp_path / "star")
+    publish_tables({"t": spark.createDataFrame([(1,)], "x int")}, root)
+    publish_tables({"t": spark.createDataFrame([(2,), (3,)], "x int")}, root)
+    assert sorted(r.x for r in read_published(spark, root, "t").collect()) == [2, 3]
+    failing = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("boom")))
+                                    .otherwise(F.col("id")).cast("int").alias("x"))
+    with pytest.raises(PySparkException):
+        publish_tables({"t": spark.createDataFrame([(9,)], "x int"), "u": failing}, root)
+    assert sorted(r.x for r in read_published(spark, root, "t").collect()) == [2, 3]
