@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.keys import surrogate_key
+from hirelens.functions.keys import NULL_TOKEN, surrogate_key
 from hirelens.functions.labels import normalize_label
 from hirelens.operators.matching import apply_exclusions
 from hirelens.operators.windows import snapshot_lifecycle
@@ -173,7 +173,7 @@ def run_snapshot_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 # norm(x) and H(...) in DuckDB.  DuckDB upper-cases 'ß' to 'ẞ' where Spark
 # gives 'SS', so the reference folds it first.
 NORM_SQL = "trim(upper(replace(coalesce({c}, 'Unknown'), 'ß', 'ss')), ' ')"
-NULL_TOKEN_SQL = "'_dbt_utils_surrogate_key_null_'"
+NULL_TOKEN_SQL = f"'{NULL_TOKEN}'"
 
 
 def key_sql(*exprs: str) -> str:
