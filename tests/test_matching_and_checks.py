@@ -164,8 +164,9 @@ def test_checks_push_filters_and_prune_columns(spark):
 
 def test_fact_joins_only_for_lifecycle(spark):
     from hirelens.plans import star
+    from hirelens.sources.tables import read_table
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    plan = _plan(star.run_snapshot_fact(spark, data_dir))
+    plan = _plan(star.snapshot_fact(read_table(spark, data_dir, "job_history")))
     joins = sum(plan.count(op) for op in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin",
                                            "BroadcastNestedLoopJoin", "CartesianProduct"))
     assert joins == 1
