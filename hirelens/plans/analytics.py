@@ -357,75 +357,93 @@ def _skill_inputs(spark: SparkSession, data_dir: str):
 
 
 def run_classify_roles(spark, data_dir):
+    """Each distinct job title of the history with its tracked role (or 'Other')."""
     return classify_titles(_history(spark, data_dir))
 
 
 def run_postings_by_role(spark, data_dir):
+    """Distinct postings per tracked role over all snapshots, largest first."""
     return postings_by_role(_history(spark, data_dir))
 
 
 def run_remote_share_by_role(spark, data_dir):
+    """Distinct and remote postings per tracked role, with the remote share."""
     return remote_share_by_role(_history(spark, data_dir))
 
 
 def run_skill_demand(spark, data_dir):
+    """Per skill and tracked role: postings with the skill, role total and share."""
     return skill_demand(*_skill_inputs(spark, data_dir))
 
 
 def run_skill_demand_by_role(spark, data_dir):
+    """Flagship: each skill's share of Data, Analytics and BI Engineer postings."""
     return skill_demand_by_role(skill_demand(*_skill_inputs(spark, data_dir)))
 
 
 def run_key_collision_rate(spark, data_dir):
+    """Share of posting identifiers seen with more than one employer name."""
     return key_collision_rate(_history(spark, data_dir))
 
 
 def run_posting_duration_by_role(spark, data_dir):
+    """Mean and longest span between first and last sighting, per role."""
     return posting_duration_by_role(_history(spark, data_dir))
 
 
 def run_postings_by_employer(spark, data_dir):
+    """Distinct postings, snapshots and remote postings per normalized employer."""
     return postings_by_employer(_history(spark, data_dir))
 
 
 def run_postings_by_location(spark, data_dir):
+    """Distinct and remote postings per normalized state and country."""
     return postings_by_location(_history(spark, data_dir))
 
 
 def run_salary_range_by_role(spark, data_dir):
+    """Salary bounds and mean midpoint per tracked role and pay period."""
     return salary_range_by_role(_history(spark, data_dir))
 
 
 def run_remote_share_by_week(spark, data_dir):
+    """Weekly distinct and remote postings per tracked role."""
     return remote_share_by_week(_history(spark, data_dir))
 
 
 def run_daily_new_postings(spark, data_dir):
+    """Postings first seen per day on a gap-free calendar, with a running total."""
     return daily_new_postings(_history(spark, data_dir))
 
 
 def run_skill_demand_by_week(spark, data_dir):
+    """Weekly distinct postings carrying each skill, and all postings that week."""
     return skill_demand_by_week(*_skill_inputs(spark, data_dir))
 
 
 def run_skill_cooccurrence(spark, data_dir):
+    """Postings carrying each pair of skills together."""
     _, bridge, skills = _skill_inputs(spark, data_dir)
     return skill_cooccurrence(bridge, skills)
 
 
 def run_skill_salary_by_role(spark, data_dir):
+    """Mean yearly pay midpoint of postings per skill and tracked role."""
     return skill_salary_by_role(*_skill_inputs(spark, data_dir))
 
 
 def run_posting_churn_by_week(spark, data_dir):
+    """Postings first seen and last seen per ISO week and tracked role."""
     return posting_churn_by_week(_history(spark, data_dir))
 
 
 def run_approx_postings_by_role(spark, data_dir):
+    """HyperLogLog estimate of distinct postings per tracked role."""
     return approx_postings_by_role(_history(spark, data_dir))
 
 
 def run_approx_skill_reach(spark, data_dir):
+    """HyperLogLog estimate of distinct postings carrying each skill."""
     _, bridge, skills = _skill_inputs(spark, data_dir)
     return approx_skill_reach(bridge, skills)
 

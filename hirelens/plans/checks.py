@@ -69,108 +69,130 @@ HISTORY_ROW_PREDICATES = {
 
 
 def check_not_null(t: Tables) -> DataFrame:
+    """History rows without an employer name."""
     return Q.check_not_null(t.job_history, "employer_name",
                             ["job_posting_sk", "job_uid", "job_id", "scraped_at"])
 
 
 def check_unique(t: Tables) -> DataFrame:
+    """Raw file names loaded more than once, with their counts."""
     return Q.check_unique(t.raw_jobs, "file_name")
 
 
 def check_unique_combination(t: Tables) -> DataFrame:
+    """Repeated (job_uid, employer_name, scraped_at) grains in the history."""
     return Q.check_unique_combination(t.job_history, ["job_uid", "employer_name", "scraped_at"])
 
 
 def check_relationships(t: Tables) -> DataFrame:
+    """Bridge rows whose skill key is not in the skill dimension."""
     bridge = skill_bridge(t.job_history, t.skill_lookup, t.skill_exclusions)
     return Q.check_relationships(bridge, "skill_sk", dim_skills(t.skill_lookup), "skill_sk")
 
 
 def check_relationships_where(t: Tables) -> DataFrame:
+    """Successful responses whose run matches no finished ingestion run."""
     out = Q.check_relationships_where(t.job_responses, "run_id", t.ingest_runs, "run_id",
                                       "status = 200", "state <> 'running'")
     return out.select("response_id", "run_id")
 
 
 def check_dimension_covers(t: Tables) -> DataFrame:
+    """Normalized staged locations missing from the location dimension."""
     return Q.check_dimension_covers(t.staged, dim_location(t.job_history), list(LOCATION_COLS),
                                     normalize=normalize_label)
 
 
 def check_grain_count(t: Tables) -> DataFrame:
+    """Fact row count against distinct (posting, scrape) pairs, when they differ."""
     return Q.check_grain_count(t.job_history, ["job_posting_sk", "scraped_at"],
                                snapshot_fact(t.job_history))
 
 
 def check_key_collisions(t: Tables) -> DataFrame:
+    """The key collision rate, when it exceeds the limit."""
     rate = key_collision_rate(t.job_history)
     return rate.where(F.col("multiple_employer_rate") > MAX_KEY_COLLISION_RATE)
 
 
 def check_accepted_range(t: Tables) -> DataFrame:
+    """History rows whose maximum salary exceeds the upper bound."""
     return Q.check_accepted_range(t.job_history, "max_salary", max_value=MAX_SALARY_BOUND,
                                   carry=["job_posting_sk", "scraped_at", "max_salary"])
 
 
 def check_at_least_one(t: Tables) -> DataFrame:
+    """Search terms none of whose history rows has a latitude."""
     return Q.check_at_least_one(t.job_history, "job_latitude", by="search_term")
 
 
 def check_cardinality_equality(t: Tables) -> DataFrame:
+    """(search term, row count) pairs found in only one of history and staging."""
     return Q.check_cardinality_equality(t.job_history, "search_term", t.staged, "search_query")
 
 
 def check_equal_rowcount(t: Tables) -> DataFrame:
+    """Search terms whose history and staged row counts differ."""
     return Q.check_equal_rowcount(t.job_history, t.staged, "search_term", "search_query",
                                   ["search_term"])
 
 
 def check_fewer_rows_than(t: Tables) -> DataFrame:
+    """Search terms where staged rows are not fewer than history rows."""
     return Q.check_fewer_rows_than(t.staged, t.job_history, "search_query", "search_term",
                                    ["search_term"])
 
 
 def check_equality(t: Tables) -> DataFrame:
+    """Normalized employer names present in only one of history and staging."""
     a = t.job_history.select(normalize_label("employer_name").alias("employer_name"))
     b = t.staged.select(normalize_label("employer_name").alias("employer_name"))
     return Q.check_equality(a, b, ["employer_name"])
 
 
 def check_expression(t: Tables) -> DataFrame:
+    """History rows whose minimum salary exceeds the maximum."""
     return Q.check_expression(t.job_history, "min_salary <= max_salary",
                               ["job_posting_sk", "scraped_at", "min_salary", "max_salary"])
 
 
 def check_exclusive_ranges(t: Tables) -> DataFrame:
+    """Ingestion runs whose time range is invalid or overlaps the next run."""
     out = Q.check_exclusive_ranges(t.ingest_runs, "triggered_at", "finished_at",
                                    gaps="allowed", zero_length=False, tiebreak=["run_id"])
     return out.select("run_id", "triggered_at", "finished_at", "next_triggered_at")
 
 
 def check_not_accepted_values(t: Tables) -> DataFrame:
+    """Employment types found in the deny list of non-canonical spellings."""
     return Q.check_not_accepted_values(t.job_history, "employment_type", EMPLOYMENT_TYPE_DENY_LIST)
 
 
 def check_not_constant(t: Tables) -> DataFrame:
+    """Search terms whose history rows all carry one country value."""
     return Q.check_not_constant(t.job_history, "job_country", by="search_term")
 
 
 def check_not_empty_string(t: Tables) -> DataFrame:
+    """History rows whose description is empty after trimming spaces."""
     return Q.check_not_empty_string(t.job_history, "job_description",
                                     carry=["job_posting_sk", "scraped_at"])
 
 
 def check_not_null_proportion(t: Tables) -> DataFrame:
+    """Search terms whose share of rows naming a publisher is below 99%."""
     return Q.check_not_null_proportion(t.job_history, "job_publisher",
                                        PUBLISHER_SHARE_AT_LEAST, 1.0, by="search_term")
 
 
 def check_recency(t: Tables) -> DataFrame:
+    """The newest loaded file, when it is older than two days at the given time."""
     return Q.check_recency(t.raw_jobs, "source_ingest_timestamp", "day", RECENCY_DAYS,
                            RECENCY_AS_OF)
 
 
 def check_sequential(t: Tables) -> DataFrame:
+    """Ingestion run ids that do not follow the previous id by one."""
     return (Q.check_sequential(t.ingest_runs, "run_id", 1)
             .select("run_id", F.col("previous_run_id")))
 

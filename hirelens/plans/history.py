@@ -271,28 +271,33 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def run_high_water_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows newer than the newest scrape already in the history."""
     raw, history = _inputs(spark, data_dir)
     return high_water_filter(stage_postings(raw), history, "source_ingest_timestamp", "scraped_at")
 
 
 def run_append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's column set after appending staged rows (additive)."""
     raw, history = _inputs(spark, data_dir)
     return column_report(spark, history, history_rows(stage_postings(raw)))
 
 
 def run_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated staged postings upserted into the history on posting and time."""
     raw, history = _inputs(spark, data_dir)
     updates = history_rows(deduplicate_snapshots(stage_postings(raw)))
     return merge_upsert(history, updates, HISTORY_KEY)
 
 
 def run_build_posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history extended by newly loaded raw files (written, partitioned)."""
     raw, _ = _inputs(spark, data_dir)
     out = new_run_dir(spark, "posting_history")
     return build_posting_history(spark, raw, table_path(data_dir, "job_history"), output_path=out)
 
 
 def run_backfill_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history rebuilt by one incremental run per load day, in order."""
     raw, _ = _inputs(spark, data_dir)
     out = new_run_dir(spark, "posting_history_backfill")
     return backfill_history_daily(spark, raw, table_path(data_dir, "job_history"), out)

@@ -27,15 +27,18 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def run_select_star(spark, data_dir):
+    """The history without its long text columns, prefixed, key renamed."""
     return R.select_star(_t(spark, data_dir, "job_history"), exclude=SELECT_STAR_EXCLUDE,
                          prefix="h_", rename={"job_posting_sk": "posting_key"})
 
 
 def run_blank_to_null(spark, data_dir):
+    """The history with empty strings turned into NULL in every text column."""
     return R.blank_to_null(_t(spark, data_dir, "job_history"))
 
 
 def run_null_safe_measures(spark, data_dir):
+    """Salary sum, spread and ratio per history row, NULL-safe."""
     return R.null_safe_measures(
         _t(spark, data_dir, "job_history"), keep=["job_posting_sk", "scraped_at"],
         add={"salary_sum": ["min_salary", "max_salary"]},
@@ -44,16 +47,19 @@ def run_null_safe_measures(spark, data_dir):
 
 
 def run_salary_histogram(spark, data_dir):
+    """Yearly minimum salaries in eight equal-width buckets plus under/overflow."""
     lo, hi, n = SALARY_BUCKETS
     yearly = _t(spark, data_dir, "job_history").where(F.col("salary_period") == "YEAR")
     return R.bucket_histogram(yearly, "min_salary", lo, hi, n).orderBy("bucket")
 
 
 def run_url_breakdown(spark, data_dir):
+    """Host, path and two query parameters of each distinct apply link."""
     return R.url_breakdown(_t(spark, data_dir, "job_history"), "job_apply_link", URL_PARAMETERS)
 
 
 def run_geo_distance(spark, data_dir):
+    """Great-circle distance of each posting's coordinates to a fixed point."""
     lat2, lon2 = DISTANCE_REFERENCE_POINT
     h = _t(spark, data_dir, "job_history")
     pts = (h.select("job_posting_sk", "job_latitude", "job_longitude")
@@ -67,26 +73,31 @@ def run_geo_distance(spark, data_dir):
 
 
 def run_pivot_values(spark, data_dir):
+    """Counts of each listed employment type per search term, zero-filled."""
     return R.pivot_values(_t(spark, data_dir, "job_history"), "search_term", "employment_type",
                           EMPLOYMENT_TYPES)
 
 
 def run_unpivot_columns(spark, data_dir):
+    """Run-log columns as (run, field name, text value) rows, NULLs kept."""
     runs = _t(spark, data_dir, "ingest_runs").select("run_id", "dag_run_name", "state",
                                                      "files_uploaded")
     return R.unpivot_columns(runs, keep=["run_id"])
 
 
 def run_top_values(spark, data_dir):
+    """The most frequent job publishers, most rows first."""
     return R.top_values(_t(spark, data_dir, "job_history"), "job_publisher", TOP_PUBLISHERS)
 
 
 def run_union_relations(spark, data_dir):
+    """Raw files and API responses unioned by column name, with their source."""
     return R.union_relations({"raw_jobs": _t(spark, data_dir, "raw_jobs"),
                               "job_responses": _t(spark, data_dir, "job_responses")})
 
 
 def run_union_by_pattern(spark, data_dir):
+    """Union of the data set's tables matching 'JOB_%' (except the history)."""
     names = list_tables(spark, data_dir)
     tables = {n: _t(spark, data_dir, n) for n in names
               if R.re.match(R.like_to_regex(TABLE_PATTERN), n, R.re.IGNORECASE)}
@@ -94,12 +105,14 @@ def run_union_by_pattern(spark, data_dir):
 
 
 def run_generate_series(spark, data_dir):
+    """1..n, where n is the most files any ingestion run uploaded."""
     runs = _t(spark, data_dir, "ingest_runs")
     n = runs.agg(F.max("files_uploaded")).first()[0]
     return R.generate_series(spark, n)
 
 
 def run_date_spine(spark, data_dir):
+    """Every day from the first scrape date up to, not including, the last."""
     h = _t(spark, data_dir, "job_history")
     bounds = h.agg(F.min(F.to_date("scraped_at")).alias("s"), F.max(F.to_date("scraped_at")).alias("e"))
     return bounds.where(F.col("s").isNotNull()).select(R.date_spine_between(F.col("s"), F.col("e")))

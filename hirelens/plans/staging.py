@@ -138,12 +138,14 @@ def stage_with_report(spark: SparkSession, raw: DataFrame, report_path: str) ->
 
 
 def run_stage_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed staged postings of the raw table, reporting incomplete ones."""
     from hirelens.session import new_run_dir
     return stage_with_report(spark, _raw(spark, data_dir),
                              new_run_dir(spark, "stage_postings") + "/incomplete")
 
 
 def run_deduplicate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One staged row per posting per scrape, by the publisher rule."""
     return deduplicate_snapshots(stage_postings(_raw(spark, data_dir)))
 
 

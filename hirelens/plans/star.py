@@ -132,26 +132,31 @@ def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def run_dim_employer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the employer dimension."""
     history, _, _ = load_star_inputs(spark, data_dir)
     return publish(spark, "dim_employer", dim_employer(history))
 
 
 def run_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the location dimension."""
     history, _, _ = load_star_inputs(spark, data_dir)
     return publish(spark, "dim_location", dim_location(history))
 
 
 def run_dim_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the skill dimension."""
     _, taxonomy, _ = load_star_inputs(spark, data_dir)
     return publish(spark, "dim_skills", dim_skills(taxonomy))
 
 
 def run_skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the posting-to-skill bridge."""
     history, taxonomy, exclusions = load_star_inputs(spark, data_dir)
     return publish(spark, "bridge_job_skills", skill_bridge(history, taxonomy, exclusions))
 
 
 def run_lookup_dimension_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history row with its location key (unknown member on a miss)."""
     history, _, _ = load_star_inputs(spark, data_dir)
     keyed = lookup_dimension_key(history, dim_location(history),
                                  {c: c for c in LOCATION_COLS}, "location_sk")
@@ -159,11 +164,13 @@ def run_lookup_dimension_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_snapshot_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the snapshot fact."""
     history, _, _ = load_star_inputs(spark, data_dir)
     return publish(spark, "fct_job_postings_snapshot", snapshot_fact(history))
 
 
 def run_snapshot_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history row with its posting's first/last seen dates and active flag."""
     history, _, _ = load_star_inputs(spark, data_dir)
     return snapshot_lifecycle(history.select("job_posting_sk", "scraped_at"))
 
@@ -272,23 +279,27 @@ FROM job_history
 
 
 def run_match_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (posting, skill) matches in descriptions before exclusions."""
     from hirelens.operators.matching import match_taxonomy
     history, taxonomy, _ = load_star_inputs(spark, data_dir)
     return match_taxonomy(history, taxonomy)
 
 
 def run_apply_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (posting, skill) matches after exclusion vetoes."""
     history, taxonomy, exclusions = load_star_inputs(spark, data_dir)
     return apply_exclusions(history, taxonomy, exclusions)
 
 
 def run_normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw employer name with its normalized label."""
     history, _, _ = load_star_inputs(spark, data_dir)
     return history.select("employer_name").distinct().select(
         "employer_name", normalize_label("employer_name").alias("employer_name_norm"))
 
 
 def run_add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting key with the key the legacy NULL-as-empty form gives."""
     from hirelens.functions.keys import legacy_surrogate_key
     history, _, _ = load_star_inputs(spark, data_dir)
     return (history.select("job_posting_sk", "job_uid", "employer_name").distinct()
@@ -296,6 +307,7 @@ def run_add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_combine_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each skill's exclusion patterns combined into one sorted alternation."""
     from hirelens.operators.matching import combine_patterns
     _, _, exclusions = load_star_inputs(spark, data_dir)
     return combine_patterns(exclusions, "skill_name", "exclusion_regex")
@@ -377,6 +389,7 @@ def build_star_schema(spark: SparkSession, history: DataFrame, taxonomy: DataFra
 
 
 def run_build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all five star tables and return their row counts."""
     history, taxonomy, exclusions = load_star_inputs(spark, data_dir)
     return build_star_schema(spark, history, taxonomy, exclusions, star_root(spark))
 
