@@ -193,3 +193,23 @@ def test_token_path_alternation_and_folding(spark):
     docs = _docs(spark, ["we run MSSQL", "uses \u212aafka daily", "sql server"])
     assert _pairs(match_taxonomy(docs, tax)) == _pairs(match_taxonomy(docs, tax, max_inline=1))
     assert ("p0", "SQL Server") in _pairs(match_taxonomy(docs, tax, max_inline=1))
+
+
+def test_check_options(spark):
+    from hirelens.sources.publish import materialize
+    utc = dt.timezone.utc
+    df = spark.createDataFrame([("a", dt.datetime(2026, 9, 29, 12, tzinfo=utc)),
+                                ("b", dt.datetime(2026, 9, 20, tzinfo=utc)), ("c", None)],
+                               "g string, t timestamp")
+    as_of = dt.datetime(2026, 10, 1, 6, tzinfo=utc)
+    stale = {r.g for r in Q.check_recency(df, "t", "day", 2, as_of, by="g").collect()}
+    assert stale == {"b", "c"}
+    # Compared as dates, 09-29 is not older than 10-01 minus two days.
+    assert Q.check_recency(df.where("g = 'a'"), "t", "day", 2, as_of, ignore_time=True).count() == 0
+    assert Q.check_recency(df.where("g = 'a'"), "t", "hour", 36, as_of).count() == 1
+    empty = spark.createDataFrame([], "v int")
+    assert Q.check_at_least_one(empty, "v").count() == 1
+    same = spark.createDataFrame([(1,), (1,), (None,)], "v int")
+    assert Q.check_not_constant(same, "v").count() == 1
+    view = materialize(df, "recency_input", "view")
+    assert view.count() == 3 and spark.table("recency_input").count() == 3
