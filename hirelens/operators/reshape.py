@@ -154,7 +154,12 @@ def pivot_values(df: DataFrame, by, col: str, values, agg: str = "sum", cmp: str
     for v in values:
         cond = ops[cmp](F.col(col), F.lit(v))
         expr = F.when(cond, F.lit(then_value)).otherwise(F.lit(else_value))
-        a = F.sum_distinct(expr) if (distinct and agg == "sum") else fn(expr)
+        if distinct and agg == "sum":
+            a = F.sum_distinct(expr)
+        elif distinct and agg == "count":
+            a = F.count_distinct(expr)
+        else:
+            a = fn(expr)
         if agg in ("sum", "count"):
             a = a.cast("long")
         aggs.append(a.alias(f"{prefix}{v}{suffix}"))

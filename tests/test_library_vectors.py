@@ -198,3 +198,11 @@ def test_publish_replaces_whole_and_survives_failure(spark, tmp_path):
     with pytest.raises(PySparkException):
         publish_tables({"t": spark.createDataFrame([(9,)], "x int"), "u": failing}, root)
     assert sorted(r.x for r in read_published(spark, root, "t").collect()) == [2, 3]
+
+
+def test_pivot_distinct_aggregates(spark):
+    df = spark.createDataFrame([("S", "red"), ("S", "red"), ("S", "blue")], "size string, color string")
+    counts = R.pivot_values(df, "size", "color", ["red"], agg="count", distinct=True).first()
+    assert counts["red"] == 2          # distinct values of the 1/0 indicator: {1, 0}
+    sums = R.pivot_values(df, "size", "color", ["red"], agg="sum", distinct=True).first()
+    assert sums["red"] == 1
