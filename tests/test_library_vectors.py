@@ -206,3 +206,17 @@ def test_pivot_distinct_aggregates(spark):
     assert counts["red"] == 2          # distinct values of the 1/0 indicator: {1, 0}
     sums = R.pivot_values(df, "size", "color", ["red"], agg="sum", distinct=True).first()
     assert sums["red"] == 1
+
+
+def test_union_override_filter_and_top_values_filter(spark):
+    a = spark.createDataFrame([(1, "x"), (5, "y")], "id int, name string")
+    b = spark.createDataFrame([(2.5, "z")], "id double, name string")
+    out = R.union_relations({"a": a, "b": b}, column_override={"ID": "double"},
+                            source_column=None, where="id < 3")
+    assert out.columns == ["id", "name"] and dict(out.dtypes)["id"] == "double"
+    assert sorted(tuple(r) for r in out.collect()) == [(1.0, "x"), (2.5, "z")]
+    pubs = spark.createDataFrame([(p,) for p in ["A", "A", "B", None, None, "C"]], "p string")
+    top = R.top_values(pubs, "p", max_records=2, where="p IS NOT NULL")
+    assert [tuple(r) for r in top.collect()] == [("A", 2), ("B", 1)]
+    ties = R.top_values(pubs, "p", max_records=3)
+    assert [tuple(r) for r in ties.collect()] == [(None, 2), ("A", 2), ("B", 1)]
