@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.llm.bloom import bloom_filter
 from hirelens.llm.components import connected_components
 from hirelens.llm.storage import saved
 from hirelens.llm.text_arrays import Texts, distinct_by_text, mix, ngram_hashes, segment_sums, text_slices
@@ -143,8 +144,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
                         keep[row + start + i] = 100 * shared >= percent * (len(both) - shared)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared_texts")
+    involved = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared_ids")
+    possible = docs.select(F.col("doc_id").cast("long"), "text").where(bloom_filter(involved, "doc_id")(F.col("doc_id").cast("long")))
+    texts = saved(possible.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared_texts")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
@@ -197,3 +199,14 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     nodes = classes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     whole = sets.where("n_shingles > 0").select("doc_id", "n_shingles", "digest").join(nodes, "digest", "left").select("doc_id", "n_shingles", "component_id")
     return whole.union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def without_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is the smallest of its group of similar documents, with all their columns.
+
+    Rows with a null doc_id stay. Most documents are like no other; a Bloom filter
+    lets them pass without a shuffle of their texts.
+    """
+    repeated = saved(similar_groups(docs, n, percent).where("component_id <> doc_id").select("doc_id").distinct(), "similar_documents")
+    may_go = F.coalesce(bloom_filter(repeated, "doc_id")(F.col("doc_id").cast("long")), F.lit(False))
+    return docs.where(~may_go).union(docs.where(may_go).join(repeated, "doc_id", "left_anti").select(docs.columns))

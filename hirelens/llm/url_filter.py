@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.llm.bloom import bloom_filter
 from hirelens.llm.storage import saved
 
 #: A label of a host name with one of these marks a site as unwanted.
 UNWANTED = ("adult", "bets", "casino", "porn", "poker", "spam", "viagra", "xxx")
 #: Labels that name a machine or a part of a site, not the site.
 PARTS = ("www", "m", "mobile", "blog")
-#: Listed entries for each 64-bit block of the filter, and the most blocks (8 MB).
-FILL, MOST_BLOCKS = 4, 1 << 20
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -28,29 +27,6 @@ def unwanted_sites(pages: DataFrame) -> DataFrame:
     return pages.select(host.alias("entry")).where(F.col("entry").rlike("|".join(UNWANTED))).distinct().select("entry", F.lit("block").alias("verdict"), F.lit(False).alias("is_rule"))
 
 
-def _block_and_bits(entry: Column, blocks: int) -> tuple[Column, Column]:
-    """The entry's block and its four bits there (fewer if some fall together)."""
-    h = F.xxhash64(entry)
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int")) for i in range(4)]
-    return F.pmod(F.shiftrightunsigned(h, 24), F.lit(blocks)).cast("int"), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3])
-
-
-def blocked_filter(entries: DataFrame) -> tuple[DataFrame, int]:
-    """A blocked Bloom filter of ``entries(entry)``: one row with an array of blocks, and their number.
-
-    The number of blocks follows the number of entries up to MOST_BLOCKS, so the
-    filter's size is bounded; beyond that only more candidates pass it.
-    """
-    blocks = 64
-    while blocks < min(entries.count() // FILL, MOST_BLOCKS):
-        blocks *= 2
-    block, bits = _block_and_bits(F.col("entry"), blocks)
-    filled = entries.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits"))
-    whole = entries.sparkSession.range(blocks).select(F.col("id").cast("int").alias("block"), F.lit(0).cast("long").alias("bits")).union(filled)
-    by_block = whole.groupBy("block").agg(F.bit_or("bits").alias("bits"))
-    return by_block.agg(F.transform(F.array_sort(F.collect_list(F.struct("block", "bits"))), lambda b: b["bits"]).alias("blocks")), blocks
-
-
 def candidate_entries(host: Column, path: Column, depth: int) -> Column:
     """All entries that would fit: the host and the domains above it, alone and with every prefix of the path that ends in a slash.
 
@@ -79,12 +55,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
     """
     listed = saved(listed.where("entry <> ''").groupBy("entry").agg(F.max("verdict").alias("verdict"), F.max("is_rule").alias("is_rule")), "listed_urls")
     depth = listed.agg(F.max(F.length("entry") - F.length(F.replace("entry", F.lit("/"), F.lit(""))))).first()[0] or 1
-    words, blocks = blocked_filter(listed)
+    may_be_listed = bloom_filter(listed, "entry")
     host, path = address_parts(F.col("url"))
     judged = pages.withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})
-    block, bits = _block_and_bits(F.col("entry"), blocks)
     possible = judged.select("host", "path").distinct().select("host", "path", F.explode(candidate_entries(F.col("host"), F.col("path"), depth)).alias("entry"))
-    possible = possible.where(F.get(words.scalar(), block).bitwiseAND(bits) == bits)
+    possible = possible.where(may_be_listed(F.col("entry")))
     best = possible.join(listed, "entry").groupBy("host", "path").agg(F.max(F.struct("is_rule", F.length("entry").alias("length"), "entry", "verdict")).alias("best"))
     return judged.join(best, ["host", "path"], "left").withColumns({
         "rule": F.when(F.col("best.is_rule"), F.col("best.entry")), "verdict": F.coalesce("best.verdict", F.lit("allow"))}).drop("best")
