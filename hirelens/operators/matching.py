@@ -1,12 +1,11 @@
 """Tag texts with skills from a curated regex taxonomy.
 
-The taxonomy (skill, pattern, match type) and the exclusions are
-configuration-sized: their row counts are checked before they are collected,
-and each pattern becomes one literal ``rlike`` so every regex compiles once
-per task.  Texts are never shuffled to the patterns; instead each row carries
-the list of skills it matched, which is exploded.  Before matching, rows are
-collapsed to distinct (key, text) pairs with a map-side partial aggregate, so
-repeat scrapes of an unchanged description are matched once.
+The taxonomy (skill, pattern, match type) and the exclusions are hand-kept and
+small beside the texts.  They travel as arrays of rules in blocks of bounded
+size, so texts are never shuffled to the patterns and a taxonomy of any size
+takes the same way.  Before matching, rows are collapsed to distinct (key, text)
+pairs with a map-side partial aggregate, so repeat scrapes of an unchanged
+description are matched once.
 
 Matching rules:
 * ``standard`` patterns match the lower-cased text with the lower-cased
@@ -23,314 +22,108 @@ Matching rules:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD_CHARS = "A-Za-z0-9_"
-# Upper bound on taxonomy and exclusion rows compiled into one inline
-# expression (it bounds the size of the expression shipped with every task);
-# larger taxonomies take the token-join path, which has no bound.
-MAX_INLINE_PATTERNS = 5000
-
-
-_REGEX_META = set("\\^$.|?*+()[]{}")
-
-
-@dataclass(frozen=True)
-class SkillRules:
-    """Collected taxonomy: per skill, its patterns and its exclusions."""
-    skills: tuple            # skill names (may include None), one per rule group
-    patterns: tuple          # per skill: tuple of (pattern, case_sensitive)
-    exclusions: tuple        # per skill: tuple of exclusion regexes
+#: Patterns that are tried on a text in one go.
+BLOCK = 1000
+_META = r"[\\^$.|?*+()\[\]{}]"
 
 
-def bounded_pattern(pattern: str) -> str:
-    """Wrap a pattern so it only matches between non-word characters.
+def _bounded(pattern: Column) -> Column:
+    """The pattern, matching only between non-word characters.
 
     A plain literal is written literal-first, with the check of the character
-    before it as a fixed-length lookbehind after it: the same matches, but
-    the regex engine can scan for the literal instead of testing a
-    lookbehind at every position.
+    before it as a fixed-length lookbehind after it: the same matches, but the
+    regex engine can scan for the literal instead of testing a lookbehind at
+    every position.
     """
-    if pattern and not any(ch in _REGEX_META for ch in pattern):
-        return f"(?s){pattern}(?<![{WORD_CHARS}].{{{len(pattern)}}})(?![{WORD_CHARS}])"
-    return f"(?s)(?<![{WORD_CHARS}])(?:{pattern})(?![{WORD_CHARS}])"
+    literal = F.concat(F.lit("(?s)"), pattern, F.lit(f"(?<![{WORD_CHARS}].{{"), F.length(pattern), F.lit(f"}})(?![{WORD_CHARS}])"))
+    general = F.concat(F.lit(f"(?s)(?<![{WORD_CHARS}])(?:"), pattern, F.lit(f")(?![{WORD_CHARS}])"))
+    return F.when(pattern.rlike(_META) | (pattern == ""), general).otherwise(literal)
 
 
-def _bounded_collect(df: DataFrame, limit: int = MAX_INLINE_PATTERNS) -> list | None:
-    """Up to ``limit`` rows, or None when there are more (nothing unbounded
-    is brought to the driver)."""
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
+def _required_text(pattern: Column) -> Column:
+    """Text that every match contains: the longest piece between ``.`` wildcards
+    of a pattern without other syntax, else nothing."""
+    pieces = F.split(pattern, "[.]")
+    longest = F.array_max(F.transform(pieces, lambda x: F.struct(F.length(x).alias("n"), x.alias("piece"))))["piece"]
+    return F.when(F.replace(pattern, F.lit("."), F.lit("")).rlike(_META), F.lit("")).otherwise(longest)
 
 
-def collect_rules(taxonomy: DataFrame, exclusions: DataFrame | None = None,
-                  skill_col: str = "skill_name", pattern_col: str = "match_text",
-                  type_col: str = "match_type", exclusion_col: str = "exclusion_regex",
-                  limit: int = MAX_INLINE_PATTERNS) -> SkillRules | None:
-    """Collect the taxonomy and exclusions into rule groups, or None when
-    either has more than ``limit`` rows (then the token join applies).
+def rule_blocks(taxonomy: DataFrame, exclusions: DataFrame | None = None, skill_col: str = "skill_name",
+                pattern_col: str = "match_text", type_col: str = "match_type",
+                exclusion_col: str = "exclusion_regex") -> DataFrame:
+    """The taxonomy as numbered blocks of at most BLOCK rules: ``rules``, an array of skill,
+    regex, needed (text that every match contains), case_sensitive and vetoes.
 
     A taxonomy without a match-type column is treated as all ``standard``.
     Standard patterns are lower-cased by Spark so text and pattern fold alike.
+    Exclusions belong to the skill of the same name; a missing name has none.
     """
     mtype = F.col(type_col) if type_col in taxonomy.columns else F.lit("standard")
-    pat = F.col(pattern_col)
-    rules_df = (taxonomy
-                .select(F.col(skill_col).alias("skill"),
-                        F.when(mtype == "standard", F.lower(pat))
-                         .when(mtype == "contextual", pat).alias("pattern"),
-                        (mtype == "contextual").alias("case_sensitive"))
-                .where(F.col("pattern").isNotNull())
-                .distinct())
-    rules = _bounded_collect(rules_df, limit)
-    if rules is None:
-        return None
-    by_skill: dict = {}
-    for r in sorted(rules, key=lambda r: ((r.skill is None), r.skill or "", r.pattern,
-                                          bool(r.case_sensitive))):
-        by_skill.setdefault(r.skill, []).append((r.pattern, bool(r.case_sensitive)))
-    excl: dict = {}
-    if exclusions is not None:
-        ex_df = (exclusions
-                 .select(F.col(skill_col).alias("skill"), F.col(exclusion_col).alias("rx"))
-                 .where(F.col("rx").isNotNull() & (F.trim(F.col("rx")) != ""))
-                 .distinct())
-        ex_rows = _bounded_collect(ex_df, limit)
-        if ex_rows is None:
-            return None
-        for r in ex_rows:
-            excl.setdefault(r.skill, []).append(r.rx)
-    skills = tuple(by_skill)
-    return SkillRules(
-        skills=skills,
-        patterns=tuple(tuple(by_skill[s]) for s in skills),
-        exclusions=tuple(tuple(sorted(excl.get(s, ()))) for s in skills),
-    )
-
-
-def required_literals(pattern: str) -> list[str]:
-    """Literal pieces every match of ``pattern`` must contain.
-
-    Only simple patterns are analysed: plain text, optionally with unquantified
-    ``.`` wildcards.  Anything else returns [] and is matched by regex alone.
-    The pieces let a cheap substring test skip most texts before the regex runs.
+    pattern = F.when(mtype == "standard", F.lower(pattern_col)).when(mtype == "contextual", F.col(pattern_col))
+    rules = (taxonomy.select(F.col(skill_col).alias("skill"), pattern.alias("pattern"), (mtype == "contextual").alias("case_sensitive"))
+             .where(F.col("pattern").isNotNull()).distinct())
+    none = F.array().cast("array<string>")
+    if exclusions is None:
+        rules = rules.withColumn("vetoes", none)
+    else:
+        vetoes = (exclusions.where(F.trim(exclusion_col) != "").groupBy(F.col(skill_col).alias("of"))
+                  .agg(F.collect_set(exclusion_col).alias("vetoes")))
+        rules = rules.join(vetoes, F.col("skill") == F.col("of"), "left").withColumn("vetoes", F.coalesce("vetoes", none))
+    place = F.row_number().over(Window.orderBy("skill", "pattern", "case_sensitive")) - 1
+    rule = F.struct("skill", _bounded(F.col("pattern")).alias("regex"), _required_text(F.col("pattern")).alias("needed"), "case_sensitive", "vetoes")
+    return rules.select(F.floor(place / BLOCK).alias("block"), rule.alias("rule")).groupBy("block").agg(F.collect_list("rule").alias("rules"))
+
+
+def tag_skills(docs: DataFrame, rules: DataFrame, key_cols: list[str], text_col: str,
+               skill_out: str = "skill_name", skill_value=None) -> DataFrame:
+    """Distinct (keys..., skill) for every text with an unvetoed match.
+
+    Rows are first reduced to distinct (keys, text). Each text then meets each
+    block of rules where it lies; a rule's regex only runs when the text
+    contains what the rule needs. The rules are data, not part of the plan, so
+    any number of them takes the same way. ``skill_value`` maps the skill's name
+    to the value returned (for example its hash key).
     """
-    if any(ch in _REGEX_META for ch in pattern.replace(".", "")):
-        return []
-    return [piece for piece in pattern.split(".") if piece]
-
-
-def _pattern_hit(text: Column, lowered: Column, pattern: str, case_sensitive: bool) -> Column:
-    target = text if case_sensitive else lowered
-    regex = target.rlike(bounded_pattern(pattern))
-    pre = None
-    for piece in required_literals(pattern):
-        c = target.contains(piece)
-        pre = c if pre is None else (pre & c)
-    return regex if pre is None else (pre & regex)
-
-
-def _skill_condition(text: Column, lowered: Column, patterns, exclusions,
-                     apply_exclusions: bool) -> Column:
-    hit = None
-    for pattern, case_sensitive in patterns:
-        m = _pattern_hit(text, lowered, pattern, case_sensitive)
-        hit = m if hit is None else (hit | m)
-    if apply_exclusions and exclusions:
-        veto = None
-        for rx in exclusions:
-            v = text.rlike(rx)
-            veto = v if veto is None else (veto | v)
-        hit = hit & ~veto
-    return hit
-
-
-def skill_slots(text: Column, rules: SkillRules, apply_exclusions: bool = True,
-                lowered: Column | None = None) -> Column:
-    """array<int>: for each skill, its index when the text matches it, else
-    NULL.  Exploding it and dropping NULLs keeps the whole match inside
-    generated code (a lambda filter would fall back to interpreted
-    evaluation and recompute the lower-cased text per pattern).
-
-    ``lowered`` is the lower-cased text when the caller has already projected
-    it, so it is computed once per row rather than once per pattern.
-    """
-    lowered = F.lower(text) if lowered is None else lowered
-    items = []
-    for i, (patterns, exclusions) in enumerate(zip(rules.patterns, rules.exclusions)):
-        cond = _skill_condition(text, lowered, patterns, exclusions, apply_exclusions)
-        items.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(i)))
-    if not items:
-        return F.array().cast("array<int>")
-    return F.array(*items)
-
-
-def tag_skills(docs: DataFrame, rules: SkillRules, key_cols: list[str], text_col: str,
-               apply_exclusions: bool = True, skill_out: str = "skill_name",
-               skill_value=None) -> DataFrame:
-    """Distinct (keys..., skill) for every text matching a skill.
-
-    Rows are first reduced to distinct (keys, text); the match itself is a
-    narrow projection (no shuffle), and the final distinct is on small rows.
-    ``skill_value`` maps the skill-name column to the value emitted (for
-    example its hash key), so callers need no second distinct.
-    """
-    names = F.array(*[F.lit(s).cast("string") for s in rules.skills]) if rules.skills \
-        else F.array().cast("array<string>")
-    distinct_docs = (docs.select(*key_cols, F.col(text_col).alias("_text"))
-                     .where(F.col("_text").isNotNull())
-                     .distinct())
-    tagged = (distinct_docs
-              .select(*key_cols, "_text", F.lower("_text").alias("_lower"))
-              .select(*key_cols, F.explode(skill_slots(
-                  F.col("_text"), rules, apply_exclusions, F.col("_lower"))).alias("_i"))
-              .where(F.col("_i").isNotNull())
-              .select(*key_cols, _emit(F.element_at(names, F.col("_i") + 1), skill_value)
-                      .alias(skill_out))
-              .distinct())
-    return tagged
-
-
-def _emit(name: Column, skill_value) -> Column:
-    return name if skill_value is None else skill_value(name)
-
-
-# ------------------------------------------------ large taxonomies
-
-# A pattern's leading word token is usable as a join key when it is followed
-# by a literal non-word character or ends the pattern, and the pattern has no
-# alternation: every match then contains that token as a whole word of the
-# text.
-_LEADING_TOKEN = r"^([A-Za-z0-9_]+)(?:$|[^A-Za-z0-9_\\^$.|?*+()\[\]{}])"
-TOKEN_SPLIT = "[^A-Za-z0-9_]+"
-
-
-def _prepared_patterns(taxonomy: DataFrame, skill_col: str, pattern_col: str,
-                       type_col: str) -> DataFrame:
-    mtype = F.col(type_col) if type_col in taxonomy.columns else F.lit("standard")
-    pat = F.when(mtype == "standard", F.lower(pattern_col)).when(mtype == "contextual",
-                                                                 F.col(pattern_col))
-    rules = (taxonomy.select(F.col(skill_col).alias("_skill"), pat.alias("_pattern"),
-                             (mtype == "contextual").alias("_cs"))
-             .where(F.col("_pattern").isNotNull()).distinct())
-    token = F.nullif(F.regexp_extract("_pattern", _LEADING_TOKEN, 1), F.lit(""))
-    return rules.withColumn("_token", F.when(F.instr("_pattern", "|") == 0, token))
-
-
-def tag_skills_by_tokens(docs: DataFrame, taxonomy: DataFrame, exclusions: DataFrame | None,
-                         key_cols: list[str], text_col: str, skill_out: str = "skill_name",
-                         skill_col: str = "skill_name", pattern_col: str = "match_text",
-                         type_col: str = "match_type", exclusion_col: str = "exclusion_regex",
-                         chunk: int = MAX_INLINE_PATTERNS, skill_value=None) -> DataFrame:
-    """Exact matching for taxonomies of any size, without a cross join.
-
-    Texts are reduced to one row per (keys, text) keyed by a SHA-256 of the
-    text; token rows carry that hash, never the text.  Patterns with a
-    leading word token are equi-joined to the distinct tokens of each text
-    (adaptive execution splits a hot token's partition), and each candidate
-    (text, pattern) is confirmed by its regex after joining back to the text
-    on its hash.  Patterns without a join token (regex syntax up front) are
-    evaluated inline, ``chunk`` patterns per pass, so none is dropped however
-    many there are.  Exclusions veto a skill for a text through a join on the
-    skill.
-    """
-    rules = _prepared_patterns(taxonomy, skill_col, pattern_col, type_col)
-    texts = (docs.select(*key_cols, F.col(text_col).alias("_text"))
-             .where(F.col("_text").isNotNull())
-             .groupBy(*key_cols, F.sha2(F.col("_text"), 256).alias("_h"))
-             .agg(F.first("_text").alias("_text")))
-    def words(text: Column) -> DataFrame:
-        return (texts.select(*key_cols, "_h", F.explode(F.array_distinct(
-            F.split(text, TOKEN_SPLIT))).alias("_tok")).where(F.col("_tok") != ""))
-
-    joinable = rules.where(F.col("_token").isNotNull()).select("_skill", "_pattern", "_cs", "_token")
-    # Case-sensitive patterns meet the text's own words; standard patterns
-    # meet the words of the lower-cased text (lower-casing can turn a letter
-    # into a word character, so the text is folded before it is split).
-    exact = words(F.col("_text")).join(joinable.where(F.col("_cs")),
-                                       F.col("_tok") == F.col("_token"))
-    folded = words(F.lower("_text")).join(joinable.where(~F.col("_cs")),
-                                          F.col("_tok") == F.col("_token"))
-    cand = (exact.unionByName(folded)
-            .select(*key_cols, "_h", "_skill", "_pattern", "_cs").distinct())
-    bounded = F.concat(F.lit(f"(?s)(?<![{WORD_CHARS}])(?:"), F.col("_pattern"),
-                       F.lit(f")(?![{WORD_CHARS}])"))
-    target = F.when(F.col("_cs"), F.col("_text")).otherwise(F.lower("_text"))
-    hits = (cand.join(texts, [*key_cols, "_h"])
-            .where(F.regexp_like(target, bounded))
-            .select(*key_cols, "_h", "_text", "_skill"))
-    # Patterns without a join token: inline, a bounded number per pass.
-    rest = rules.where(F.col("_token").isNull()).select("_skill", "_pattern", "_cs")
-    batch = []
-    for row in rest.orderBy("_skill", "_pattern").toLocalIterator():
-        batch.append(row)
-        if len(batch) == chunk:
-            hits = hits.unionByName(_inline_pass(texts, key_cols, batch))
-            batch = []
-    if batch:
-        hits = hits.unionByName(_inline_pass(texts, key_cols, batch))
-    if exclusions is not None:
-        ex = (exclusions.select(F.col(skill_col).alias("_xskill"), F.col(exclusion_col).alias("_rx"))
-              .where(F.col("_rx").isNotNull() & (F.trim("_rx") != "")))
-        vetoed = (hits.join(ex, hits["_skill"] == ex["_xskill"])
-                  .where(F.regexp_like(F.col("_text"), F.col("_rx")))
-                  .select(*key_cols, "_h", "_skill"))
-        hits = hits.join(vetoed, [*key_cols, "_h", "_skill"], "left_anti")
-    return hits.select(*key_cols, _emit(F.col("_skill"), skill_value).alias(skill_out)).distinct()
+    texts = (docs.select(*key_cols, F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+             .withColumn("_lower", F.lower("_text")))
+    last = rules.select(F.coalesce(F.max("block"), F.lit(0))).scalar()
+    each = texts.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last)))
 
+    def found(r: Column) -> Column:
+        target = F.when(r["case_sensitive"], F.col("_text")).otherwise(F.col("_lower"))
+        return target.contains(r["needed"]) & F.regexp_like(target, r["regex"]) & ~F.exists(r["vetoes"], lambda x: F.regexp_like(F.col("_text"), x))
 
-def _inline_pass(texts: DataFrame, key_cols: list[str], rows) -> DataFrame:
-    by_skill: dict = {}
-    for r in rows:
-        by_skill.setdefault(r["_skill"], []).append((r["_pattern"], bool(r["_cs"])))
-    rules = SkillRules(skills=tuple(by_skill), patterns=tuple(tuple(v) for v in by_skill.values()),
-                       exclusions=tuple(() for _ in by_skill))
-    names = F.array(*[F.lit(s).cast("string") for s in rules.skills])
-    return (texts.select(*key_cols, "_h", "_text", F.lower("_text").alias("_lower"))
-            .select(*key_cols, "_h", "_text", F.explode(skill_slots(
-                F.col("_text"), rules, False, F.col("_lower"))).alias("_i"))
-            .where(F.col("_i").isNotNull())
-            .select(*key_cols, "_h", "_text", F.element_at(names, F.col("_i") + 1).alias("_skill")))
+    skills = F.array_distinct(F.transform(F.filter("rules", found), lambda r: F.struct(r["skill"].alias("name"))))
+    name = F.col("_skill.name")
+    return (each.join(F.broadcast(rules), "block").select(*key_cols, F.explode(skills).alias("_skill"))
+            .select(*key_cols, (name if skill_value is None else skill_value(name)).alias(skill_out)).distinct())
 
 
 def match_taxonomy(docs: DataFrame, taxonomy: DataFrame, id_col: str = "job_posting_sk",
-                   text_col: str = "job_description",
-                   max_inline: int = MAX_INLINE_PATTERNS) -> DataFrame:
+                   text_col: str = "job_description") -> DataFrame:
     """Distinct (id, skill_name) for each skill any of the id's texts matches,
-    before exclusions.  Taxonomies up to ``max_inline`` rows are compiled into
-    one inline expression; larger ones use the token join."""
-    rules = collect_rules(taxonomy, limit=max_inline)
-    if rules is None:
-        return tag_skills_by_tokens(docs, taxonomy, None, [id_col], text_col, chunk=max_inline)
-    return tag_skills(docs, rules, [id_col], text_col, apply_exclusions=False)
+    before exclusions."""
+    return tag_skills(docs, rule_blocks(taxonomy), [id_col], text_col)
 
 
 def apply_exclusions(docs: DataFrame, taxonomy: DataFrame, exclusions: DataFrame,
                      id_col: str = "job_posting_sk", text_col: str = "job_description",
-                     mode: str = "search", max_inline: int = MAX_INLINE_PATTERNS,
-                     skill_out: str = "skill_name", skill_value=None) -> DataFrame:
+                     mode: str = "search", skill_out: str = "skill_name", skill_value=None) -> DataFrame:
     """Distinct (id, skill_name) with an unvetoed match in at least one text.
 
     ``mode='search'`` vetoes when the exclusion occurs anywhere in the text;
-    ``mode='full'`` only when it matches the whole text.
+    ``mode='full'`` only when it matches the whole text, over all its lines.
     """
     if mode not in ("search", "full"):
         raise ValueError("mode must be 'search' or 'full'")
     if mode == "full":
-        exclusions = exclusions.withColumn(
-            "exclusion_regex",
-            F.when(F.col("exclusion_regex").isNotNull() & (F.trim("exclusion_regex") != ""),
-                   F.concat(F.lit("\\A(?:"), F.col("exclusion_regex"), F.lit(")\\z"))))
-    rules = collect_rules(taxonomy, exclusions, limit=max_inline)
-    if rules is None:
-        return tag_skills_by_tokens(docs, taxonomy, exclusions, [id_col], text_col,
-                                    chunk=max_inline, skill_out=skill_out,
-                                    skill_value=skill_value)
-    return tag_skills(docs, rules, [id_col], text_col, apply_exclusions=True,
-                      skill_out=skill_out, skill_value=skill_value)
+        exclusions = exclusions.where(F.trim("exclusion_regex") != "").withColumn(
+            "exclusion_regex", F.concat(F.lit("(?s)\\A(?:"), F.col("exclusion_regex"), F.lit(")\\z")))
+    return tag_skills(docs, rule_blocks(taxonomy, exclusions), [id_col], text_col, skill_out, skill_value)
 
 
 def combine_patterns(df: DataFrame, key: str = "skill_name",
