@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.session import ensure_checkpoint_dir
+
 
 def _cols(cols) -> list:
     return [cols] if isinstance(cols, str) else list(cols or [])
@@ -157,24 +159,26 @@ def check_fewer_rows_than(a: DataFrame, b: DataFrame, by_a=None, by_b=None,
                         .otherwise(F.col("count_a") - F.col("count_b"))))
 
 
-def check_equality(a: DataFrame, b: DataFrame, compare_columns=None, precision: int | None = None
-                   ) -> DataFrame:
+def check_equality(a: DataFrame, b: DataFrame, compare_columns=None, precision: int | None = None,
+                   exclude_columns=None) -> DataFrame:
     """Symmetric set difference tagged ``which_diff``; repeats are ignored.
-    Doubles are rounded to ``precision`` places first when given."""
-    cols = _cols(compare_columns) or a.columns
-    if not compare_columns and sorted(c.lower() for c in a.columns) != sorted(c.lower() for c in b.columns):
+    Doubles are rounded to ``precision`` places first when given.  All columns
+    but ``exclude_columns`` are compared unless ``compare_columns`` lists them."""
+    left_out = {c.lower() for c in _cols(exclude_columns)}
+    cols = _cols(compare_columns) or [c for c in a.columns if c.lower() not in left_out]
+    if not compare_columns and {c.lower() for c in a.columns} - left_out != {c.lower() for c in b.columns} - left_out:
         raise ValueError("tables have different columns; list the columns to compare")
 
     def prep(df):
         out = []
         for c in cols:
-            dtype = dict(df.dtypes)[c]
+            dtype = {name.lower(): kind for name, kind in df.dtypes}[c.lower()]
             col = F.col(c)
             if precision is not None and dtype in ("double", "float") or (
                     precision is not None and dtype.startswith("decimal")):
                 col = F.round(col, precision)
             out.append(col.alias(c))
-        return df.select(*out)
+        return df.select(*out).distinct()
 
     pa, pb = prep(a), prep(b)
     return (pa.subtract(pb).withColumn("which_diff", F.lit("a_minus_b"))
@@ -245,7 +249,10 @@ def with_neighbor(df: DataFrame, order: list[Column], values: list[str], directi
     by = _cols(partition_by)
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     order_all = [F.col(b).asc() for b in by] + list(order)
-    ranged = df.repartitionByRange(n, *order_all).withColumn("_range", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    # Range limits come from a sample, so the ranges are computed once and kept:
+    # the rows and the edges below must agree on them.
+    ranged = df.repartitionByRange(n, *order_all).withColumn("_range", F.spark_partition_id()).checkpoint()
     block = Window.partitionBy("_range", *by).orderBy(*order)
     inner = ranged.select("*", *[fn(v).over(block).alias(f"_in_{v}") for v in values],
                           F.row_number().over(block).alias("_pos"),
