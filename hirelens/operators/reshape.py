@@ -270,10 +270,10 @@ def date_spine_between(start: Column, end: Column, name: str = "date_day") -> Co
 
 def date_spine(spark: SparkSession, datepart: str, start: str, end: str) -> DataFrame:
     """``date_<datepart>``: start plus i units, end excluded.  The count of
-    units counts unit boundaries, so both ends are truncated first."""
+    units counts unit boundaries, so both ends are truncated for it."""
     unit = datepart.upper()
     bounds = spark.range(1).select(F.date_trunc(unit, F.lit(start).cast("timestamp")).alias("s"),
                                    F.date_trunc(unit, F.lit(end).cast("timestamp")).alias("e"))
-    row = bounds.select("s", F.timestamp_diff(unit, "s", "e").alias("n")).first()
+    row = bounds.select(F.lit(start).cast("timestamp").alias("s"), F.timestamp_diff(unit, "s", "e").alias("n")).first()
     return spark.range(max(int(row["n"] or 0), 0)).select(
         F.timestamp_add(unit, F.col("id"), F.lit(row["s"])).alias(f"date_{datepart.lower()}"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.windows import deduplicate
 from hirelens.session import use_utc
+from hirelens.sources.landing import full_time
 from hirelens.sources.tables import read_table
 
 # Posting keys in the API payload that are copied as text under the same name.
@@ -85,7 +86,8 @@ def stage_postings(raw: DataFrame, strict: bool = False) -> DataFrame:
         _from_text(p, "job_max_salary", "decimal(38,0)", strict).alias("max_salary"),
         _get(p, "job_salary_string", "string", strict).alias("salary_range"),
         _get(p, "job_salary_period", "string", strict).alias("salary_period"),
-        _from_text(p, "job_posted_at_datetime_utc", "timestamp", strict).cast("timestamp_ntz")
+        (_from_text(p, "job_posted_at_datetime_utc", "timestamp", strict) if strict
+         else full_time(_get(p, "job_posted_at_datetime_utc", "string"))).cast("timestamp_ntz")
         .alias("job_posted_at"),
         _get(p, "job_employment_type", "string", strict).alias("employment_type"),
         _flag(p, "job_is_remote").alias("is_remote"),

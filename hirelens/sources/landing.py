@@ -34,7 +34,7 @@ from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, Stru
 # each match start where the previous one ended, so skipped text is never
 # re-read.  The replacement keeps group 1 and substitutes U+FFFD.
 LONE_SURROGATE_REGEX = (
-    r"\G((?:[^\\]++|\\[^u]|\\u(?![dD][89a-fA-F])"
+    r"\G((?:[^\\]++|\\[^u]|\\u(?![dD][89a-fA-F][0-9a-fA-F]{2})"
     r"|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2})*+)"
     r"\\u[dD][89a-fA-F][0-9a-fA-F]{2}"
 )
@@ -57,6 +57,12 @@ def repair_unicode(df: DataFrame, json_col: str = "body") -> DataFrame:
             .withColumn(json_col, F.col("_fixed")).drop("_fixed"))
 
 
+def full_time(text: Column) -> Column:
+    """The instant that a text names; NULL unless it begins with a whole date
+    (a cast alone would complete a bare time with today's date)."""
+    return F.when(text.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), text.try_cast("timestamp"))
+
+
 def iso_utc(col: str | Column) -> Column:
     """ISO-8601 text of an instant in UTC (session time zone is UTC)."""
     c = F.col(col) if isinstance(col, str) else col
@@ -195,8 +201,8 @@ def parse_documents(files: DataFrame, root: str, text_col: str = "value",
                          F.explode(F.coalesce(F.col("_arr"), F.array(F.col("_doc")))).alias("_d"))
     return docs.select(
         "file_name",
-        F.try_variant_get("_d", "$.metadata.source_ingest_timestamp", "string")
-        .try_cast("timestamp").alias("source_ingest_timestamp"),
+        full_time(F.try_variant_get("_d", "$.metadata.source_ingest_timestamp", "string"))
+        .alias("source_ingest_timestamp"),
         F.when(F.col("_is_array"), F.to_json("_d")).otherwise(F.col("_text")).alias("raw_data"))
 
 
