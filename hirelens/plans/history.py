@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hirelens.functions.keys import surrogate_key
-from hirelens.operators.incremental import column_report, high_water_filter, merge_upsert
+from hirelens.operators.incremental import (align_columns, column_report, high_water_filter,
+                                            merge_upsert)
 from hirelens.plans.staging import POSTING_FIELDS, deduplicate_snapshots, stage_postings
 from hirelens.session import new_run_dir, use_utc
 from hirelens.sources.tables import read_table, table_path
@@ -183,8 +184,8 @@ def build_posting_history(spark: SparkSession, raw: DataFrame, history_path: str
         target = history_path
     else:
         updates = new_history_rows(staged, existing)
-        merged = updates if existing is None else merge_upsert(
-            _without_partition(existing), updates, HISTORY_KEY)
+        # Updates are newer than every stored row, so none can match one.
+        merged = updates if existing is None else align_columns(_without_partition(existing), updates)
         # A new table: never replace whatever may already be at output_path.
         write_history(merged, output_path, mode="errorifexists")
         target = output_path
