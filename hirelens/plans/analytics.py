@@ -396,6 +396,43 @@ def run_postings_by_employer(spark, data_dir):
     return postings_by_employer(_history(spark, data_dir))
 
 
+def employer_location_cuts(history: DataFrame) -> DataFrame:
+    """Per normalized (employer, state): distinct postings, how many of them
+    were ever remote there, and their percentage."""
+    cut = ["employer_name", "job_state"]
+    per_posting = (history.select(*[normalize_label(c).alias(c) for c in cut], "job_posting_sk",
+                                  F.coalesce("is_remote", F.lit(False)).cast("int").alias("_r"))
+                   .groupBy(*cut, "job_posting_sk").agg(F.max("_r").alias("_remote")))
+    return (per_posting.groupBy(*cut)
+            .agg(F.count("*").alias("total_postings"), F.sum("_remote").cast("long").alias("remote_postings"))
+            .withColumn("remote_percentage", percent_half_up("remote_postings", "total_postings")))
+
+
+def search_query_yield(history: DataFrame) -> DataFrame:
+    """Per search term: scrapes spent, postings found, those it found first
+    (or at the same time as another term) and those that no other term found."""
+    posting = Window.partitionBy("job_posting_sk")
+    found = (history.groupBy("search_term", "job_posting_sk").agg(F.min("scraped_at").alias("_first"))
+             .select("search_term", (F.col("_first") == F.min("_first").over(posting)).cast("long").alias("_is_first"),
+                     (F.count("*").over(posting) == 1).cast("long").alias("_alone"))
+             .groupBy("search_term").agg(F.count("*").alias("postings"), F.sum("_is_first").alias("first_found_postings"),
+                                         F.sum("_alone").alias("exclusive_postings")))
+    scrapes = (history.select(F.col("search_term").alias("_term"), "scraped_at").distinct()
+               .groupBy("_term").agg(F.count("*").alias("scrapes")))
+    return (found.join(scrapes, F.col("search_term").eqNullSafe(F.col("_term")))
+            .select("search_term", "scrapes", "postings", "first_found_postings", "exclusive_postings"))
+
+
+def run_employer_location_cuts(spark, data_dir):
+    """Where each employer hires, and how much of it is remote."""
+    return employer_location_cuts(_history(spark, data_dir))
+
+
+def run_search_query_yield(spark, data_dir):
+    """What each search query brings for the requests it costs."""
+    return search_query_yield(_history(spark, data_dir))
+
+
 def run_postings_by_location(spark, data_dir):
     """Distinct and remote postings per normalized state and country."""
     return postings_by_location(_history(spark, data_dir))
@@ -510,6 +547,25 @@ SELECT {_NORM_SQL.format(c='job_state')} AS job_state,
 FROM job_history GROUP BY 1, 2
 """
 
+EMPLOYER_LOCATION_CUTS_SQL = f"""
+SELECT *, {_pct_sql("remote_postings", "total_postings")} AS remote_percentage FROM (
+  SELECT {_NORM_SQL.format(c='employer_name')} AS employer_name, {_NORM_SQL.format(c='job_state')} AS job_state,
+         count(DISTINCT job_posting_sk)::BIGINT AS total_postings,
+         count(DISTINCT CASE WHEN is_remote THEN job_posting_sk END)::BIGINT AS remote_postings
+  FROM job_history GROUP BY 1, 2)
+"""
+
+SEARCH_QUERY_YIELD_SQL = """
+SELECT h.search_term, count(DISTINCT h.scraped_at)::BIGINT AS scrapes, count(DISTINCT h.job_posting_sk)::BIGINT AS postings,
+       count(DISTINCT CASE WHEN h.scraped_at = p.first THEN h.job_posting_sk END)::BIGINT AS first_found_postings,
+       count(DISTINCT CASE WHEN p.terms = 1 THEN h.job_posting_sk END)::BIGINT AS exclusive_postings
+FROM job_history h JOIN (
+  SELECT job_posting_sk, min(scraped_at) AS first,
+         count(DISTINCT search_term) + max((search_term IS NULL)::INT) AS terms
+  FROM job_history GROUP BY 1) p USING (job_posting_sk)
+GROUP BY 1
+"""
+
 SALARY_RANGE_BY_ROLE_SQL = f"""
 SELECT job_role, salary_period, count(DISTINCT job_posting_sk)::BIGINT AS postings,
        min(min_salary) AS min_salary_low, max(max_salary) AS max_salary_high,
