@@ -264,3 +264,32 @@ def test_stamp_envelopes_payloads(spark):
         original.pop("metadata", None)
         assert payload == original
         assert set(meta) == {"source_ingest_timestamp", "source", "api_name"}
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    from hirelens.plans.streams import run_stream_landing, run_stream_posting_history
+    from hirelens.sources.tables import read_table
+    for name in ("job_responses", "raw_jobs", "job_history"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for run in (run_stream_landing, run_stream_posting_history):
+        assert run(spark, str(tmp_path)).count() == run(spark, sf001).count() > 0
+
+
+def test_repair_goes_on_after_a_malformed_escape(spark):
+    from hirelens.sources.landing import repair_unicode
+    # Made-up text: a broken escape, then a surrogate without its partner.
+    df = spark.createDataFrame([(r'{"a":"\ud8zz","b":"\ud83d x"}',)], "body string")
+    assert repair_unicode(df).first().body == r'{"a":"\ud8zz","b":"' + "\ufffd x\"}"
+
+
+def test_times_without_a_date_are_missing(spark):
+    from pyspark.sql import functions as F
+    from hirelens.sources.landing import full_time
+    df = spark.createDataFrame([("T10:00:00",), ("2026",), ("2026-09-01T10:00:00Z",)], "t string")
+    assert [r[0] is None for r in df.select(full_time(F.col("t"))).collect()] == [True, True, False]
+
+
+def test_month_spine_starts_where_asked(spark):
+    from hirelens.operators.reshape import date_spine
+    days = [r[0].date().isoformat() for r in date_spine(spark, "month", "2018-01-31", "2018-03-31").collect()]
+    assert days == ["2018-01-31", "2018-02-28"]

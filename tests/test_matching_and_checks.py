@@ -125,19 +125,39 @@ def test_approximate_counts_within_error(spark):
     assert demand.count() > 0
 
 
-def test_token_path_equals_inline(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    from hirelens.sources.tables import read_table
-    h = read_table(spark, data_dir, "job_history")
-    tax = read_table(spark, data_dir, "skill_lookup")
-    exc = read_table(spark, data_dir, "skill_exclusions")
-    inline = _pairs(apply_exclusions(h, tax, exc))
-    tokens = _pairs(apply_exclusions(h, tax, exc, max_inline=3))
-    assert inline == tokens
-    assert _pairs(match_taxonomy(h, tax)) == _pairs(match_taxonomy(h, tax, max_inline=3))
-    docs = _docs(spark, ["Go-To-Market\nand NODE.JS", "caféR", "nodexjs", "sql server"])
-    small = spark.createDataFrame(TAXONOMY, TAX_SCHEMA)
-    assert _pairs(match_taxonomy(docs, small)) == _pairs(match_taxonomy(docs, small, max_inline=2))
+def test_taxonomies_of_any_size_match_alike(spark):
+    # Made-up taxonomies: the same real patterns among ever more that match nothing,
+    # with a missing skill name whose exclusion of the same kind vetoes nothing.
+    docs = _docs(spark, ["Go-To-Market\nand NODE.JS", "caféR", "nodexjs", "sql server with python", "rare word"])
+    exc = spark.createDataFrame([("Go", "Go-To"), (None, "rare")], "skill_name string, exclusion_regex string")
+    expected = None
+    for size in (3, 64, 300, 1500):
+        more = [("Other", f"Skill {i}", f"nothing{i}", "standard") for i in range(size)]
+        tax = spark.createDataFrame([*TAXONOMY, ("Other", None, "rare", "standard"), *more], TAX_SCHEMA)
+        got = _pairs(apply_exclusions(docs, tax, exc))
+        expected = expected or got
+        assert got == expected and ("p4", None) in got and ("p3", "SQL Server") in got and ("p0", "Go") not in got
+
+
+def test_full_exclusion_spans_lines(spark):
+    docs = _docs(spark, ["go and\nmore", "more go"])
+    tax = spark.createDataFrame([("Language", "Go", "go", "standard")], TAX_SCHEMA)
+    exc = spark.createDataFrame([("Go", "go.*")], "skill_name string, exclusion_regex string")
+    assert _pairs(apply_exclusions(docs, tax, exc, mode="full")) == [("p1", "Go")]
+
+
+def test_ordered_checks_on_many_rows_with_other_columns(spark):
+    ids = spark.range(400_000).withColumn("note", F.concat(F.lit("row "), F.col("id"))).withColumn("half", F.col("id") % 2)
+    assert Q.check_sequential(ids.drop("half"), "id").count() == 0
+    assert Q.check_sequential(ids, "id", interval=2, by="half").count() == 0
+    ranges = ids.select("note", F.col("id").alias("lo"), (F.col("id") + 1).alias("hi"))
+    assert Q.check_exclusive_ranges(ranges, "lo", "hi", gaps="not_allowed").count() == 0
+
+
+def test_equality_ignores_case_and_excluded_columns(spark):
+    a = spark.createDataFrame([(1, "x", 5), (1, "x", 5)], "Id int, name string, load int")
+    b = spark.createDataFrame([(1, "x")], "id int, NAME string")
+    assert Q.check_equality(a, b, exclude_columns=["load"]).count() == 0
 
 
 def _plan(df):
@@ -185,14 +205,13 @@ def test_quality_report_thresholds_and_filters(spark):
     assert report["nulls_in_a"].should_error is True
 
 
-def test_token_path_alternation_and_folding(spark):
+def test_alternation_and_folding(spark):
     # Made-up patterns and texts: an alternation whose second branch lacks the
     # leading word, and a Kelvin sign that lower-cases to an ASCII 'k'.
     tax = spark.createDataFrame([("DB", "SQL Server", "sql server|mssql", "standard"),
                                  ("Streaming", "Kafka", "kafka", "standard")], TAX_SCHEMA)
     docs = _docs(spark, ["we run MSSQL", "uses \u212aafka daily", "sql server"])
-    assert _pairs(match_taxonomy(docs, tax)) == _pairs(match_taxonomy(docs, tax, max_inline=1))
-    assert ("p0", "SQL Server") in _pairs(match_taxonomy(docs, tax, max_inline=1))
+    assert _pairs(match_taxonomy(docs, tax)) == [("p0", "SQL Server"), ("p1", "Kafka"), ("p2", "SQL Server")]
 
 
 def test_check_options(spark):
