@@ -30,6 +30,8 @@ from hirelens.llm.text_arrays import Texts, distinct_by_text, mix, ngram_hashes,
 SKETCH_WORDS = 8
 #: Share of a set's signatures that may be left out because they hold too few elements to tell sets apart.
 WEAK_SHARE = 0.05
+#: Further partitions, as a share of those needed; similar sets then share as many more signatures.
+EXTRA_SHARE = 0.08
 
 
 def ngram_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,13 +48,25 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(lows)
 
 
+def _partition_counts(band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For pairs of sets up to a band: partitions of which two similar sets agree in one at least, signatures that a set may leave out, and further partitions; all 0 where similar sets are equal."""
+    differ = (100 - percent) * 2 * (size_bands(percent)[band + 1] - 1) // (100 + percent)
+    least = np.where(differ > 0, differ // 2 + 1, 0)
+    return least, (WEAK_SHARE * least).astype(np.int64), (EXTRA_SHARE * least).astype(np.int64)
+
+
+def least_shared(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many signatures a set of each size has in common with any similar one that isn't larger."""
+    return 1 + _partition_counts(np.maximum(np.searchsorted(size_bands(percent), sizes, "right") - 1, 0), percent)[2]
+
+
 def signatures(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of each set and the set that each belongs to.
 
     A set has those of its band, and those of the next band if it can be similar
     to a set there. Each set leaves out at most t signatures, those with the
     fewest elements; 2t more partitions make up for it, as two similar sets then
-    agree in over 2t partitions.
+    agree in over 2t partitions. Still further ones let similar sets share several.
     """
     lows, sizes = size_bands(percent), np.diff(offsets)
     band = np.searchsorted(lows, sizes, "right") - 1
@@ -61,11 +75,9 @@ def signatures(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
     all_signatures, owners = [], []
     for step in (0, 1):
         own = np.maximum(band + step, 0)
-        differ = (100 - percent) * 2 * (lows[own + 1] - 1) // (100 + percent)
-        here = (sizes > 0) & (differ > 0) & ((step == 0) | (100 * sizes >= percent * lows[own]))
-        least = differ // 2 + 1
-        weak = (WEAK_SHARE * least).astype(np.int64)
-        partitions = np.where(here, least + 2 * weak, 0)
+        least, weak, extra = _partition_counts(own, percent)
+        here = (sizes > 0) & (least > 0) & ((step == 0) | (100 * sizes >= percent * lows[own]))
+        partitions = np.where(here, least + 2 * weak + extra, 0)
         first = np.concatenate([[0], np.cumsum(3 * partitions)])
         inside = here[of]
         part = first[of[inside]] + (high[inside] * (3 * partitions[of[inside]]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
@@ -99,8 +111,8 @@ def _sketches(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8).reshape(-1, 64), axis=1).view(np.int64).reshape(-1, SKETCH_WORDS)
 
 
-def describe_sets(docs: DataFrame, n: int) -> DataFrame:
-    """Per document: doc_id, the size of its n-gram set, a digest of the set and its parity sketch ``s0, s1, ...``."""
+def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Per document: doc_id, the size of its n-gram set, a digest of the set, the signatures it shares with similar ones and its parity sketch ``s0, s1, ...``."""
     names = [f"s{i}" for i in range(SKETCH_WORDS)]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +121,10 @@ def describe_sets(docs: DataFrame, n: int) -> DataFrame:
                 values, offsets = ngram_sets(texts, n)
                 sketch = _sketches(values, offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(row, len(texts)), pa.array(np.diff(offsets)), pa.array(segment_sums(mix(values), offsets).view(np.int64)), *(pa.array(sketch[:, i].copy()) for i in range(SKETCH_WORDS))],
-                    ["doc_id", "n_shingles", "digest", *names])
+                    [batch["doc_id"].slice(row, len(texts)), pa.array(np.diff(offsets)), pa.array(segment_sums(mix(values), offsets).view(np.int64)), pa.array(least_shared(np.diff(offsets), percent)), *(pa.array(sketch[:, i].copy()) for i in range(SKETCH_WORDS))],
+                    ["doc_id", "n_shingles", "digest", "shares", *names])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, digest long, " + ", ".join(f"{x} long" for x in names))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, digest long, shares long, " + ", ".join(f"{x} long" for x in names))
 
 
 def _signature_rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -165,12 +177,12 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     Documents with equal sets act as one from the start. Of those that share a
     signature, each is compared with one first, then only those that are still in
-    different groups are compared, so that a large group of copies never makes all
+    different groups and share enough signatures are compared, so that a large group of copies never makes all
     of its pairs. Nothing but minima is gathered by group.
     """
     names = [f"s{i}" for i in range(SKETCH_WORDS)]
-    sets = saved(describe_sets(docs, n), "ngram_sets")
-    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), *(F.first(x).alias(x) for x in names))
+    sets = saved(describe_sets(docs, n, percent), "ngram_sets")
+    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("shares").alias("shares"), *(F.first(x).alias(x) for x in names))
     group = "over (partition by signature)"
     shared = (_signature_rows(docs, n, percent)
               .select("signature", "digest", F.expr(f"min(digest) {group}").alias("low"), F.expr(f"max(digest) {group}").alias("high"))
@@ -180,9 +192,10 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     differing = " + ".join(f"bit_count(x.{s} ^ y.{s})" for s in names)
     near = F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) and ({differing}) * {100 + percent} <= {100 - percent} * (x.size + y.size)")
 
-    firsts = members.groupBy("signature").agg(F.min_by(F.struct("node", "size", *names), "node").alias("f")).select("signature", "f.*")
+    shared_count = F.count("*").alias("n"), F.max(F.greatest("x.shares", "y.shares")).alias("shares")
+    firsts = members.groupBy("signature").agg(F.min_by(F.struct("node", "size", "shares", *names), "node").alias("f")).select("signature", "f.*")
     stars = saved(members.alias("x").join(firsts.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.node") > F.col("y.node")) & near)
-                  .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "candidates")
+                  .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(*shared_count).where("n >= shares").select("a", "b"), "candidates")
     links = saved(_similar(stars, docs, n, percent), "links")
     groups = connected_components(links)
 
@@ -190,7 +203,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     mixed = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("signature")
     open_members = saved(labelled.join(mixed, "signature", "left_semi"), "open_members")
     rest = saved(open_members.alias("x").join(open_members.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") > F.col("y.component")) & near)
-                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+                 .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(*shared_count)
+                 .where("n >= shares").select("a", "b")
                  .join(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).union(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))), ["a", "b"], "left_anti"), "candidates")
     if not rest.isEmpty():
         more = _similar(rest, docs, n, percent)
