@@ -28,6 +28,8 @@ from hirelens.llm.text_arrays import Texts, distinct_by_text, mix, ngram_hashes,
 
 #: 64-bit words of the parity sketch of a set.
 SKETCH_WORDS = 8
+#: Sketches of larger sets hold a sample of their elements. A similar pair passes for different with a probability below exp(-SAMPLE_MARGIN).
+SAMPLE_MARGIN = 30
 #: Share of a set's signatures that may be left out because they hold too few elements to tell sets apart.
 WEAK_SHARE = 0.05
 #: Further partitions, as a share of those needed; similar sets then share as many more signatures.
@@ -60,8 +62,8 @@ def least_shared(sizes: np.ndarray, percent: int) -> np.ndarray:
     return 1 + _partition_counts(np.maximum(np.searchsorted(size_bands(percent), sizes, "right") - 1, 0), percent)[2]
 
 
-def signatures(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of each set and the set that each belongs to.
+def signatures(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The signatures of each set, the set that each belongs to, and whether it is for the set's own band (0) or the next (1).
 
     A set has those of its band, and those of the next band if it can be similar
     to a set there. Each set leaves out at most t signatures, those with the
@@ -72,7 +74,7 @@ def signatures(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
     band = np.searchsorted(lows, sizes, "right") - 1
     of, high = np.repeat(np.arange(len(sizes)), sizes), values >> np.uint64(32)
     elements = mix(values + np.uint64(1))
-    all_signatures, owners = [], []
+    all_signatures, owners, steps = [], [], []
     for step in (0, 1):
         own = np.maximum(band + step, 0)
         least, weak, extra = _partition_counts(own, percent)
@@ -97,31 +99,44 @@ def signatures(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
         keep = filled > limit[owner]
         all_signatures.append(found[keep])
         owners.append(owner[keep])
-    return np.concatenate(all_signatures), np.concatenate(owners)
+        steps.append(np.full(len(owners[-1]), step))
+    return np.concatenate(all_signatures), np.concatenate(owners), np.concatenate(steps)
 
 
-def _sketches(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each set, bits that tell whether an odd number of its elements hash to them.
+def _sample_rates(band: np.ndarray, percent: int) -> np.ndarray:
+    """One in how many elements a sketch holds, for pairs of sets up to a band; else the sketches of large sets would differ in half of their bits, similar or not."""
+    differ = (100 - percent) * 2 * (size_bands(percent)[band + 1] - 1) // (100 + percent)
+    return np.where(differ > 32 * SKETCH_WORDS, -(-differ // (10 * SKETCH_WORDS)), 1)
+
 
-    Two sets differ in at least as many elements as their sketches differ in bits.
+def _sketches(values: np.ndarray, offsets: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """For each set, bits that tell whether an odd number of its sampled elements hash to them.
+
+    Two sets differ in at least as many sampled elements as their sketches differ in bits.
     """
     bits = 64 * SKETCH_WORDS
-    places = np.repeat(np.arange(len(offsets) - 1) * bits, np.diff(offsets)) + (mix(values + np.uint64(2)) % np.uint64(bits)).astype(np.int64)
-    odd = np.bincount(places, minlength=(len(offsets) - 1) * bits) % 2
+    hashes = mix(values + np.uint64(2))
+    sampled = (hashes >> np.uint64(32)) % np.repeat(rates, np.diff(offsets)).astype(np.uint64) == 0
+    places = np.repeat(np.arange(len(offsets) - 1) * bits, np.diff(offsets)) + (hashes % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(places[sampled], minlength=(len(offsets) - 1) * bits) % 2
     return np.packbits(odd.astype(np.uint8).reshape(-1, 64), axis=1).view(np.int64).reshape(-1, SKETCH_WORDS)
 
 
 def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: doc_id, the size of its n-gram set, a digest of the set, the signatures it shares with similar ones and its parity sketch ``s0, s1, ...``."""
-    names = [f"s{i}" for i in range(SKETCH_WORDS)]
+    """Per document: doc_id, the size of its n-gram set, a digest of the set, the number of signatures it shares with similar ones, and for its own and the next size band its sample rate and parity sketch (``rate0, s0_0, s0_1, ..., rate1, s1_0, ...``)."""
+    names = [x for step in (0, 1) for x in (f"rate{step}", *(f"s{step}_{i}" for i in range(SKETCH_WORDS)))]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_slices(batch["text"]):
                 values, offsets = ngram_sets(texts, n)
-                sketch = _sketches(values, offsets)
+                band = np.maximum(np.searchsorted(size_bands(percent), np.diff(offsets), "right") - 1, 0)
+                sketches = []
+                for step in (0, 1):
+                    rates = _sample_rates(band + step, percent)
+                    sketches += [rates, *_sketches(values, offsets, rates).T]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(row, len(texts)), pa.array(np.diff(offsets)), pa.array(segment_sums(mix(values), offsets).view(np.int64)), pa.array(least_shared(np.diff(offsets), percent)), *(pa.array(sketch[:, i].copy()) for i in range(SKETCH_WORDS))],
+                    [batch["doc_id"].slice(row, len(texts)), pa.array(np.diff(offsets)), pa.array(segment_sums(mix(values), offsets).view(np.int64)), pa.array(least_shared(np.diff(offsets), percent)), *(pa.array(x.copy()) for x in sketches)],
                     ["doc_id", "n_shingles", "digest", "shares", *names])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, digest long, shares long, " + ", ".join(f"{x} long" for x in names))
@@ -132,11 +147,11 @@ def _signature_rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for batch in batches:
             for _, texts in text_slices(batch["text"]):
                 values, offsets = ngram_sets(texts, n)
-                found, owner = signatures(values, offsets, percent)
+                found, owner, step = signatures(values, offsets, percent)
                 digests = segment_sums(mix(values), offsets).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(digests[owner])], ["signature", "digest"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(digests[owner]), pa.array(step)], ["signature", "digest", "step"])
 
-    return docs.select("text").mapInArrow(enumerate_signatures, "signature long, digest long")
+    return docs.select("text").mapInArrow(enumerate_signatures, "signature long, digest long, step long")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -180,17 +195,21 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     different groups and share enough signatures are compared, so that a large group of copies never makes all
     of its pairs. Nothing but minima is gathered by group.
     """
-    names = [f"s{i}" for i in range(SKETCH_WORDS)]
+    names = ["rate", *(f"s{i}" for i in range(SKETCH_WORDS))]
+    by_step = [["rate0", *(f"s0_{i}" for i in range(SKETCH_WORDS))], ["rate1", *(f"s1_{i}" for i in range(SKETCH_WORDS))]]
     sets = saved(describe_sets(docs, n, percent), "ngram_sets")
-    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("shares").alias("shares"), *(F.first(x).alias(x) for x in names))
+    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("shares").alias("shares"), *(F.first(x).alias(x) for x in by_step[0] + by_step[1]))
     group = "over (partition by signature)"
     shared = (_signature_rows(docs, n, percent)
-              .select("signature", "digest", F.expr(f"min(digest) {group}").alias("low"), F.expr(f"max(digest) {group}").alias("high"))
-              .where("low <> high").select("signature", "digest").distinct())
-    members = saved(shared.join(classes, "digest").drop("digest"), "signature_members")
-
-    differing = " + ".join(f"bit_count(x.{s} ^ y.{s})" for s in names)
-    near = F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) and ({differing}) * {100 + percent} <= {100 - percent} * (x.size + y.size)")
+              .select("signature", "digest", "step", F.expr(f"min(digest) {group}").alias("low"), F.expr(f"max(digest) {group}").alias("high"))
+              .where("low <> high").select("signature", "digest", "step").distinct())
+    sketch = [F.when(F.col("step") == 0, F.col(own)).otherwise(F.col(next_)).alias(x) for x, own, next_ in zip(names, *by_step)]
+    members = saved(shared.join(classes, "digest").select("signature", "node", "size", "shares", *sketch), "signature_members")
+
+    differing = " + ".join(f"bit_count(x.{s} ^ y.{s})" for s in names[1:])
+    most = f"({100 - percent} * (x.size + y.size) / ({100 + percent} * x.rate))"
+    margin = f"if(x.rate = 1, 0, {SAMPLE_MARGIN / 3} + sqrt({SAMPLE_MARGIN**2 / 9} + {2 * SAMPLE_MARGIN} * {most}))"
+    near = F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) and {differing} <= {most} + {margin} + 1e-6")
 
     shared_count = F.count("*").alias("n"), F.max(F.greatest("x.shares", "y.shares")).alias("shares")
     firsts = members.groupBy("signature").agg(F.min_by(F.struct("node", "size", "shares", *names), "node").alias("f")).select("signature", "f.*")

@@ -81,6 +81,20 @@ def test_similar_groups_equal_all_pairs(docs, n, percent):
     assert {r.doc_id for r in jaccard_join.without_similar(docs, n, percent).collect()} == {i for i in sets if group[i] == i}
 
 
+def test_long_texts_link_just_at_the_threshold(spark):
+    rng, rows, expected = random.Random(3), [], {}
+    for i, edits in enumerate((20, 60, 86, 88, 90, 100, 200)):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(4000)]
+        other = list(words)
+        for at in range(0, 40 * edits, 40) if edits <= 100 else range(0, 4000, 20):
+            other[at + 10] = "changed"
+        a, b = ({tuple(w[j : j + 5]) for j in range(3996)} for w in (words, other))
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(other))]
+        expected |= {2 * i: 2 * i, 2 * i + 1: 2 * i if 100 * len(a & b) >= 80 * len(a | b) else 2 * i + 1}
+    assert expected[7] == 6 and expected[9] == 9
+    assert {r.doc_id: r.component_id for r in jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == expected
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
