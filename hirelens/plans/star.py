@@ -348,6 +348,8 @@ def star_checks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "dim_employer_name_not_null": Q.check_not_null(e, "employer_name"),
         "dim_location_key_unique": Q.check_unique(loc, "location_sk"),
         "dim_location_key_not_null": Q.check_not_null(loc, "location_sk"),
+        "dim_skills_key_unique": Q.check_unique(sk, "skill_sk"),
+        "dim_skills_name_unique": Q.check_unique(sk, "skill_name"),
         "dim_skills_key_not_null": Q.check_not_null(sk, "skill_sk"),
         "dim_skills_name_not_null": Q.check_not_null(sk, "skill_name"),
         "dim_skills_pair_unique": Q.check_unique_combination(sk, ["skill_name", "skill_category"]),

@@ -23,7 +23,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -218,6 +217,32 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     return parse_documents(landing_files(spark.read, root), root)
 
 
+RAW_SCHEMA = ("file_name string, source_ingest_timestamp timestamp, "
+              "load_timestamp timestamp_ntz, raw_data string")
+
+
+def raw_table(spark: SparkSession, path: str) -> DataFrame:
+    """The raw table at ``path``, created without rows if there is none yet."""
+    spark.createDataFrame([], RAW_SCHEMA).write.mode("ignore").parquet(path)
+    return spark.read.schema(RAW_SCHEMA).parquet(path)
+
+
+def append_unloaded(docs: DataFrame, raw_path: str, loaded_at: dt.datetime | None = None,
+                    loaded: DataFrame | None = None) -> dt.datetime:
+    """Append the documents whose file the raw table does not hold yet; returns
+    the load's time.  Every loader appends this way, so several can share a
+    table, and a repeated load adds nothing."""
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    names = raw_table(docs.sparkSession, raw_path).select("file_name")
+    if loaded is not None:
+        names = names.unionByName(loaded.select("file_name"))
+    new = docs.join(names.distinct(), "file_name", "left_anti").select(
+        "file_name", "source_ingest_timestamp",
+        F.lit(loaded_at).cast("timestamp_ntz").alias("load_timestamp"), "raw_data")
+    new.write.mode("append").parquet(raw_path)
+    return loaded_at
+
+
 def bulk_load(spark: SparkSession, landing_root: str, raw_path: str,
               loaded_at: dt.datetime | None = None, loaded: DataFrame | None = None) -> DataFrame:
     """Append landed documents whose file was never loaded to the raw table
@@ -227,21 +252,8 @@ def bulk_load(spark: SparkSession, landing_root: str, raw_path: str,
     an optional further table of raw rows already loaded elsewhere, whose file
     names are skipped too.  Rerunning appends nothing.
     """
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    try:
-        names = spark.read.parquet(raw_path).select("file_name")
-    except AnalysisException:
-        names = None    # no raw table yet: nothing was loaded
-    if loaded is not None:
-        extra = loaded.select("file_name")
-        names = extra if names is None else names.unionByName(extra)
-    docs = read_landing(spark, landing_root)
-    if names is not None:
-        docs = docs.join(names.distinct(), "file_name", "left_anti")
-    new = docs.select("file_name", "source_ingest_timestamp",
-                      F.lit(loaded_at).cast("timestamp_ntz").alias("load_timestamp"), "raw_data")
-    new.write.mode("append").parquet(raw_path)
-    return (spark.read.parquet(raw_path)
+    loaded_at = append_unloaded(read_landing(spark, landing_root), raw_path, loaded_at, loaded)
+    return (raw_table(spark, raw_path)
             .where(F.col("load_timestamp") == F.lit(loaded_at).cast("timestamp_ntz")))
 
 

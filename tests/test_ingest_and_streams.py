@@ -293,3 +293,36 @@ def test_month_spine_starts_where_asked(spark):
     from hirelens.operators.reshape import date_spine
     days = [r[0].date().isoformat() for r in date_spine(spark, "month", "2018-01-31", "2018-03-31").collect()]
     assert days == ["2018-01-31", "2018-02-28"]
+
+
+def test_both_loaders_share_one_raw_table(spark, tmp_path):
+    from hirelens.sources.landing import bulk_load
+    from hirelens.streaming.ingest import auto_ingest
+    root, raw, ckpt = (str(tmp_path / n) for n in ("landing", "raw", "checkpoint"))
+    (tmp_path / "landing").mkdir()
+
+    def land(name):
+        (tmp_path / "landing" / name).write_text('[{"data": []}, {"data": [1]}]')
+
+    def loaded():
+        return sorted(r.file_name for r in spark.read.parquet(raw).collect())
+
+    auto_ingest(spark, root, raw, ckpt)
+    assert loaded() == []
+    land("a.json")
+    auto_ingest(spark, root, raw, ckpt)
+    land("b.json")
+    assert bulk_load(spark, root, raw).count() == 2
+    land("c.json")
+    auto_ingest(spark, root, raw, ckpt)
+    assert bulk_load(spark, root, raw).count() == 0
+    assert loaded() == [n for n in ("a.json", "b.json", "c.json") for _ in range(2)]
+
+
+def test_stream_without_responses_has_an_empty_manifest(spark, tmp_path):
+    from hirelens.streaming.ingest import read_manifest, stream_landing
+    schema = "response_id long, search_query string, status int, fetched_at timestamp, body string"
+    (tmp_path / "in").mkdir()
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    stream_landing(spark, stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), "s", "a")
+    assert read_manifest(spark, str(tmp_path / "out")).count() == 0
