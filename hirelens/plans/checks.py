@@ -8,7 +8,12 @@ the pipeline uses; ``quality_report`` scores the whole suite in one job.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Callable
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -296,16 +301,35 @@ def quality_report(checks: dict[str, DataFrame], warn_if=None, error_if=None,
     return parts.select("check_name", "failures", warn.alias("should_warn"), err.alias("should_error"))
 
 
+def write_report(spark: SparkSession, suite: dict[str, Callable[[], DataFrame]], path: str,
+                 fused: list | None = None) -> DataFrame:
+    """Score the suite, write the report to ``path`` and return it as read back.
+
+    All checks run in one job.  If that fails, each runs alone, and one that
+    cannot run is reported with NULL failures, a warning and an error."""
+    together = {name for _, predicates in fused or [] for name in predicates}
+    try:
+        checks = {name: fn() for name, fn in suite.items() if name not in together}
+        quality_report(checks, fused=fused).coalesce(1).write.mode("append").parquet(path)
+    except (PySparkException, Py4JJavaError):
+        for name, fn in suite.items():
+            try:
+                quality_report({name: fn()}).write.mode("append").parquet(path)
+            except (PySparkException, Py4JJavaError):
+                logging.getLogger(__name__).exception("%s could not run", name)
+                (spark.createDataFrame([(name, None, True, True)], "check_name string, failures long, "
+                                       "should_warn boolean, should_error boolean")
+                 .write.mode("append").parquet(path))
+    return spark.read.parquet(path)
+
+
 def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the suite and write the report as a Parquet table under the
     workspace; returns the written table."""
     t = Tables(spark, data_dir, materialize_staged=True)
-    report = quality_report(
-        {name: fn(t) for name, fn in SUITE.items() if name not in HISTORY_ROW_PREDICATES},
-        fused=[(t.job_history, HISTORY_ROW_PREDICATES)])
-    path = new_run_dir(spark, "quality_report")
-    report.coalesce(1).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_report(spark, {name: partial(fn, t) for name, fn in SUITE.items()},
+                        new_run_dir(spark, "quality_report"),
+                        fused=[(t.job_history, HISTORY_ROW_PREDICATES)])
 
 
 def _runner(fn):

@@ -232,3 +232,21 @@ def test_check_options(spark):
     assert Q.check_not_constant(same, "v").count() == 1
     view = materialize(df, "recency_input", "view")
     assert view.count() == 3 and spark.table("recency_input").count() == 3
+
+
+def test_report_survives_checks_that_cannot_run(spark, tmp_path):
+    from hirelens.plans.checks import write_report
+    df = spark.createDataFrame([("a",), ("b",)], "x string")
+    suite = {"good": lambda: df.where("x = 'a'"), "bad_regex": lambda: df.where("x rlike concat(x, '(')"),
+             "no_column": lambda: df.where("y = 1")}
+    report = {tuple(r) for r in write_report(spark, suite, str(tmp_path / "report")).collect()}
+    assert report == {("good", 1, True, True), ("bad_regex", None, True, True), ("no_column", None, True, True)}
+
+
+def test_star_checks_report_a_skill_in_two_categories(spark):
+    from hirelens.plans.star import STAR_TABLES, star_checks
+    other = spark.createDataFrame([], "employer_sk string, employer_name string, location_sk string, "
+                                  "fct_job_postings_sk string, job_posting_sk string, skill_sk string")
+    skills = spark.createDataFrame([("k", "sql", "a"), ("k", "sql", "b")], "skill_sk string, skill_name string, skill_category string")
+    checks = star_checks({name: other for name in STAR_TABLES} | {"dim_skills": skills})
+    assert checks["dim_skills_key_unique"].count() == checks["dim_skills_name_unique"].count() == 1
