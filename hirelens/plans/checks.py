@@ -38,8 +38,8 @@ class Tables:
     """Lazily read tables of one data set, shared by the checks of a run.
 
     With ``materialize_staged`` the staged postings (the parse of every raw
-    JSON document) are checkpointed once, so the several checks that read
-    them do not each parse the raw table again.
+    JSON document) are checkpointed once, with the columns that the checks
+    need, so they do not each parse the raw table again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, materialize_staged: bool = False):
@@ -56,7 +56,7 @@ class Tables:
                 staged = stage_postings(self.raw_jobs)
                 if self.materialize_staged:
                     ensure_checkpoint_dir(self.spark)
-                    staged = staged.checkpoint(eager=True)
+                    staged = staged.select("search_query", "employer_name", *LOCATION_COLS).checkpoint(eager=True)
                 self._cache[name] = staged
             else:
                 self._cache[name] = read_table(self.spark, self.data_dir, name)
