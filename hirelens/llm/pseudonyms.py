@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 from hirelens.llm.matches import bound, replace_all
 
 DATE = r"(?<![0-9A-Za-z])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9A-Za-z])"
-NUMBER = r"(?<![0-9A-Za-z])(?:\+|\()?[0-9](?:[ ().-]{0,2}[0-9]){8,18}(?![0-9A-Za-z])"
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9A-Za-z.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])"
-PERSONAL = f"{MAIL}|{DATE}|{ADDRESS}|{NUMBER}"
-GATE = r"@|[0-9][0-9 ().-]{5}"
+#: Card numbers in one piece or in the groups that are printed on cards.
+CARD = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
+#: North American phone numbers, social security numbers, and national phone numbers with a leading 0.
+LOCAL = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?0[0-9]{2,4}(?:\) ?|[ -])[0-9]{3,4}[ -]?[0-9]{3,5}"
+#: International phone numbers have no fixed length; they end where another address, date or number begins.
+NEXT = rf"{OCTET}(?:\.{OCTET}){{3}}|[0-9]{{2,4}}[./-][0-9]{{2}}[./-][0-9]{{2}}|{CARD}|{LOCAL}"
+ABROAD = rf"\+[0-9](?:(?:(?: ?\(|\) ?|[ .-])(?!{NEXT}))?[0-9]){{7,14}}"
+NUMBER = rf"(?<![0-9A-Za-z])(?:{CARD}|{LOCAL}|{ABROAD})(?![0-9A-Za-z])"
+PERSONAL = f"{MAIL}|(?=[0-9+(])(?:{DATE}|{ADDRESS}|{NUMBER})"
+GATE = r"@|[0-9][0-9 ()./-]{5}"
 ROUNDS = 8
 #: Dates are permuted among the days from FIRST_DAY on, 200 times 366 of them; others stay.
 FIRST_DAY, DAYS = "1900-01-01", (366, 200)
@@ -93,9 +100,9 @@ def _date(match: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in the column ``text`` replaced; other columns stay as they are.
 
-    Replaced are payment card numbers with a right check digit, phone and similar
-    numbers written with separators or a leading plus, dates that exist, IPv4
-    addresses, and mail addresses (by a keyed name at an invalid domain). Null and empty texts stay.
+    Replaced are payment card numbers with a right check digit, phone and social
+    security numbers in their usual notations, dates that exist, IPv4 addresses, and
+    mail addresses (by a keyed name at an invalid domain). Other numbers, and null and empty texts, stay.
     """
     mail = lambda m: F.concat(F.substring(F.sha2(F.concat(F.lit(key + ":"), F.lower(m)), 256), 1, 12), F.lit("@mail.invalid"))
     change = lambda m: F.when(m.contains("@"), mail(m)).when(m.rlike(f"^(?:{DATE})$"), _date(m, key)).when(m.rlike(f"^{ADDRESS}$"), _address(m, key)).otherwise(_number(m, key))

@@ -228,6 +228,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"Call \+1 \(\d{3}\) \d{3}-\d{4} or \d{4} \d{4} \d{4} \d{4} on \d{4}-\d\d-\d\d, .*", out[0])
 
 
+def test_personal_data_side_by_side(spark):
+    # All made up; the card numbers only have right check digits.
+    values = ["+1 (555) 123-4567", "4111111111111111", "4111 1111 1111 1111", "10.20.30.40", "2024-02-28", "+49 30 1234567", "123-45-6789", "a.b@c.example.com", "030 1234 5678", "12/31/1999"]
+    texts = values + [f"{a} {b}" for a in values for b in values] + ["2019 2020 2021 2022", "12 of 4000 and 3.5"]
+    out = [r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").orderBy("doc_id").collect()]
+    alone = dict(zip(values, out))
+    assert all(a != b for a, b in alone.items())
+    assert out[len(values) : -2] == [f"{alone[a]} {alone[b]}" for a in values for b in values] and out[-2:] == texts[-2:]
+
+
 def test_permuted_digits_are_one_to_one(spark):
     all_numbers = spark.range(1000).selectExpr("lpad(id, 3, '0') AS d")
     assert all_numbers.select(pseudonyms.permute_digits(all_numbers.d, "key").alias("p")).distinct().where("length(p) = 3").count() == 1000
