@@ -34,6 +34,8 @@ SAMPLE_MARGIN = 30
 WEAK_SHARE = 0.05
 #: Further partitions, as a share of those needed; similar sets then share as many more signatures.
 EXTRA_SHARE = 0.08
+#: Bits of a signature. Signatures are most of what is shuffled; two that agree by chance only propose a pair more.
+SIGNATURE_BITS = 48
 
 
 def ngram_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +99,7 @@ def signatures(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
             limit = np.where((limit == few - 1) & (segment_sums((filled <= few).astype(np.int64), first) <= weak), few, limit)
         owner = np.repeat(owner, 3)
         keep = filled > limit[owner]
-        all_signatures.append(found[keep])
+        all_signatures.append(found[keep] >> np.uint64(64 - SIGNATURE_BITS))
         owners.append(owner[keep])
         steps.append(np.full(len(owners[-1]), step))
     return np.concatenate(all_signatures), np.concatenate(owners), np.concatenate(steps)
@@ -207,12 +209,14 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     members = saved(shared.join(classes, "digest").select("signature", "node", "size", "shares", *sketch), "signature_members")
 
     differing = " + ".join(f"bit_count(x.{s} ^ y.{s})" for s in names[1:])
-    most = f"({100 - percent} * (x.size + y.size) / ({100 + percent} * x.rate))"
-    margin = f"if(x.rate = 1, 0, {SAMPLE_MARGIN / 3} + sqrt({SAMPLE_MARGIN**2 / 9} + {2 * SAMPLE_MARGIN} * {most}))"
+    most = f"({2 * (100 - percent)} * (x.size + y.size) / ({100 + percent} * (x.rate + y.rate)))"
+    margin = f"if(x.rate + y.rate = 2, 0, {SAMPLE_MARGIN / 3} + sqrt({SAMPLE_MARGIN**2 / 9} + {2 * SAMPLE_MARGIN} * {most}))"
     near = F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) and {differing} <= {most} + {margin} + 1e-6")
 
     shared_count = F.count("*").alias("n"), F.max(F.greatest("x.shares", "y.shares")).alias("shares")
-    firsts = members.groupBy("signature").agg(F.min_by(F.struct("node", "size", "shares", *names), "node").alias("f")).select("signature", "f.*")
+    # Both sides of the joins below use the same columns of the same rows, so that Spark shuffles them once.
+    lowest = members.groupBy("signature").agg(F.min("node").alias("first"))
+    firsts = members.join(lowest, "signature").where("node <= first").drop("first")
     stars = saved(members.alias("x").join(firsts.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.node") > F.col("y.node")) & near)
                   .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(*shared_count).where("n >= shares").select("a", "b"), "candidates")
     links = saved(_similar(stars, docs, n, percent), "links")
