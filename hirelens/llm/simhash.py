@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.storage import saved
@@ -15,8 +17,15 @@ from hirelens.llm.text_arrays import Texts, mix, ngram_hashes, text_slices
 
 #: Bits of a fingerprint, as 64-bit words.
 WORDS = 4
-#: Radius of the search in bits; the fingerprint has one block more, so that a near one agrees in some block.
-RADIUS = 7
+#: Radius of the search in bits. Single words changed all over a text that leave its sets of five-word
+#: sequences 0.8 similar change about 1 in 22 word pairs. That turns the vector of pairs by acos(1 - 1 / 22.5)
+#: and flips 24 bits on average, with a standard deviation of 4.7; three of them more are allowed for.
+RADIUS = 38
+#: The search cuts fingerprints into BLOCKS; near ones differ in at most BLOCK_RADIUS bits in some block.
+BLOCK_RADIUS = 2
+BLOCKS = RADIUS // (BLOCK_RADIUS + 1) + 1
+#: Most fingerprints that are searched for at once.
+MOST_QUERIES = 1 << 20
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float) * 2 - 1
 
 
@@ -48,6 +57,10 @@ def _hex(rows: np.ndarray) -> pa.Array:
     return pa.array([x.tobytes().hex() for x in rows], pa.string())
 
 
+def _rows(fingerprints: list[str]) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex("".join(fingerprints)), np.uint8).reshape(-1, 8 * WORDS)
+
+
 def _texts(values: list[str]) -> Texts:
     (_, texts), *_ = text_slices(pa.array(values, pa.large_string()), 1 << 62)
     return texts
@@ -101,34 +114,86 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     return with_next_text(docs).mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 
-def _word(fingerprint: Column, i: int) -> Column:
-    return F.conv(F.substring(fingerprint, 16 * i + 1, 16), 16, -10).cast("long")
+def _block_keys(prints: np.ndarray) -> np.ndarray:
+    """A key for each block of each fingerprint: the block's number, then its bits."""
+    first = np.arange(BLOCKS) * 64 * WORDS // BLOCKS
+    place = np.arange(64 * WORDS) - np.repeat(first, np.diff(first, append=64 * WORDS))
+    return np.add.reduceat(np.unpackbits(prints, axis=1) * (1 << place), first, axis=1) + (np.arange(BLOCKS) << _block_bits())
+
 
+def _block_bits() -> int:
+    return -(-64 * WORDS // BLOCKS)
 
-def near_fingerprints(queries: DataFrame, prints: DataFrame) -> DataFrame:
-    """All pairs of a query and another fingerprint that differ in at most RADIUS bits.
 
-    Both have a column ``fingerprint`` of hexadecimal digits; returned are
-    fingerprint, other and distance, each pair once. For each of RADIUS + 1 blocks of
-    bits there is a table keyed by that block; near fingerprints agree in one of
-    them. The fingerprints without any bit set, of texts without words, are left out.
+class NearSearch:
+    """Finds those of some fingerprints, rows of bytes, that differ from a given one in at most RADIUS bits.
+
+    A table for each block lists the fingerprints by their bits there. It is asked for
+    all values within BLOCK_RADIUS bits of the given one's, so none is missed.
     """
-    def tables(df: DataFrame, name: str) -> DataFrame:
-        size = 16 * WORDS // (RADIUS + 1)
-        blocks = F.array(*(F.conv(F.concat(F.lit(str(i)), F.substring("fingerprint", size * i + 1, size)), 16, 10).cast("long") for i in range(RADIUS + 1)))
-        return (df.select("fingerprint").where(f"fingerprint <> '{'0' * 16 * WORDS}'").distinct()
-                .select(F.explode(blocks).alias("block"), F.struct(F.unhex("fingerprint").alias("bits"), *(_word(F.col("fingerprint"), i).alias(f"w{i}") for i in range(WORDS))).alias(name)))
 
-    differ = sum((F.bit_count(F.col(f"q.w{i}").bitwiseXOR(F.col(f"p.w{i}"))) for i in range(WORDS)), F.lit(0))
-    return (tables(queries, "q").join(tables(prints, "p"), "block").where((differ <= RADIUS) & (F.col("q.bits") != F.col("p.bits")))
-            .select(F.lower(F.hex("q.bits")).alias("fingerprint"), F.lower(F.hex("p.bits")).alias("other"), differ.alias("distance")).distinct())
+    def __init__(self, prints: np.ndarray):
+        keys = _block_keys(prints).ravel()
+        self.words = prints.view(np.uint64)
+        self.order = (np.argsort(keys, kind="stable") // BLOCKS).astype(np.int32)
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=BLOCKS << _block_bits()))]).astype(np.int32)
+        flips = [sum(1 << i for i in bits) for n in range(BLOCK_RADIUS + 1) for bits in combinations(range(_block_bits()), n)]
+        self.flips = np.array(flips)
+
+    def near(self, prints: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of ``prints`` the places of the near ones, itself not among them."""
+        for words, keys in zip(prints.view(np.uint64), _block_keys(prints)):
+            asked = (keys[:, None] ^ self.flips).ravel()
+            start = self.starts[asked]
+            counts = self.starts[asked + 1] - start
+            total = int(counts.sum())
+            if 8 * total > len(self.words):  # comparing with all is quicker then
+                found = np.arange(len(self.words))
+            else:
+                some = np.flatnonzero(counts)
+                start, counts = start[some], counts[some]
+                found = np.unique(self.order[np.repeat(start - np.cumsum(counts) + counts, counts) + np.arange(total)])
+            differ = np.bitwise_count(self.words[found] ^ words).sum(1, dtype=np.int64)
+            yield found[(differ > 0) & (differ <= RADIUS)]
+
+
+def near_counts(queries: DataFrame, prints: DataFrame) -> DataFrame:
+    """For each fingerprint of ``queries``, how many others in ``prints(fingerprint, copies)`` differ in at most RADIUS bits.
+
+    Fingerprints are hexadecimal digits, each once in ``prints``. Returned are
+    fingerprint and near, without those that have none. The tables of the queries go to all
+    tasks, so that neither a pair of fingerprints nor a large group of near ones is
+    ever shuffled. The fingerprints without any bit set, of texts without words, are left out.
+    """
+    spark = queries.sparkSession
+    filled = f"fingerprint <> '{'0' * 16 * WORDS}'"
+    asked = saved(queries.where(filled).select("fingerprint").distinct(), "asked_fingerprints")
+    parts = asked.count() // MOST_QUERIES + 1
+
+    def search(tables: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows, near_search = tables.value
+            near = np.zeros(len(rows), np.int64)
+            for batch in batches:
+                for copies, found in zip(batch["copies"].to_pylist(), near_search.near(_rows(batch["fingerprint"].to_pylist()))):
+                    near[found] += copies
+            some = np.flatnonzero(near)
+            yield pa.RecordBatch.from_arrays([_hex(rows[some]), pa.array(near[some])], ["fingerprint", "near"])
+        return count
+
+    found = spark.createDataFrame([], "fingerprint string, near long")
+    for part in range(parts):
+        rows = _rows([r.fingerprint for r in asked.where(F.pmod(F.xxhash64("fingerprint"), F.lit(parts)) == part).collect()])
+        tables = spark.sparkContext.broadcast((rows, NearSearch(rows)))
+        found = found.union(prints.where(filled).select("fingerprint", "copies").mapInArrow(search(tables), "fingerprint string, near long"))
+    return found.groupBy("fingerprint").agg(F.sum("near").alias("near"))
 
 
 def fingerprint_report(docs: DataFrame, every: int = 20) -> DataFrame:
     """``compare_edits`` with n_near: for documents whose id is divisible by ``every``, how many others have an equal or near fingerprint; else null."""
     found = saved(compare_edits(docs), "fingerprints")
-    copies = found.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    copies = saved(found.groupBy("fingerprint").agg(F.count("*").alias("copies")), "fingerprint_copies")
     asked = found.where(F.col("doc_id") % every == 0).select("doc_id", "fingerprint")
-    near = near_fingerprints(asked, found).join(copies.withColumnRenamed("fingerprint", "other"), "other").groupBy("fingerprint").agg(F.sum("copies").alias("near"))
+    near = near_counts(asked, copies)
     counts = asked.select("fingerprint").distinct().join(copies, "fingerprint").join(near, "fingerprint", "left").select("fingerprint", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_near"))
     return found.join(counts, "fingerprint", "left").select(*found.columns, F.when(F.col("doc_id") % every == 0, F.col("n_near")).alias("n_near"))

@@ -203,6 +203,31 @@ def test_fingerprints_of_edited_texts_and_search(docs):
     assert len(rows) == len(texts)
 
 
+def test_near_search_finds_edited_copies(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(2000)]
+    rows = []
+    for i in range(60):
+        text = rng.choices(words, k=rng.choice((100, 300, 900)))
+        edited = list(text)
+        for at in range(20, len(text) - 20, 50):
+            edited[at] = "changed"
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(edited))]
+    found = simhash.fingerprint_report(spark.createDataFrame(rows, "doc_id long, text string"), every=1).collect()
+    assert sum(r.n_near == 1 for r in found) >= 0.98 * len(rows)
+
+
+def test_near_search_equals_a_scan():
+    rng = np.random.default_rng(7)
+    centres = rng.integers(0, 2, (400, 256), np.uint8)
+    flipped = np.repeat(centres, 5, 0) ^ (rng.random((2000, 256)) < rng.choice([0.02, 0.1, 0.15], (2000, 1)))
+    prints = np.packbits(flipped.astype(np.uint8), axis=1)
+    for some in (prints, np.concatenate([prints[:50]] * 2)):
+        for row, near in zip(some, simhash.NearSearch(some).near(some)):
+            differ = np.bitwise_count(some ^ row).sum(1, dtype=int)
+            assert near.tolist() == np.flatnonzero((differ > 0) & (differ <= simhash.RADIUS)).tolist()
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     rows = [(i, "w " * rng.randrange(0, 30), None if i % 10 == 0 else "big" if i % 10 < 8 else "small") for i in range(4000)]
