@@ -17,8 +17,13 @@ SHAPES = {
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 GATE = r"[A-Za-z0-9+/_-]{20}|(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]"
 HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+LOWER, LETTERS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+BASE36 = LOWER + "0123456789"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
+#: By alphabet, the symbols that make up most of ordinary strings: digits of numbers, frequent letters of words, and separators in names and paths.
+ORDINARY = {HEX: "0123456789", BASE32: "ETAOINSHRL", LOWER: "etaoinshrl", LETTERS: "etaoinshrlETAOINSHRL", BASE36: "etaoinshrl", BASE64: "etaoinshrlETAOINSHRL+/"}
+
 
 def _upper_tail(z: Column) -> Column:
     """About the share of a normal distribution above ``z``; off by less than 0.0002."""
@@ -28,14 +33,22 @@ def _upper_tail(z: Column) -> Column:
 def disorder_p_value(string: Column) -> Column:
     """How likely a random string of the same encoding looks as ordered as ``string``.
 
-    The encoding is inferred: hexadecimal, base 32, else base 64. The smallest
-    p-value of three tests counts, times three: a chi-squared test of equal use of
-    the alphabet, a runs test on the halves of the alphabet, and the correlation of
-    each symbol's place in the alphabet with that of the next.
+    The encoding is inferred: hexadecimal, base 32, letters alone, lower-case letters
+    and digits, else base 64. The smallest p-value of four tests counts, times four: a
+    chi-squared test of equal use of the alphabet, a binomial test of the share of
+    symbols that are frequent in ordinary words, paths and numbers, a runs test on
+    the halves of the alphabet, and the correlation of each symbol's place in the
+    alphabet with that of the next.
     """
-    encoded = F.when(string.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.struct(F.lower(string).alias("s"), F.lit(HEX).alias("alphabet"))).when(
-        string.rlike("^[A-Z2-7]+=*$"), F.struct(F.rtrim(string, F.lit("=")).alias("s"), F.lit(BASE32).alias("alphabet"))).otherwise(
-        F.struct(F.translate(F.rtrim(string, F.lit("=")), "-_", "+/").alias("s"), F.lit(BASE64).alias("alphabet")))
+    def encoding(symbols: Column, alphabet: str) -> Column:
+        return F.struct(symbols.alias("s"), F.lit(alphabet).alias("alphabet"), F.lit(ORDINARY[alphabet]).alias("ordinary"))
+
+    encoded = F.when(string.rlike("^([0-9a-f]+|[0-9A-F]+)$"), encoding(F.lower(string), HEX)).when(
+        string.rlike("^[A-Z2-7]+=*$"), encoding(F.rtrim(string, F.lit("=")), BASE32)).when(
+        string.rlike("^[a-z]+=*$"), encoding(F.rtrim(string, F.lit("=")), LOWER)).when(
+        string.rlike("^[A-Za-z]+=*$"), encoding(F.rtrim(string, F.lit("=")), LETTERS)).when(
+        string.rlike("^[a-z0-9]+=*$"), encoding(F.rtrim(string, F.lit("=")), BASE36)).otherwise(
+        encoding(F.translate(F.rtrim(string, F.lit("=")), "-_", "+/"), BASE64))
 
     def uniformity(e: Column) -> Column:
         symbols, n = F.length(e["alphabet"]), F.length(e["s"])
@@ -43,6 +56,11 @@ def disorder_p_value(string: Column) -> Column:
         free = 2 / (9 * (symbols - 1).cast("double"))
         return _upper_tail((F.pow((squares * symbols / n - n) / (symbols - 1), F.lit(1 / 3)) - 1 + free) / F.sqrt(free))
 
+    def wording(e: Column) -> Column:
+        n, share = F.length(e["s"]), F.length(e["ordinary"]) / F.length(e["alphabet"])
+        found = n - F.length(F.call_function("translate", e["s"], e["ordinary"], F.lit("")))
+        return _upper_tail(F.greatest(F.least((found - n * share - 0.5) / F.sqrt(n * share * (1 - share)), F.lit(8.0)), F.lit(0.0)))
+
     def order(e: Column) -> Column:
         places = F.transform(F.split(e["s"], ""), lambda c: F.call_function("instr", e["alphabet"], c) - (F.length(e["alphabet"]) + 1) / 2)
         return bound(F.struct(places.alias("x"), F.transform(places, lambda x: F.when(x > 0, 1).otherwise(0)).alias("half")), lambda v: F.least(runs(v["half"]), correlation(v["x"])))
@@ -61,7 +79,7 @@ def disorder_p_value(string: Column) -> Column:
         products = neighbours(x, F.lit(0.0), lambda a, b: (a * b).cast("double"))
         return 2 * _upper_tail(F.least(F.abs(products / F.greatest(spread, F.lit(1e-9))) * F.sqrt(F.size(x).cast("double")), F.lit(8.0)))
 
-    return bound(encoded, lambda e: F.least(F.lit(1.0), 3 * F.least(uniformity(e), order(e))))
+    return bound(encoded, lambda e: F.least(F.lit(1.0), 4 * F.least(uniformity(e), wording(e), order(e))))
 
 
 def _random_strings(text: Column, level: float) -> Column:
@@ -72,8 +90,6 @@ def _random_strings(text: Column, level: float) -> Column:
     length: the tests tell more about longer strings. At most about ``level`` of
     what is dismissed is random after all.
     """
-    mixed = F.filter(find_all(text, F.lit(CANDIDATE)), lambda m: m["match"].rlike("[0-9].*[0-9]") & m["match"].rlike("[A-Za-z]"))
-
     def judge(found: Column) -> Column:
         total = F.aggregate(found, F.lit(0.0), lambda total, m: total + F.length(m["match"]))
         scored = F.transform(found, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), (disorder_p_value(m["match"]) * total / F.size(found) / F.length(m["match"])).alias("p")))
@@ -84,7 +100,7 @@ def _random_strings(text: Column, level: float) -> Column:
         passed = F.transform(ranked, lambda p, i: F.when(p <= F.lit(level) * (i + 1) / F.size(scored), p).otherwise(F.lit(-1.0)))
         return F.coalesce(F.array_max(passed), F.lit(-1.0))
 
-    return bound(mixed, judge)
+    return bound(find_all(text, F.lit(CANDIDATE)), judge)
 
 
 def scan_secrets(docs: DataFrame, level: float = 0.05) -> DataFrame:

@@ -166,6 +166,18 @@ def test_secrets_and_random_strings(spark):
     assert (row[0].n_assign, row[0].n_access, row[0].n_hex, row[1].spans) == (1, 1, 1, "") and row[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_random_keys_of_any_symbols_are_found(spark):
+    # Made-up keys.
+    rng = random.Random(4)
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(rng.choices(symbols, k=k)) for symbols in (lower + upper, lower, lower + upper + "0123456789+/") for k in (20, 24, 32) for _ in range(100)]
+    ordinary = ["internationalization", "usr/share/doc/packages", "getElementsByTagNameNS", "the-long-and-ordinary-name", "INTERNATIONALIZATION", "MAX_CONNECTION_TIMEOUT", "12345678901234567890", "-" * 30, "Donaudampfschifffahrtsgesellschaft"]
+    rows = secret_scan.secret_report(spark.createDataFrame(list(enumerate(keys + ordinary)), "doc_id int, text string")).orderBy("doc_id").collect()
+    found = [r.spans != "" for r in rows]
+    assert all(sum(found[i : i + 100]) >= 90 for i in range(0, len(keys), 100))
+    assert [text for text, secret in zip(ordinary, found[len(keys) :]) if secret] == []
+
+
 def test_line_model_holds_out(spark):
     rng = random.Random(2)
     good = lambda: "\n".join(" ".join(rng.choices(WORDS, k=12)) + "." for _ in range(8))
