@@ -2,12 +2,14 @@
 
 A rule is matched against a text's lower-case words, joined by single spaces;
 punctuation is gone by then, so ``v2.0`` reads ``v2 0``. Each license has a
-keyword that its texts contain, a pattern for its name, one for its SPDX
-identifier and one for its address on the web ("" where it has none).
+pattern for its name, a keyword that is a word of all texts which that pattern
+matches, a pattern for its SPDX identifier and one for its address on the web (""
+where it has none). Names without a word in common stand in lines of their own.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 #: Phrases that are reported wherever they stand, with their labels.
@@ -71,7 +73,8 @@ ruby | ruby | ruby licen[cs]e | ruby | ruby lang org en about license
 postgresql | postgresql | postgresql licen[cs]e | postgresql | opensource org licenses postgresql
 unlicense | unlicense | the unlicense|unlicense org | unlicense | unlicense org
 wtfpl | wtfpl | wtfpl( licen[cs]e)? | wtfpl | wtfpl net
-beerware | beer | beer ?ware licen[cs]e|the beer ware license | beerware | people freebsd org phk license
+beerware | beerware | beerware licen[cs]e | |
+beerware | beer | beer ware licen[cs]e|the beer ware license | beerware | people freebsd org phk license
 json | json | json licen[cs]e | json | json org license
 vim | vim | vim licen[cs]e | vim | vimdoc sourceforge net htmldoc uganda license
 w3c | w3c | w3c software (notice and )?licen[cs]e | w3c | w3 org consortium legal 2015 copyright software and document license
@@ -86,7 +89,8 @@ openrail-m | openrail | (bigscience |creativeml )?openrail m?( licen[cs]e)? | |
 llama | llama | llama [234]( [0-9])? community licen[cs]e( agreement)? | | llama com llama[0-9]* license
 cc0-1 | cc0 | cc0( 1 0)?( universal)? | cc0 1 0 | creativecommons org publicdomain zero 1 0
 cc-by | by | cc by( [1-4] [05])? | cc by [1-4] [05] | creativecommons org licenses by [1-4] [05]
-cc-by-sa | sa | cc by sa( [1-4] [05])?|attribution share ?alike [1-4] [05] licen[cs]e | cc by sa [1-4] [05] | creativecommons org licenses by sa [1-4] [05]
+cc-by-sa | attribution | attribution share ?alike [1-4] [05] licen[cs]e | |
+cc-by-sa | sa | cc by sa( [1-4] [05])? | cc by sa [1-4] [05] | creativecommons org licenses by sa [1-4] [05]
 cc-by-nd | nd | cc by nd( [1-4] [05])? | cc by nd [1-4] [05] | creativecommons org licenses by nd [1-4] [05]
 cc-by-nc | nc | cc by nc( [1-4] [05])? | cc by nc [1-4] [05] | creativecommons org licenses by nc [1-4] [05]
 cc-by-nc-sa | sa | cc by nc sa( [1-4] [05])? | cc by nc sa [1-4] [05] | creativecommons org licenses by nc sa [1-4] [05]
@@ -102,7 +106,7 @@ public-domain | domain | (in|into|to) the public domain | | creativecommons org
 """
 
 #: Any text that a rule or phrase matches also matches this, in whatever case and punctuation.
-GATE = r"(?i)licen[cs]|gpl|spdx|creativecommons|opendatacommons|openrail|wtfpl|mozilla|boost|mariadb|sil[^0-9a-z]+org|coscl|eupl|eclipse|cc0|cc[^0-9a-z]+by|public[^0-9a-z]+domain"
+GATE = r"(?i)licen[cs]|gpl|spdx|creativecommons|opendatacommons|openrail|wtfpl|mozilla|boost|mariadb|sil[^0-9a-z]+org|coscl|eupl|eclipse|cc0|cc[^0-9a-z]+by|public[^0-9a-z]+domain|mit[^0-9a-z]+no[^0-9a-z]+attribution"
 
 
 @dataclass(frozen=True)
@@ -120,7 +124,7 @@ def license_rules() -> list[Rule]:
     """The phrases, then for each license its SPDX tag, its address and its name."""
     rules = [Rule(label, phrase.split()[-1], phrase, 0, 1.0) for phrase, label in PHRASES]
     for line in LICENSES.strip().splitlines():
-        label, keyword, name, spdx, address = (x.strip() for x in line.split(" | ")) if line.count(" | ") == 4 else (x.strip() for x in line.replace(" | |", " |  |").split(" | "))
+        label, keyword, name, spdx, address = (x.strip() for x in re.split(r" \|(?= |$)", line))
         rules += [Rule(label, "spdx", f"spdx license identifier (?:{spdx})", 1, 1.0)] if spdx else []
         rules += [Rule(label, address.split()[0], address, 2, 0.95)] if address else []
         rules.append(Rule(label, keyword, name, 3, 0.85))

@@ -109,6 +109,38 @@ def test_license_phrases_and_suppression(spark):
         (8, 2, 0, 4, "mit", "mit"), (6, 0, None, None, "", "apache-2"), (5, 0, None, None, "", "gpl-3"), (5, 1, 0, 0, "cc-by-nc", "cc-by-nc"), (0, 0, None, None, "", ""), (4, 0, None, None, "", "")]
 
 
+def matches_of(parsed):
+    """Texts that a parsed pattern matches: all alternatives, with and without what is optional, and two symbols of each class."""
+    texts = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            some = [chr(value)]
+        elif kind == "IN":
+            some = [chr(v if str(k) == "LITERAL" else v[0]) for k, v in value][:2]
+        elif kind == "BRANCH":
+            some = [t for branch in value[1] for t in matches_of(branch)]
+        elif kind == "SUBPATTERN":
+            some = matches_of(value[3])
+        else:
+            assert kind == "MAX_REPEAT"
+            some = [t * n for n in {value[0], max(value[0], 1)} for t in matches_of(value[2])]
+        texts = [a + b for a in texts for b in some]
+    return texts
+
+
+def test_all_matches_of_license_rules_pass_keyword_and_gate():
+    for rule in license_rules():
+        for text in matches_of(re._parser.parse(rule.pattern)):
+            assert re.fullmatch(rule.pattern, text) and f" {rule.keyword} " in f" {text} " and re.search(GATE, text), (rule.label, rule.keyword, text)
+
+
+def test_license_names_without_the_short_form(spark):
+    texts = ["Creative Commons Attribution-ShareAlike 3.0 License", "the Beerware License"]
+    rows = license_scan.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["cc-by-sa", "beerware"]
+
+
 def test_packing_places_every_token_once(docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
