@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.matches import bound, replace_all
 
-DATE = r"(?<![0-9A-Za-z])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9A-Za-z])"
+DAY = r"(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9A-Za-z])"
+DATE = rf"(?<![0-9A-Za-z]){DAY}"
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9A-Za-z.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])"
@@ -21,7 +22,7 @@ CARD = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{
 #: North American phone numbers, social security numbers, and national phone numbers with a leading 0.
 LOCAL = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?0[0-9]{2,4}(?:\) ?|[ -])[0-9]{3,4}[ -]?[0-9]{3,5}"
 #: International phone numbers have no fixed length; they end where another address, date or number begins.
-NEXT = rf"{OCTET}(?:\.{OCTET}){{3}}|[0-9]{{2,4}}[./-][0-9]{{2}}[./-][0-9]{{2}}|{CARD}|{LOCAL}"
+NEXT = rf"{OCTET}(?:\.{OCTET}){{3}}|[0-9]{{2,4}}[./-][0-9]{{2}}[./-][0-9]{{2}}|{DAY}|{CARD}|{LOCAL}"
 ABROAD = rf"\+[0-9](?:(?:(?: ?\(|\) ?|[ .-])(?!{NEXT}))?[0-9]){{7,14}}"
 NUMBER = rf"(?<![0-9A-Za-z])(?:{CARD}|{LOCAL}|{ABROAD})(?![0-9A-Za-z])"
 PERSONAL = f"{MAIL}|(?=[0-9+(])(?:{DATE}|{ADDRESS}|{NUMBER})"
@@ -84,14 +85,14 @@ def _address(match: Column, key: str) -> Column:
 
 
 def _date(match: Column, key: str) -> Column:
-    """Dates that exist get another date in the same notation; with slashes, the month is first unless only the day fits there."""
-    notations = F.when(match.contains("-"), F.array(F.lit("yyyy-MM-dd"))).when(match.contains("."), F.array(F.lit("dd.MM.yyyy"))).otherwise(F.array(F.lit("MM/dd/yyyy"), F.lit("dd/MM/yyyy")))
+    """Dates that exist get another date in the same order, with two digits for day and month; with slashes, the month is first unless only the day fits there."""
+    notations = F.when(match.contains("-"), F.array(F.lit("yyyy-M-d"))).when(match.contains("."), F.array(F.lit("d.M.yyyy"))).otherwise(F.array(F.lit("M/d/yyyy"), F.lit("d/M/yyyy")))
     fitting = F.filter(notations, lambda n: F.try_to_timestamp(match, n).isNotNull())
 
     def move(n: Column) -> Column:
         day = F.datediff(F.try_to_timestamp(match, n).cast("date"), F.lit(FIRST_DAY).cast("date"))
         mixed = _feistel(F.pmod(day, F.lit(DAYS[0])), F.floor(day / DAYS[0]), tuple(map(F.lit, DAYS)), key, F.lit("date"))
-        moved = bound(mixed, lambda m: F.call_function("date_format", F.date_add(F.lit(FIRST_DAY).cast("date"), (m["r"] * DAYS[0] + m["l"]).cast("int")), n))
+        moved = bound(mixed, lambda m: F.call_function("date_format", F.date_add(F.lit(FIRST_DAY).cast("date"), (m["r"] * DAYS[0] + m["l"]).cast("int")), F.regexp_replace(n, "([Md])", "$1$1")))
         return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), moved)
 
     return F.coalesce(bound(F.get(fitting, F.lit(0)), move), match)
@@ -101,7 +102,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in the column ``text`` replaced; other columns stay as they are.
 
     Replaced are payment card numbers with a right check digit, phone and social
-    security numbers in their usual notations, dates that exist, IPv4 addresses, and
+    security numbers in their usual notations, dates that exist (day and month in one or two digits), IPv4 addresses, and
     mail addresses (by a keyed name at an invalid domain). Other numbers, and null and empty texts, stay.
     """
     mail = lambda m: F.concat(F.substring(F.sha2(F.concat(F.lit(key + ":"), F.lower(m)), 256), 1, 12), F.lit("@mail.invalid"))

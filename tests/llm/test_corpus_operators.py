@@ -297,9 +297,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"Call \+1 \(\d{3}\) \d{3}-\d{4} or \d{4} \d{4} \d{4} \d{4} on \d{4}-\d\d-\d\d, .*", out[0])
 
 
+def test_dates_with_single_digits_are_replaced_and_linked(spark):
+    pairs = [("3/4/1985", "03/04/1985"), ("4.3.1985", "04.03.1985"), ("2024-2-8", "2024-02-08"), ("31/1/1985", "31/01/1985")]
+    texts = [f"born {date}." for pair in pairs for date in pair] + ["not 2024-2-30 or 13/13/1985"]
+    out = [r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").orderBy("doc_id").collect()]
+    assert out[:-1:2] == out[1::2] and not set(out[:-1]) & set(texts) and out[-1] == texts[-1]
+
+
 def test_personal_data_side_by_side(spark):
     # All made up; the card numbers only have right check digits.
-    values = ["+1 (555) 123-4567", "4111111111111111", "4111 1111 1111 1111", "10.20.30.40", "2024-02-28", "+49 30 1234567", "123-45-6789", "a.b@c.example.com", "030 1234 5678", "12/31/1999"]
+    values = ["+1 (555) 123-4567", "4111111111111111", "4111 1111 1111 1111", "10.20.30.40", "2024-02-28", "+49 30 1234567", "123-45-6789", "a.b@c.example.com", "030 1234 5678", "12/31/1999", "3/4/1985", "4.3.1985", "2024-2-8"]
     texts = values + [f"{a} {b}" for a in values for b in values] + ["2019 2020 2021 2022", "12 of 4000 and 3.5"]
     out = [r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").orderBy("doc_id").collect()]
     alone = dict(zip(values, out))
