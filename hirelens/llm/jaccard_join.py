@@ -145,12 +145,19 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _signature_rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The signatures of each different set, once for each task that has it."""
     def enumerate_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             for _, texts in text_slices(batch["text"]):
                 values, offsets = ngram_sets(texts, n)
+                digests, sizes = segment_sums(mix(values), offsets).view(np.int64), np.diff(offsets)
+                new = np.zeros(len(digests), bool)
+                for i, digest in enumerate(digests.tolist()):
+                    new[i] = digest not in seen
+                    seen.add(digest)
+                values, digests, offsets = values[np.repeat(new, sizes)], digests[new], np.concatenate([[0], np.cumsum(sizes[new])])
                 found, owner, step = signatures(values, offsets, percent)
-                digests = segment_sums(mix(values), offsets).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(digests[owner]), pa.array(step)], ["signature", "digest", "step"])
 
     return docs.select("text").mapInArrow(enumerate_signatures, "signature long, digest long, step long")
@@ -202,9 +209,10 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sets = saved(describe_sets(docs, n, percent), "ngram_sets")
     classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("shares").alias("shares"), *(F.first(x).alias(x) for x in by_step[0] + by_step[1]))
     group = "over (partition by signature)"
-    shared = (_signature_rows(docs, n, percent)
+    # Copies are dropped before the window, in the shuffle that it needs anyway.
+    shared = (_signature_rows(docs, n, percent).repartition("signature").distinct()
               .select("signature", "digest", "step", F.expr(f"min(digest) {group}").alias("low"), F.expr(f"max(digest) {group}").alias("high"))
-              .where("low <> high").select("signature", "digest", "step").distinct())
+              .where("low <> high").select("signature", "digest", "step"))
     sketch = [F.when(F.col("step") == 0, F.col(own)).otherwise(F.col(next_)).alias(x) for x, own, next_ in zip(names, *by_step)]
     members = saved(shared.join(classes, "digest").select("signature", "node", "size", "shares", *sketch), "signature_members")
 

@@ -81,6 +81,12 @@ def test_similar_groups_equal_all_pairs(docs, n, percent):
     assert {r.doc_id for r in jaccard_join.without_similar(docs, n, percent).collect()} == {i for i in sets if group[i] == i}
 
 
+def test_copies_bring_their_signatures_once(spark):
+    text = " ".join(random.Random(3).choices(WORDS, k=200))
+    rows = lambda copies: jaccard_join._signature_rows(spark.createDataFrame([(text,)] * copies, "text string").coalesce(1), 5, 80).count()
+    assert rows(50) == rows(1) > 0
+
+
 def test_long_texts_link_just_at_the_threshold(spark):
     rng, rows, expected = random.Random(3), [], {}
     for i, edits in enumerate((20, 60, 86, 88, 90, 100, 200)):
