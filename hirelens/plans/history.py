@@ -184,8 +184,14 @@ def build_posting_history(spark: SparkSession, raw: DataFrame, history_path: str
         target = history_path
     else:
         updates = new_history_rows(staged, existing)
-        # Updates are newer than every stored row, so none can match one.
-        merged = updates if existing is None else align_columns(_without_partition(existing), updates)
+        if existing is None:
+            merged = updates
+        elif existing.agg(F.max("scraped_at")).first()[0] is None:
+            # Without a mark nothing was filtered, so updates can match stored rows without a time.
+            merged = merge_upsert(_without_partition(existing), updates, HISTORY_KEY)
+        else:
+            # Updates are newer than every stored row, so none can match one.
+            merged = align_columns(_without_partition(existing), updates)
         # A new table: never replace whatever may already be at output_path.
         write_history(merged, output_path, mode="errorifexists")
         target = output_path

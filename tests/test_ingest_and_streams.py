@@ -168,6 +168,14 @@ def test_history_rerun_adds_nothing(spark, tmp_path):
     assert first == second == H.run_build_posting_history(spark, data_dir).count()
 
 
+def test_history_without_times_is_replaced_not_repeated(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    raw = read_table(spark, data_dir, "raw_jobs").withColumn("source_ingest_timestamp", F.lit(None).cast("timestamp"))
+    paths = [str(tmp_path / name) for name in ("none", "first", "second")]
+    first = H.build_posting_history(spark, raw, paths[0], output_path=paths[1]).count()
+    assert H.build_posting_history(spark, raw, paths[1], output_path=paths[2]).count() == first > 0
+
+
 def test_backfill_append_path_equals_daily_replay(spark, tmp_path):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     raw = read_table(spark, data_dir, "raw_jobs")
