@@ -125,9 +125,12 @@ class LineModel:
 
 
 def fit_line_model(pieces: list[np.ndarray], labels: np.ndarray, rounds: int = 150, penalty: float = 1e-4) -> LineModel:
-    """Fit the chain to pieces of lines by the likelihood of their labels; all lines of a piece have its text's label."""
+    """Fit the chain to pieces of lines by the likelihood of their labels; all lines of a piece have its text's label.
+
+    Without pieces, the model labels every line as content.
+    """
     if not pieces:
-        return LineModel(np.zeros(11), np.zeros((2, 2)))
+        return LineModel(np.eye(11)[0], np.zeros((2, 2)))
     longest = max(map(len, pieces))
     x = np.zeros((longest, len(pieces), pieces[0].shape[1]))
     real = np.zeros((longest, len(pieces)), bool)
@@ -160,7 +163,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, most_documents: int = 20
     """Fit the line model to the documents that ``labels(doc_id, quality)`` calls good (1) or bad (0).
 
     At most ``most_documents`` labelled documents are used, chosen by a hash of
-    their ids, and of them at most MOST_PIECES pieces of PIECE lines.
+    their ids, and of them at most MOST_PIECES pieces of PIECE lines. If no document is labelled, all lines count
+    as content, and only the rules on words and repetition reject texts.
     """
     chosen = labels.where("doc_id is not null and quality is not null").select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
 

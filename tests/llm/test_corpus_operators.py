@@ -227,6 +227,13 @@ def test_line_model_holds_out(spark):
     assert sum(kept == bool(i % 2) for i, kept in held.items()) >= 0.95 * len(held)
 
 
+def test_without_labels_only_the_rules_reject(spark):
+    docs = spark.createDataFrame([(1, "\n".join(f"word{i} other{i} third{i} last{i}." for i in range(20))), (2, "too short"), (3, "again and again " * 50)], "doc_id long, text string")
+    for labels in ([], [(99, 1)]):
+        model = line_labels.train_on_labels(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert [r.doc_id for r in line_labels.keep_good(docs, model).collect()] == [1]
+
+
 def test_viterbi_finds_the_best_path():
     rng = np.random.default_rng(4)
     model = line_labels.LineModel(np.array([1.0]), rng.normal(size=(2, 2)))
