@@ -205,8 +205,8 @@ def parse_documents(files: DataFrame, root: str, text_col: str = "value",
         F.when(F.col("_is_array"), F.to_json("_d")).otherwise(F.col("_text")).alias("raw_data"))
 
 
-def landing_files(reader, root: str) -> DataFrame:
-    """Whole landed ``*.json`` files under ``root`` (batch or stream reader)."""
+def landing_files(reader, root: str | list[str]) -> DataFrame:
+    """Whole landed ``*.json`` files under a folder, or several for a batch (batch or stream reader)."""
     return (reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
             .text(root, wholetext=True)
             .select("value", F.col("_metadata.file_path").alias("_path")))
@@ -236,11 +236,15 @@ def append_unloaded(docs: DataFrame, raw_path: str, loaded_at: dt.datetime | Non
     names = raw_table(docs.sparkSession, raw_path).select("file_name")
     if loaded is not None:
         names = names.unionByName(loaded.select("file_name"))
-    new = docs.join(names.distinct(), "file_name", "left_anti").select(
+    unloaded(docs, names, loaded_at).write.mode("append").parquet(raw_path)
+    return loaded_at
+
+
+def unloaded(docs: DataFrame, names: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Rows for the raw table of documents whose ``file_name`` is not in ``names``."""
+    return docs.join(names.distinct(), "file_name", "left_anti").select(
         "file_name", "source_ingest_timestamp",
         F.lit(loaded_at).cast("timestamp_ntz").alias("load_timestamp"), "raw_data")
-    new.write.mode("append").parquet(raw_path)
-    return loaded_at
 
 
 def bulk_load(spark: SparkSession, landing_root: str, raw_path: str,

@@ -1,16 +1,22 @@
 """Publishing tables and views.
 
-``publish_table`` writes a table as a new version folder and then moves a
+``publish_tables`` writes a table as a new version folder and then moves a
 small ``_CURRENT`` pointer to it; readers resolve the pointer, so a run that
 fails part-way leaves the previous version readable, and a published version
-is replaced as a whole.  ``materialize`` offers the two plain forms: a
-session view, or a catalog table replaced in full.
+is replaced as a whole.  A version may consist of several folders:
+``publish_rows`` writes only the new rows and points to the folders before and
+theirs, so a growing table is extended in one step and never half.  Old
+versions stay for readers that still use them; ``unused_folders`` lists what
+can be removed.  ``materialize`` offers the two plain forms: a session view, or
+a catalog table replaced in full.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
 POINTER = "_CURRENT"
@@ -29,31 +35,55 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def set_current(root: str, name: str, version_path: str) -> None:
-    """Point ``name`` at ``version_path`` (write a temp file, then rename)."""
+def set_current(root: str, name: str, *version_paths: str) -> None:
+    """Point ``name`` at the given folders (write a temp file, then rename)."""
     filesystem, base = _fs(f"{root.rstrip('/')}/{name}")
     target = f"{base}/{POINTER}"
     tmp = f"{target}.{uuid.uuid4().hex}.tmp"
     with filesystem.open_output_stream(tmp) as out:
-        out.write(version_path.rsplit("/", 1)[-1].encode("utf-8"))
+        out.write("\n".join(path.rsplit("/", 1)[-1] for path in version_paths).encode("utf-8"))
     filesystem.move(tmp, target)
 
 
-def current_path(root: str, name: str) -> str | None:
+def current_paths(root: str, name: str) -> list[str]:
+    """The folders of the current version, oldest first; none before the first."""
     filesystem, base = _fs(f"{root.rstrip('/')}/{name}")
     try:
         with filesystem.open_input_stream(f"{base}/{POINTER}") as f:
-            version = f.read().decode("utf-8").strip()
-    except (FileNotFoundError, OSError):
-        return None
-    return f"{root.rstrip('/')}/{name}/{version}"
+            folders = f.read().decode("utf-8").split()
+    except FileNotFoundError:
+        return []
+    return [f"{root.rstrip('/')}/{name}/{folder}" for folder in folders]
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    path = current_path(root, name)
-    if path is None:
+    """The current version; columns that a folder lacks are NULL there."""
+    paths = current_paths(root, name)
+    if not paths:
         raise FileNotFoundError(f"no published version of {name} under {root}")
-    return spark.read.parquet(path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [spark.read.parquet(p) for p in paths])
+
+
+def publish_rows(df: DataFrame, root: str, name: str) -> bool:
+    """Extend the published table by ``df``; false if ``df`` has no rows.
+
+    Only the new rows are written, and readers see all of them or none.  One
+    writer at a time."""
+    path = write_version(df, root, name)
+    if df.sparkSession.read.schema(df.schema).parquet(path).isEmpty():
+        return False
+    set_current(root, name, *current_paths(root, name), path)
+    return True
+
+
+def unused_folders(root: str, name: str) -> list[str]:
+    """Folders of ``name`` that the current version does not use: old versions
+    and those of failed runs.  Whoever runs the warehouse can remove them once
+    no reader or writer uses them."""
+    filesystem, base = _fs(f"{root.rstrip('/')}/{name}")
+    used = {path.rsplit("/", 1)[-1] for path in current_paths(root, name)}
+    return sorted(f"{root.rstrip('/')}/{name}/{info.base_name}" for info in filesystem.get_file_info(FileSelector(base, allow_not_found=True))
+                  if info.base_name.startswith("v=") and info.base_name not in used)
 
 
 def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:

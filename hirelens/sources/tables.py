@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.session import new_run_dir
+
 POSTING_TABLES = ("job_history", "raw_jobs", "job_responses", "ingest_runs",
                   "skill_lookup", "skill_exclusions")
 
@@ -31,3 +33,11 @@ def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
              for info in filesystem.get_file_info(pafs.FileSelector(root))
              if info.base_name.endswith(".parquet")]
     return sorted(names)
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the shared workspace and read back: it
+    is computed once, and a lost executor costs no earlier step."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
