@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.llm import jaccard_join, license_scan, line_labels, mixing, packing, pseudonyms, secret_scan, simhash, url_filter, warc
+from hirelens.llm import byte_pairs, jaccard_join, license_scan, line_labels, mixing, packing, pseudonyms, secret_scan, simhash, token_alignment, url_filter, warc
 
 #: Address prefixes with fixed verdicts: a host, which stands for its subdomains too, and the beginning of a path.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -18,9 +18,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    """The vocabulary for packing, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names; the one for packing by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +78,13 @@ def pseudonym_key(spark: SparkSession) -> str:
 def run_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with personal numbers, dates and addresses replaced."""
     return pseudonyms.pseudonymize(table(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
+def run_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the documents with a byte-level vocabulary and decode them again."""
+    return byte_pairs.encoding_report(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the documents' tokens in a byte-level and a piece vocabulary correspond."""
+    return token_alignment.alignment_report(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
