@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.llm import byte_pairs, jaccard_join, license_scan, line_labels, mixing, packing, pseudonyms, secret_scan, simhash, token_alignment, url_filter, warc
+from hirelens.llm import byte_pairs, jaccard_join, lexical_search, license_scan, line_labels, mixing, packing, pseudonyms, secret_scan, simhash, token_alignment, url_filter, warc
 
 #: Address prefixes with fixed verdicts: a host, which stands for its subdomains too, and the beginning of a path.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -88,3 +88,8 @@ def run_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the documents' tokens in a byte-level and a piece vocabulary correspond."""
     return token_alignment.alignment_report(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def run_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find benchmark passages in the corpus."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
