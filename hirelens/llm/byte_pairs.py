@@ -27,7 +27,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: Bytes up to which a word's steps are kept; longer ones are overwritten in place.
 SHORT = 32
 #: Bytes of words merged in one query, and words remembered before starting over; both bound a worker's memory.
-QUERY_BYTES, MOST_WORDS = 1 << 20, 1_000_000
+QUERY_BYTES, MOST_WORDS = 1 << 18, 500_000
 
 # All pairs of tokens that make a third. A merge is "early" if it can give rise to one of a lower rank that was not there before.
 MERGES = """
@@ -114,7 +114,8 @@ class BytePairs:
         return self.db.sql(sql).to_arrow_table()
 
     def forget(self) -> None:
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, int] = {}  # places in ``first``, where the ids of each begin in ``ids``
+        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def merge(self, words: list[bytes]) -> list[np.ndarray]:
         """The ids of each word, taken as a whole."""
@@ -143,13 +144,15 @@ class BytePairs:
         split = [SPLIT.findall(data[groups.start[at[i]] : groups.end[at[i]]].decode()) for i in new]
         words = dict.fromkeys(word for some in split for word in some)
         ids = dict(zip(words, self.merge([word.encode() for word in words])))
-        self.known.update((keys[i], np.concatenate([ids[word] for word in some]) if len(some) > 1 else ids[some[0]]) for i, some in zip(new, split))
-        found = [self.known[key] for key in keys]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        first, size = (np.cumsum(sizes) - sizes)[inverse], sizes[inverse]
+        found = [ids[word] for some in split for word in some]
+        ends = np.cumsum([0, *map(len, found)])[np.cumsum([len(some) for some in split], dtype=np.int64)]
+        self.known.update(zip((keys[i] for i in new), range(len(self.known), len(self.known) + len(new))))
+        self.first = np.append(self.first, self.first[-1] + ends)
+        self.ids = np.concatenate([self.ids, *found])
+        place = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[inverse]
+        first, size = self.first[place], self.first[place + 1] - self.first[place]
         before = np.concatenate([[0], np.cumsum(size)])
-        every = np.concatenate([np.zeros(0, np.uint32), *found])
-        return every[np.repeat(first - before[:-1], size) + np.arange(before[-1])], before[groups.of]
+        return self.ids[np.repeat(first - before[:-1], size) + np.arange(before[-1])], before[groups.of]
 
     def decode(self, ids: np.ndarray, of: np.ndarray) -> pa.Array:
         """The bytes of each text from its ids."""
@@ -194,7 +197,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     return _map(docs.select(F.col("doc_id").cast("long"), "text"), encode, "ids")
 
 
-def decode_ids(encoded: DataFrame, ranks: str, most: int = 1 << 19) -> DataFrame:
+def decode_ids(encoded: DataFrame, ranks: str, most: int = 1 << 18) -> DataFrame:
     """Add ``decoded``, the text's bytes, to rows of ``encode_texts``; about ``most`` ids are decoded together."""
     def decode(batch: pa.RecordBatch) -> Iterator[tuple]:
         column = batch["ids"].cast(pa.large_binary())
