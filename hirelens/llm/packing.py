@@ -141,6 +141,30 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> Da
     return pack(saved(token_pieces(docs, vocabulary, length), "token_pieces"), length)
 
 
+def training_sequences(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
+    """Sequences to train on, of at most ``length`` tokens: sequence_id, n_tokens, ids (little-endian unsigned 16-bit
+    integers in order, not padded) and parts, the pieces in order: doc_id, start and length.
+
+    Every row of ``docs(doc_id, text)`` is packed, so a document that a mix takes three
+    times appears three times; the ids travel with their piece, not by doc_id.
+    """
+    pieces = token_pieces(docs, vocabulary, length, with_ids=True)
+    placed = pack(saved(pieces.mapInArrow(_narrow, pieces.schema), "token_pieces"), length)
+    parts = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("parts"))
+    return parts.select("sequence_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, x: n + x["length"]).alias("n_tokens"),
+                        F.unhex(F.array_join(F.transform("parts", lambda x: F.hex(x["ids"])), "")).alias("ids"),
+                        F.transform("parts", lambda x: F.struct(x["doc_id"].alias("doc_id"), x["start"].alias("start"), x["length"].alias("length"))).alias("parts"))
+
+
+def _narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids of 16 instead of 32 bits, which is enough for vocabularies of up to 65,536 tokens."""
+    for batch in batches:
+        wide = [np.frombuffer(x, "<u4") for x in batch["ids"].to_pylist()]
+        if any(x.max() > 0xFFFF for x in wide):
+            raise ValueError("the vocabulary has ids beyond 16 bits")
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array([x.astype("<u2").tobytes() for x in wide], pa.binary()))
+
+
 def packed_sequences(docs: DataFrame, placed: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
     """The sequences themselves, as sequence_id and the ids in order: little-endian 32-bit integers, not padded.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from hirelens.llm import byte_pairs, jaccard_join, lexical_search, license_scan,
 
 #: Address prefixes with fixed verdicts: a host, which stands for its subdomains too, and the beginning of a path.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
-#: Session setting with the key of pseudonyms. Without one, pseudonyms can be computed by anyone who knows this code.
+#: Session setting with the secret key of pseudonyms, for those that must stay the same over several runs.
 PSEUDONYM_KEY = "hirelens.pseudonym.key"
 
 
@@ -72,7 +73,10 @@ def run_source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY, "hirelens")
+    """The session's key; a session without one draws a random key and keeps it."""
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
 
 
 def run_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

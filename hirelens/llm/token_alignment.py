@@ -24,7 +24,7 @@ from hirelens.llm.storage import saved
 from hirelens.llm.token_ids import BYTE_CHARS
 
 #: Pairs with at least this share of all links are looked up without a shuffle. So there are at most 1 / SHARE of them.
-SHARE = 1e-5
+SHARE = 1e-6
 #: Texts aligned together, by characters; bounds a worker's memory.
 TOGETHER = 1 << 19
 
@@ -182,7 +182,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
 
 def link_measures(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per distinct text, the sum of its links' counts and how many of its links are best: ``(text_sha256, n_best, count_sum)``.
+    """Per distinct text, the sum of its links' counts and how many of its links are best: ``(text, n_best, count_sum)``.
 
     Few pairs make up most links. Those with a share of at least SHARE are looked up
     where the texts lie; only the links of other pairs are shuffled, counted per text.
@@ -193,17 +193,17 @@ def link_measures(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, links in zip(batch["text_sha256"].to_pylist(), batch["links"].to_pylist()):
+            for key, links in zip(batch["text"].to_pylist(), batch["links"].to_pylist()):
                 found, times = np.unique(np.frombuffer(links, "<u4").astype(np.int64), return_counts=True)
                 at = np.minimum(np.searchsorted(pairs, found), max(len(pairs) - 1, 0))
                 known = pairs[at] == found if len(pairs) else np.zeros(len(found), bool)
                 at, rare = at[known], found[~known]
                 rows = [np.append(rare, -1), np.append(times[~known], 0), np.append(np.zeros(len(rare), np.int64), (times[known] * is_best[at]).sum()), np.append(np.zeros(len(rare), np.int64), (times[known] * count[at]).sum())]
-                yield pa.RecordBatch.from_arrays([pa.array([key] * (len(rare) + 1)), *(pa.array(x.astype(np.int64)) for x in rows)], ["text_sha256", "pair", "times", "n_best", "count_sum"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rare) + 1, key)), *(pa.array(x.astype(np.int64)) for x in rows)], ["text", "pair", "times", "n_best", "count_sum"])
 
-    rows = saved(aligned.select("text_sha256", "links").mapInArrow(run, "text_sha256 string, pair long, times long, n_best long, count_sum long"), "links")
-    rare = rows.where("pair >= 0").join(counts, "pair").select("text_sha256", (F.col("times") * F.col("is_best").cast("long")).alias("n_best"), (F.col("times") * F.col("count")).alias("count_sum"))
-    return rows.where("pair < 0").select("text_sha256", "n_best", "count_sum").union(rare).groupBy("text_sha256").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    rows = saved(aligned.select("text", "links").mapInArrow(run, "text long, pair long, times long, n_best long, count_sum long"), "links")
+    rare = rows.where("pair >= 0").join(counts.where(F.col("count") < F.lit(total * SHARE)), "pair").select("text", (F.col("times") * F.col("is_best").cast("long")).alias("n_best"), (F.col("times") * F.col("count")).alias("count_sum"))
+    return rows.where("pair < 0").select("text", "n_best", "count_sum").union(rare).groupBy("text").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
 def alignment_report(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -211,8 +211,8 @@ def alignment_report(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
     Null and empty texts, and those that a vocabulary cannot give back, have zeros and an empty digest.
     """
-    aligned = saved(align_texts(docs, path_a, path_b), "aligned_texts")
-    measures = aligned.drop("links", "copies").join(link_measures(aligned, saved(pair_counts(aligned), "pair_counts")), "text_sha256", "left")
+    aligned = saved(align_texts(docs, path_a, path_b).withColumn("text", F.monotonically_increasing_id()), "aligned_texts")
+    measures = aligned.drop("links", "copies").join(link_measures(aligned, saved(pair_counts(aligned), "pair_counts")), "text", "left")
     keys = docs.select(F.col("doc_id").cast("long"), F.sha2("text", 256).alias("text_sha256"))
     numbers = [F.coalesce(x, F.lit(0).cast("long")).alias(x) for x in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]
     return keys.join(measures, "text_sha256", "left").select("doc_id", *numbers, F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"))
