@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept, as ``(spark, docs,
-data_dir)``, and returns them with the columns of ``documents``; the last returns the
-places of their tokens. Between stages the documents are written as Parquet, so a
+data_dir)``, and returns them with the columns of ``documents``; the last returns
+token sequences. Between stages the documents are written as Parquet, so a
 stage can be repeated alone.
 """
 
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences."""
-    return packing.pack_documents(docs, vocabulary())
+    """The documents' tokens as sequences to train on; a document that the mix takes several times is in several places."""
+    return packing.training_sequences(docs, vocabulary())
 
 
 STAGES = [
