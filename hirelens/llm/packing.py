@@ -34,12 +34,12 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, with_ids: bool = False, ids_type: str = "<u4") -> DataFrame:
     """Tokenize ``docs(doc_id, text)`` and cut each document into pieces of ``length`` ids and a rest.
 
     Each document ends with the id END; null text has only that. Returns doc_id,
     start, length, ids_crc32 (of the ids as little-endian 32-bit integers) and
-    doc_tokens, and the ids in that form ``with_ids``. ``vocabulary`` is the path of
+    doc_tokens, and ``with_ids`` the ids as integers of ``ids_type``. ``vocabulary`` is the path of
     a tokenizer file that every executor can read.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +53,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, with_id
                     own = np.append(ids[of[i] : of[i + 1]], np.uint32(END)).astype("<u4")
                     for start in range(0, len(own), length):
                         piece = own[start : start + length].tobytes()
-                        for column, value in zip(columns, (doc_ids[row + i], start, len(piece) // 4, zlib.crc32(piece), len(own), piece if with_ids else None)):
+                        for column, value in zip(columns, (doc_ids[row + i], start, len(piece) // 4, zlib.crc32(piece), len(own), own[start : start + length].astype(ids_type).tobytes() if with_ids else None)):
                             column.append(value)
                 arrays = [*(pa.array(x, pa.int64()) for x in columns[:5]), *([pa.array(columns[5], pa.binary())] if with_ids else [])]
                 yield pa.RecordBatch.from_arrays(arrays, names)
@@ -146,25 +146,16 @@ def training_sequences(docs: DataFrame, vocabulary: str, length: int = LENGTH) -
     integers in order, not padded) and parts, the pieces in order: doc_id, start and length.
 
     Every row of ``docs(doc_id, text)`` is packed, so a document that a mix takes three
-    times appears three times; the ids travel with their piece, not by doc_id.
+    times appears three times; the ids travel with their piece, not by doc_id. The
+    vocabulary must not have more than 65,536 tokens.
     """
-    pieces = token_pieces(docs, vocabulary, length, with_ids=True)
-    placed = pack(saved(pieces.mapInArrow(_narrow, pieces.schema), "token_pieces"), length)
+    placed = pack(saved(token_pieces(docs, vocabulary, length, with_ids=True, ids_type="<u2"), "token_pieces"), length)
     parts = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("parts"))
     return parts.select("sequence_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, x: n + x["length"]).alias("n_tokens"),
                         F.unhex(F.array_join(F.transform("parts", lambda x: F.hex(x["ids"])), "")).alias("ids"),
                         F.transform("parts", lambda x: F.struct(x["doc_id"].alias("doc_id"), x["start"].alias("start"), x["length"].alias("length"))).alias("parts"))
 
 
-def _narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ids of 16 instead of 32 bits, which is enough for vocabularies of up to 65,536 tokens."""
-    for batch in batches:
-        wide = [np.frombuffer(x, "<u4") for x in batch["ids"].to_pylist()]
-        if any(x.max() > 0xFFFF for x in wide):
-            raise ValueError("the vocabulary has ids beyond 16 bits")
-        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array([x.astype("<u2").tobytes() for x in wide], pa.binary()))
-
-
 def packed_sequences(docs: DataFrame, placed: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
     """The sequences themselves, as sequence_id and the ids in order: little-endian 32-bit integers, not padded.
 
