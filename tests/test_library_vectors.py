@@ -49,11 +49,15 @@ def test_width_bucket_edges(spark):
     assert [(r.bucket, r.row_count) for r in got] == [(0, 1), (1, 1), (3, 1), (5, 2)]
 
 
-def test_haversine_paris_amsterdam(spark):
-    df = spark.createDataFrame([(48.864716, 2.349014, 52.379189, 4.899431)], "a double, b double, c double, d double")
+def test_distance_of_madrid_and_rome(spark):
+    a, b, c, d = 40.4168, -3.7038, 41.9028, 12.4964
+    # The spherical law of cosines gives the same arc.
+    cosine = math.sin(math.radians(a)) * math.sin(math.radians(c)) + math.cos(math.radians(a)) * math.cos(math.radians(c)) * math.cos(math.radians(d - b))
+    miles = 3961 * math.acos(cosine)
+    df = spark.createDataFrame([(a, b, c, d)], "a double, b double, c double, d double")
     mi, km = df.select(R.geo_distance(df, "a", "b", "c", "d", "mi"),
                        R.geo_distance(df, "a", "b", "c", "d", "km")).first()
-    assert round(mi) == 267 and round(km) == 430
+    assert abs(mi - miles) < 1e-3 and abs(km - miles * 1.60934) < 1e-3
     with pytest.raises(ValueError):
         R.geo_distance(df, "a", "b", "c", "d", "furlong")
 
