@@ -22,6 +22,9 @@ from hirelens.sources.tables import read_table
 # Posting keys in the API payload that are copied as text under the same name.
 TEXT_FIELDS = ("job_id", "job_uid", "job_title", "job_publisher", "employer_name",
                "job_description", "job_city", "job_state", "job_country")
+# All posting keys that staging reads.
+PAYLOAD_KEYS = TEXT_FIELDS + ("job_min_salary", "job_max_salary", "job_salary_string", "job_salary_period",
+                              "job_posted_at_datetime_utc", "job_employment_type", "job_is_remote", "job_apply_link")
 
 STAGED_COLUMNS = (
     "file_name", "source_ingest_timestamp", "load_timestamp", "search_query",

@@ -206,9 +206,17 @@ FROM (SELECT DISTINCT skill_name, skill_category FROM skill_lookup
       WHERE skill_name IS NOT NULL AND trim(skill_name, ' ') <> '')
 """
 
-# Matches per history text before exclusions; RE2 has no lookbehind, so the
-# word boundary consumes the neighbouring character instead.
-_MATCHES_SQL = """
+# Whether text t holds match_text; RE2 has no lookbehind, so the word boundary
+# consumes the neighbouring character instead.
+_MATCH_CONDITION_SQL = """
+    CASE WHEN {type} = 'standard'
+         THEN regexp_matches(lower(t),
+                '(?s)(^|[^A-Za-z0-9_])(' || lower(match_text) || ')([^A-Za-z0-9_]|$)')
+         ELSE regexp_matches(t,
+                '(?s)(^|[^A-Za-z0-9_])(' || match_text || ')([^A-Za-z0-9_]|$)') END"""
+
+# Matches per history text before exclusions.
+_MATCHES_SQL = f"""
 WITH tax AS (
   SELECT DISTINCT skill_name, match_text, match_type FROM skill_lookup
   WHERE match_text IS NOT NULL AND match_type IN ('standard', 'contextual')),
@@ -216,12 +224,7 @@ docs AS (
   SELECT DISTINCT job_posting_sk, job_description AS t FROM job_history
   WHERE job_description IS NOT NULL),
 m AS (
-  SELECT DISTINCT d.job_posting_sk, d.t, tax.skill_name FROM docs d JOIN tax ON
-    CASE WHEN tax.match_type = 'standard'
-         THEN regexp_matches(lower(d.t),
-                '(?s)(^|[^A-Za-z0-9_])(' || lower(tax.match_text) || ')([^A-Za-z0-9_]|$)')
-         ELSE regexp_matches(d.t,
-                '(?s)(^|[^A-Za-z0-9_])(' || tax.match_text || ')([^A-Za-z0-9_]|$)') END)
+  SELECT DISTINCT d.job_posting_sk, d.t, tax.skill_name FROM docs d JOIN tax ON {_MATCH_CONDITION_SQL.format(type="match_type")})
 """
 
 MATCH_TAXONOMY_SQL = _MATCHES_SQL + """
