@@ -10,8 +10,8 @@ from hirelens.llm.matches import bound, find_all
 #: kind -> pattern, group whose length counts, least length. In this order at equal starts.
 SHAPES = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]+", 0, 24),
+    "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 #: A string long enough for the tests; only texts with one, or with an assignment, are looked at closely.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
@@ -21,8 +21,14 @@ LOWER, LETTERS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdef
 BASE36 = LOWER + "0123456789"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
-#: By alphabet, the symbols that make up most of ordinary strings: digits of numbers, frequent letters of words, and separators in names and paths.
-ORDINARY = {HEX: "0123456789", BASE32: "ETAOINSHRL", LOWER: "etaoinshrl", LETTERS: "etaoinshrlETAOINSHRL", BASE36: "etaoinshrl", BASE64: "etaoinshrlETAOINSHRL+/"}
+#: By alphabet, the symbols that make up most of ordinary strings (digits of numbers, frequent letters of words, separators
+#: in names and paths) and the share that they have there.
+ORDINARY = {HEX: ("0123456789", 0.95), BASE32: ("ETAOINSHRL", 0.6), LOWER: ("etaoinshrl", 0.73), LETTERS: ("etaoinshrlETAOINSHRL", 0.7),
+            BASE36: ("etaoinshrl", 0.6), BASE64: ("etaoinshrlETAOINSHRL+/", 0.6)}
+#: Places where a string changes between small letters, capitals and digits, but for one capital that begins a word, and how often ordinary strings do.
+CHANGE, CHANGES = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Z])(?=[0-9])|(?<=[A-Z][A-Z])(?=[a-z])", 0.15
+#: Share of random strings that the tests of randomness may dismiss.
+DISMISSED = 0.01
 
 
 def _upper_tail(z: Column) -> Column:
@@ -30,37 +36,52 @@ def _upper_tail(z: Column) -> Column:
     return bound(z, lambda z: 1 / (1 + F.exp(F.lit(1.5976) * z + F.lit(0.07056) * z * z * z)))
 
 
-def disorder_p_value(string: Column) -> Column:
-    """How likely a random string of the same encoding looks as ordered as ``string``.
+def _encoded(string: Column) -> Column:
+    """The string's symbols ``s``, the alphabet of its encoding, and its ordinary symbols with their share.
 
-    The encoding is inferred: hexadecimal, base 32, letters alone, lower-case letters
-    and digits, else base 64. The smallest p-value of four tests counts, times four: a
-    chi-squared test of equal use of the alphabet, a binomial test of the share of
-    symbols that are frequent in ordinary words, paths and numbers, a runs test on
-    the halves of the alphabet, and the correlation of each symbol's place in the
-    alphabet with that of the next.
-    """
+    The encoding is inferred: hexadecimal, base 32, letters alone, lower-case letters and digits, else base 64."""
     def encoding(symbols: Column, alphabet: str) -> Column:
-        return F.struct(symbols.alias("s"), F.lit(alphabet).alias("alphabet"), F.lit(ORDINARY[alphabet]).alias("ordinary"))
+        ordinary, share = ORDINARY[alphabet]
+        return F.struct(symbols.alias("s"), F.lit(alphabet).alias("alphabet"), F.lit(ordinary).alias("ordinary"), F.lit(share).alias("share"))
 
-    encoded = F.when(string.rlike("^([0-9a-f]+|[0-9A-F]+)$"), encoding(F.lower(string), HEX)).when(
+    return F.when(string.rlike("^([0-9a-f]+|[0-9A-F]+)$"), encoding(F.lower(string), HEX)).when(
         string.rlike("^[A-Z2-7]+=*$"), encoding(F.rtrim(string, F.lit("=")), BASE32)).when(
         string.rlike("^[a-z]+=*$"), encoding(F.rtrim(string, F.lit("=")), LOWER)).when(
         string.rlike("^[A-Za-z]+=*$"), encoding(F.rtrim(string, F.lit("=")), LETTERS)).when(
         string.rlike("^[a-z0-9]+=*$"), encoding(F.rtrim(string, F.lit("=")), BASE36)).otherwise(
         encoding(F.translate(F.rtrim(string, F.lit("=")), "-_", "+/"), BASE64))
 
+
+def ordinary_p_value(e: Column) -> Column:
+    """How likely an ordinary word, name, path or number looks as random as the encoded string ``e``.
+
+    Two binomial tests, of the share of ordinary symbols and of changes between
+    kinds of symbols, are combined by the sum of their deviations. Small letters
+    alone have no changes, so there the first test decides.
+    """
+    def deviation(found: Column, n: Column, share: Column) -> Column:
+        return (found - n * share - 0.5) / F.sqrt(n * share * (1 - share))
+
+    n = F.length(e["s"])
+    rare = deviation(F.length(F.call_function("translate", e["s"], e["ordinary"], F.lit(""))), n, 1 - e["share"])
+    changes = deviation(F.regexp_count(e["s"], F.lit(CHANGE)), n - 1, F.lit(CHANGES))
+    both = F.when(e["alphabet"] == LOWER, rare).otherwise((rare + changes) / F.sqrt(F.lit(2.0)))
+    return _upper_tail(F.greatest(F.least(both, F.lit(8.0)), F.lit(0.0)))
+
+
+def disorder_p_value(e: Column) -> Column:
+    """How likely a random string looks as ordered as the encoded string ``e``.
+
+    The smallest p-value of three tests counts, times three: a chi-squared test of
+    equal use of the alphabet, a runs test on the halves of the alphabet, and the
+    correlation of each symbol's place in the alphabet with that of the next.
+    """
     def uniformity(e: Column) -> Column:
         symbols, n = F.length(e["alphabet"]), F.length(e["s"])
         squares = F.aggregate(F.split(e["alphabet"], ""), F.lit(0.0), lambda total, c: total + F.pow((n - F.length(F.replace(e["s"], c, F.lit("")))).cast("double"), F.lit(2)))
         free = 2 / (9 * (symbols - 1).cast("double"))
         return _upper_tail((F.pow((squares * symbols / n - n) / (symbols - 1), F.lit(1 / 3)) - 1 + free) / F.sqrt(free))
 
-    def wording(e: Column) -> Column:
-        n, share = F.length(e["s"]), F.length(e["ordinary"]) / F.length(e["alphabet"])
-        found = n - F.length(F.call_function("translate", e["s"], e["ordinary"], F.lit("")))
-        return _upper_tail(F.greatest(F.least((found - n * share - 0.5) / F.sqrt(n * share * (1 - share)), F.lit(8.0)), F.lit(0.0)))
-
     def order(e: Column) -> Column:
         places = F.transform(F.split(e["s"], ""), lambda c: F.call_function("instr", e["alphabet"], c) - (F.length(e["alphabet"]) + 1) / 2)
         return bound(F.struct(places.alias("x"), F.transform(places, lambda x: F.when(x > 0, 1).otherwise(0)).alias("half")), lambda v: F.least(runs(v["half"]), correlation(v["x"])))
@@ -79,21 +100,22 @@ def disorder_p_value(string: Column) -> Column:
         products = neighbours(x, F.lit(0.0), lambda a, b: (a * b).cast("double"))
         return 2 * _upper_tail(F.least(F.abs(products / F.greatest(spread, F.lit(1e-9))) * F.sqrt(F.size(x).cast("double")), F.lit(8.0)))
 
-    return bound(encoded, lambda e: F.least(F.lit(1.0), 4 * F.least(uniformity(e), wording(e), order(e))))
+    return F.least(F.lit(1.0), 3 * F.least(uniformity(e), order(e)))
 
 
 def _random_strings(text: Column, level: float) -> Column:
-    """Candidates that the tests don't show to be ordinary text.
+    """Candidates that are too random for ordinary text and pass the tests of randomness.
 
-    Among a text's candidates, those that look too ordered for random strings are
-    dismissed by the Benjamini-Hochberg procedure, with weights in proportion to
-    length: the tests tell more about longer strings. At most about ``level`` of
-    what is dismissed is random after all.
+    Among a text's candidates, the Benjamini-Hochberg procedure picks those that
+    don't look ordinary, with weights in proportion to length: the tests tell more
+    about longer strings. So at most about ``level`` of the strings reported are
+    ordinary after all.
     """
     def judge(found: Column) -> Column:
         total = F.aggregate(found, F.lit(0.0), lambda total, m: total + F.length(m["match"]))
-        scored = F.transform(found, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), (disorder_p_value(m["match"]) * total / F.size(found) / F.length(m["match"])).alias("p")))
-        return bound(scored, lambda s: bound(limit(s), lambda most: F.filter(s, lambda m: m["p"] > most)))
+        scored = F.transform(found, lambda m: bound(_encoded(m["match"]), lambda e: F.struct(
+            m["start"].alias("start"), m["end"].alias("end"), e.alias("e"), (ordinary_p_value(e) * total / F.size(found) / F.length(m["match"])).alias("p"))))
+        return bound(scored, lambda s: bound(limit(s), lambda most: F.filter(s, lambda m: (m["p"] <= most) & (disorder_p_value(m["e"]) > DISMISSED))))
 
     def limit(scored: Column) -> Column:
         ranked = F.array_sort(F.transform(scored, lambda m: m["p"]))
@@ -103,12 +125,12 @@ def _random_strings(text: Column, level: float) -> Column:
     return bound(find_all(text, F.lit(CANDIDATE)), judge)
 
 
-def scan_secrets(docs: DataFrame, level: float = 0.05) -> DataFrame:
+def scan_secrets(docs: DataFrame, level: float = 0.1) -> DataFrame:
     """Add ``secrets`` to ``docs(text)``: an array of start, rank, end and kind, by place.
 
     Places count code points from 0, ends are exclusive. Kinds are those of SHAPES,
-    whose matches always count if long enough, then ``random`` for strings that the
-    randomness tests leave over and no shape covers. Null and empty texts have an
+    whose matches always count if long enough, then ``random`` for strings that look
+    random, not like ordinary text, and that no shape covers. Null and empty texts have an
     empty array.
     """
     text = F.coalesce("text", F.lit(""))
