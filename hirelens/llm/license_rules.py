@@ -21,15 +21,17 @@ PHRASES = (
 
 #: label | keyword | name | SPDX identifier | address
 LICENSES = r"""
-mit | mit | (the )?mit licen[cs]e|licensed under (the )?mit | mit | opensource org licenses mit( license)?
+mit | mit | (the )?mit licen[cs]ed?|licensed under (the )?mit | mit | opensource org licenses mit( license)?
+mit | hereby | permission is hereby granted free of charge to any person obtaining a copy of this software | |
 mit-0 | mit | mit no attribution( license)? | mit 0 | opensource org licenses mit 0
 apache-1.1 | apache | apache (software )?licen[cs]e (version |v)?1 1 | apache 1 1 | apache org licenses license 1 1
 apache-2 | apache | apache (software )?licen[cs]e (version |v)?2( 0)? | apache 2 0 | apache org licenses license 2 0
-bsd-2-clause | bsd | (simplified|freebsd|2 clause) bsd licen[cs]e|bsd 2 clause licen[cs]e | bsd 2 clause | opensource org licenses bsd 2 clause
-bsd-3-clause | bsd | (new|revised|modified|3 clause) bsd licen[cs]e|bsd 3 clause licen[cs]e | bsd 3 clause | opensource org licenses bsd 3 clause
+bsd-2-clause | bsd | (simplified|freebsd|2 clause) bsd licen[cs]e|bsd 2 clause( licen[cs]e)? | bsd 2 clause | opensource org licenses bsd 2 clause
+bsd-3-clause | bsd | (new|revised|modified|3 clause) bsd licen[cs]e|bsd 3 clause( licen[cs]e)? | bsd 3 clause | opensource org licenses bsd 3 clause
 bsd-4-clause | bsd | (original|old|4 clause) bsd licen[cs]e | bsd 4 clause | directory fsf org wiki license bsd 4clause
 0bsd | bsd | (zero clause|0) bsd licen[cs]e | 0bsd | opensource org licenses 0bsd
-isc | isc | isc licen[cs]e | isc | opensource org licenses isc
+isc | isc | isc licen[cs]ed? | isc | opensource org licenses isc
+isc | hereby | permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted | |
 gpl-1 | gnu | gnu general public licen[cs]e (version |v)1( 0)? | gpl 1 0( only| or later)? | gnu org licenses (old licenses )?gpl 1 0
 gpl-2 | gnu | gnu general public licen[cs]e (version |v)2( 0)? | gpl 2 0( only| or later)? | gnu org licenses (old licenses )?gpl 2 0
 gpl-3 | gnu | gnu general public licen[cs]e (version |v)3( 0)? | gpl 3 0( only| or later)? | gnu org licenses gpl 3 0
@@ -37,6 +39,16 @@ lgpl-2 | gnu | gnu library general public licen[cs]e (version |v)2( 0)? | lgpl 2
 lgpl-2.1 | gnu | gnu lesser general public licen[cs]e (version |v)2 1 | lgpl 2 1( only| or later)? | gnu org licenses (old licenses )?lgpl 2 1
 lgpl-3 | gnu | gnu lesser general public licen[cs]e (version |v)3( 0)? | lgpl 3 0( only| or later)? | gnu org licenses lgpl 3 0
 agpl-3 | gnu | gnu affero general public licen[cs]e( (version |v)3( 0)?)? | agpl 3 0( only| or later)? | gnu org licenses agpl 3 0
+gpl-2 | gpl | (gnu )?gpl (version |v)?2( 0)?( only| or later)? | |
+gpl-2 | gplv2 | (gnu )?gplv2( 0)? | |
+gpl-3 | gpl | (gnu )?gpl (version |v)?3( 0)?( only| or later)? | |
+gpl-3 | gplv3 | (gnu )?gplv3( 0)? | |
+lgpl-2.1 | lgpl | (gnu )?lgpl (version |v)?2 1( only| or later)? | |
+lgpl-2.1 | lgplv2 | (gnu )?lgplv2 1 | |
+lgpl-3 | lgpl | (gnu )?lgpl (version |v)?3( 0)?( only| or later)? | |
+lgpl-3 | lgplv3 | (gnu )?lgplv3( 0)? | |
+agpl-3 | agpl | (gnu )?agpl (version |v)?3( 0)?( only| or later)? | |
+agpl-3 | agplv3 | (gnu )?agplv3( 0)? | |
 gfdl-1.1 | gnu | gnu free documentation licen[cs]e (version |v)1 1 | gfdl 1 1( only| or later)? | gnu org licenses old licenses fdl 1 1
 gfdl-1.2 | gnu | gnu free documentation licen[cs]e (version |v)1 2 | gfdl 1 2( only| or later)? | gnu org licenses old licenses fdl 1 2
 gfdl-1.3 | gnu | gnu free documentation licen[cs]e (version |v)1 3 | gfdl 1 3( only| or later)? | gnu org licenses fdl 1 3
@@ -88,7 +100,7 @@ cecill-2.1 | cecill | cecill (free software )?licen[cs]e( agreement)?( 2 1)? | c
 openrail-m | openrail | (bigscience |creativeml )?openrail m?( licen[cs]e)? | | huggingface co spaces bigscience license
 llama | llama | llama [234]( [0-9])? community licen[cs]e( agreement)? | | llama com llama[0-9]* license
 cc0-1 | cc0 | cc0( 1 0)?( universal)? | cc0 1 0 | creativecommons org publicdomain zero 1 0
-cc-by | by | cc by( [1-4] [05])? | cc by [1-4] [05] | creativecommons org licenses by [1-4] [05]
+cc-by | by | cc by [1-4] [05]|(under|licen[cs]ed) cc by|cc by licen[cs]e | cc by [1-4] [05] | creativecommons org licenses by [1-4] [05]
 cc-by-sa | attribution | attribution share ?alike [1-4] [05] licen[cs]e | |
 cc-by-sa | sa | cc by sa( [1-4] [05])? | cc by sa [1-4] [05] | creativecommons org licenses by sa [1-4] [05]
 cc-by-nd | nd | cc by nd( [1-4] [05])? | cc by nd [1-4] [05] | creativecommons org licenses by nd [1-4] [05]
@@ -96,17 +108,19 @@ cc-by-nc | nc | cc by nc( [1-4] [05])? | cc by nc [1-4] [05] | creativecommons o
 cc-by-nc-sa | sa | cc by nc sa( [1-4] [05])? | cc by nc sa [1-4] [05] | creativecommons org licenses by nc sa [1-4] [05]
 cc-by-nc-nd | nd | cc by nc nd( [1-4] [05])? | cc by nc nd [1-4] [05] | creativecommons org licenses by nc nd [1-4] [05]
 gpl | public | gnu general public licen[cs]e | | gnu org licenses gpl
+gpl | gpl | gnu gpl|gpl licen[cs]ed? | |
 lgpl | lesser | gnu lesser general public licen[cs]e | | gnu org licenses lgpl
 gfdl | documentation | gnu free documentation licen[cs]e | | gnu org licenses fdl
 apache | apache | apache (software )?licen[cs]e | | apache org licenses
-bsd | bsd | bsd (style )?licen[cs]e | | opensource org licenses bsd license
+bsd | bsd | bsd (style )?licen[cs]ed? | | opensource org licenses bsd license
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted | |
 mpl | mozilla | mozilla public licen[cs]e | | mozilla org mpl
 creative-commons | commons | creative commons licen[cs]e|creative commons attribution( [1-4] [05])?( international)? licen[cs]e | | creativecommons org licenses
 public-domain | domain | (in|into|to) the public domain | | creativecommons org publicdomain mark 1 0
 """
 
 #: Any text that a rule or phrase matches also matches this, in whatever case and punctuation.
-GATE = r"(?i)licen[cs]|gpl|spdx|creativecommons|opendatacommons|openrail|wtfpl|mozilla|boost|mariadb|sil[^0-9a-z]+org|coscl|eupl|eclipse|cc0|cc[^0-9a-z]+by|public[^0-9a-z]+domain|mit[^0-9a-z]+no[^0-9a-z]+attribution"
+GATE = r"(?i)licen[cs]|gpl|spdx|creativecommons|opendatacommons|openrail|wtfpl|mozilla|boost|mariadb|sil[^0-9a-z]+org|coscl|eupl|eclipse|cc0|cc[^0-9a-z]+by|public[^0-9a-z]+domain|mit[^0-9a-z]+no[^0-9a-z]+attribution|bsd[^0-9a-z]+[23]|hereby[^0-9a-z]+granted|redistribution[^0-9a-z]+and[^0-9a-z]+use"
 
 
 @dataclass(frozen=True)
@@ -121,11 +135,14 @@ class Rule:
 
 
 def license_rules() -> list[Rule]:
-    """The phrases, then for each license its SPDX tag, its address and its name."""
+    """The phrases, then for each license its SPDX tag, its address, its identifier after the word license, and its name.
+
+    Identifiers that are also common words (json, ruby) count only in SPDX tags."""
     rules = [Rule(label, phrase.split()[-1], phrase, 0, 1.0) for phrase, label in PHRASES]
     for line in LICENSES.strip().splitlines():
         label, keyword, name, spdx, address = (x.strip() for x in re.split(r" \|(?= |$)", line))
         rules += [Rule(label, "spdx", f"spdx license identifier (?:{spdx})", 1, 1.0)] if spdx else []
         rules += [Rule(label, address.split()[0], address, 2, 0.95)] if address else []
+        rules += [Rule(label, re.match("[a-z0-9]+|", spdx)[0] or "license", f"license (?:{spdx})", 3, 0.85)] if re.search(r"^(mit|isc)$|\d", spdx) else []
         rules.append(Rule(label, keyword, name, 3, 0.85))
     return rules
