@@ -84,6 +84,7 @@ def mix_report(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFra
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, with the same columns."""
-    chosen = taken_times(with_ticket(docs), mixing_plan(document_sizes(docs), weights))
-    return chosen.where("times > 0").withColumn("times", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select(docs.columns)
+    """The mix itself: the rows of ``docs``, each as often as it is taken, with the same columns, whatever their names."""
+    rows = with_ticket(docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), "doc_id", "source", "text")).drop("doc_id", "text")
+    chosen = taken_times(rows, mixing_plan(document_sizes(docs), weights))
+    return chosen.where("times > 0").select("document", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select("document.*")

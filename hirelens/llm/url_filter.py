@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.llm.bloom import bloom_filter
 from hirelens.llm.storage import saved
 
-#: A label of a host name with one of these marks a site as unwanted.
+#: A site is unwanted if one of these stands alone in its name, between dots, hyphens or digits.
 UNWANTED = ("adult", "bets", "casino", "porn", "poker", "spam", "viagra", "xxx")
 #: Labels that name a machine or a part of a site, not the site.
 PARTS = ("www", "m", "mobile", "blog")
@@ -24,7 +24,7 @@ def address_parts(url: Column) -> tuple[Column, Column]:
 def unwanted_sites(pages: DataFrame) -> DataFrame:
     """Sites with an unwanted word in their name, as entries to block: a host without a path stands for all of it."""
     host = F.regexp_replace(address_parts(F.col("url"))[0], f"^(?:{'|'.join(PARTS)})[.]", "")
-    return pages.select(host.alias("entry")).where(F.col("entry").rlike("|".join(UNWANTED))).distinct().select("entry", F.lit("block").alias("verdict"), F.lit(False).alias("is_rule"))
+    return pages.select(host.alias("entry")).where(F.col("entry").rlike(f"(?<![a-z])(?:{'|'.join(UNWANTED)})(?![a-z])")).distinct().select("entry", F.lit("block").alias("verdict"), F.lit(False).alias("is_rule"))
 
 
 def candidate_entries(host: Column, path: Column, depth: int) -> Column:
@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
     pages and subdomains, and hosts with a path that ends in a slash, which stand
     for the pages below. The longest fitting rule decides and is named in ``rule``;
     without one, the longest other entry decides; without any, the page is allowed.
-    Null addresses and those without ``://`` fit nothing. Of repeated entries, a
+    Columns of these names in ``pages`` are replaced. Null addresses and those without ``://`` fit nothing. Of repeated entries, a
     blocking one counts.
 
     Few of an address's possible entries are listed. A Bloom filter drops nearly all
@@ -57,9 +57,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
     depth = listed.agg(F.max(F.length("entry") - F.length(F.replace("entry", F.lit("/"), F.lit(""))))).first()[0] or 1
     may_be_listed = bloom_filter(listed, "entry")
     host, path = address_parts(F.col("url"))
-    judged = pages.withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})
+    judged = pages.drop("rule", "verdict").withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})
     possible = judged.select("host", "path").distinct().select("host", "path", F.explode(candidate_entries(F.col("host"), F.col("path"), depth)).alias("entry"))
     possible = possible.where(may_be_listed(F.col("entry")))
-    best = possible.join(listed, "entry").groupBy("host", "path").agg(F.max(F.struct("is_rule", F.length("entry").alias("length"), "entry", "verdict")).alias("best"))
-    return judged.join(best, ["host", "path"], "left").withColumns({
-        "rule": F.when(F.col("best.is_rule"), F.col("best.entry")), "verdict": F.coalesce("best.verdict", F.lit("allow"))}).drop("best")
+    best = F.max(F.struct("is_rule", F.length("entry").alias("length"), "entry", "verdict"))
+    found = possible.join(listed, "entry").groupBy("host", "path").agg(best.alias("best")).select(
+        "host", "path", F.when(F.col("best.is_rule"), F.col("best.entry")).alias("rule"), "best.verdict")
+    return judged.join(found, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit("allow")))

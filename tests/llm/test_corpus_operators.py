@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hirelens.llm import jaccard_join, license_scan, line_labels, mixing, packing, pseudonyms, secret_scan, simhash, url_filter, warc
 from hirelens.llm.components import connected_components
@@ -147,6 +148,15 @@ def test_license_names_without_the_short_form(spark):
     assert [r.labels for r in rows] == ["cc-by-sa", "beerware"]
 
 
+def test_usual_license_notices(spark):
+    notices = {"Released under GPLv3.": "gpl-3", "GPL v2": "gpl-2", "the GNU GPL version 3": "gpl-3", "GNU LGPL 2.1": "lgpl-2.1", "It is MIT licensed": "mit", "License: MIT": "mit",
+               'license = "Apache-2.0"': "apache-2", "BSD-3-Clause": "bsd-3-clause", "a license json file": "", "please cc by email": "", "CC BY 4.0": "cc-by", "the GNU GPL": "gpl",
+               "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software and associated documentation": "mit",
+               "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that": "bsd"}
+    rows = license_scan.license_report(spark.createDataFrame(list(enumerate(notices)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(notices.values())
+
+
 def test_packing_places_every_token_once(docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
@@ -216,6 +226,32 @@ def test_random_keys_of_any_symbols_are_found(spark):
     assert [text for text, secret in zip(ordinary, found[len(keys) :]) if secret] == []
 
 
+def test_few_ordinary_strings_count_as_secrets(spark):
+    # Made-up identifiers, paths and compounds of ordinary words.
+    rng = random.Random(7)
+    words = "reduce value window count table group schema convert update session partition stream filter column output reader writer memory index remote order state".split()
+    joined = [lambda w: "".join(w), lambda w: w[0] + "".join(x.title() for x in w[1:]), "_".join, "-".join, "/".join, lambda w: "_".join(w).upper(), lambda w: "-".join(w) + "-2024"]
+    names = [name for i in range(2800) if len(name := joined[i % 7](rng.choices(words, k=5))) >= 20]
+    one_each = secret_scan.secret_report(spark.createDataFrame(list(enumerate(names)), "doc_id int, text string"))
+    assert len(names) > 2000 and one_each.where("spans <> ''").count() <= len(names) * 0.02
+    assert secret_scan.secret_report(spark.createDataFrame([(1, " ".join(names))], "doc_id int, text string")).first().spans == ""
+
+
+def test_extra_columns_of_any_name(spark):
+    extra = [*"ticket target source_size copies times of threshold document col size best rule verdict host path entry".split(), "a.b"]
+    docs = spark.createDataFrame([(i, "some words", "s", *extra) for i in range(3)], ", ".join(f"`{c}` {t}" for c, t in [("doc_id", "long"), ("text", "string"), ("source", "string"), *((c, "string") for c in extra)]))
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and {tuple(r)[3:] for r in mixed.collect()} == {tuple(extra)}
+    pages = docs.withColumn("url", F.lit("http://example.com/x"))
+    judged = url_filter.judge_urls(pages, spark.createDataFrame([("example.com", "block", True)], "entry string, verdict string, is_rule boolean")).collect()
+    assert [(r.host, r.path, r.rule, r.verdict, r.best, r.entry) for r in judged] == [("example.com", "/x", "example.com", "block", "best", "entry")] * 3
+
+
+def test_unwanted_words_stand_alone(spark):
+    pages = spark.createDataFrame([(f"http://{h}/",) for h in ("alphabets.org", "www.free-bets.example.com", "bets24.example", "Essex.example")], "url string")
+    assert {r.entry for r in url_filter.unwanted_sites(pages).collect()} == {"free-bets.example.com", "bets24.example"}
+
+
 def test_line_model_holds_out(spark):
     rng = random.Random(2)
     good = lambda: "\n".join(" ".join(rng.choices(WORDS, k=12)) + "." for _ in range(8))
