@@ -230,6 +230,34 @@ def test_stream_history_resumes_after_restart(spark, tmp_path):
     assert sorted(got.select(want.columns).collect(), key=str) == sorted(want.collect(), key=str)
 
 
+def test_arrived_files_are_merged_together(spark, tmp_path, monkeypatch):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for name in ("raw_jobs", "job_history"):
+        read_table(spark, source, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(ST, "new_run_dir", lambda spark, label: str(tmp_path / label))
+    got = ST.run_stream_posting_history(spark, str(tmp_path))
+    want = H.run_merge_upsert(spark, source)
+    assert sorted(got.select(want.columns).collect(), key=str) == sorted(want.collect(), key=str)
+    assert [n for n in os.listdir(tmp_path / "stream_history" / "checkpoint" / "commits") if n.isdigit()] == ["0"]
+
+
+def test_history_begins_with_a_table(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw, start = (read_table(spark, data_dir, name) for name in ("raw_jobs", "job_history"))
+    from hirelens.streaming.ingest import stream_history
+    source, hist = tmp_path / "raw", str(tmp_path / "history")
+    source.mkdir()
+
+    def run():
+        stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(str(source))
+        stream_history(spark, stream, hist, str(tmp_path / "work"), str(tmp_path / "checkpoint"), start=start)
+        return sorted(H.read_history(spark, hist).select(start.columns).collect(), key=str)
+
+    assert run() == sorted(start.collect(), key=str)   # nothing has arrived
+    raw.repartition(2).write.mode("append").parquet(str(source))
+    assert run() == run() == sorted(H.run_merge_upsert(spark, data_dir).collect(), key=str)
+
+
 def test_landed_file_names_are_decoded(spark, tmp_path):
     root = tmp_path / "land"
     folder = root / "raw" / "jobs" / "ingest_date=2026-09-01"
