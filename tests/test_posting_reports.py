@@ -39,6 +39,16 @@ def test_alerts_are_the_unknown_tracked_postings(spark, data_set):
     assert len(got) == len(expected) and set(got) == set(expected)
 
 
+def test_arrived_files_meet_the_history_once(spark, tmp_path, monkeypatch):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for name in ("raw_jobs", "job_history"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(streams, "new_run_dir", lambda spark, label: str(tmp_path / label))
+    got = rows_of(streams.run_alert_new_postings(spark, str(tmp_path)).select("job_uid", "employer_name"))
+    assert sorted(got, key=str) == sorted(duck(streams.NEW_POSTINGS_SQL, source)[1], key=str)
+    assert [n for n in os.listdir(tmp_path / "posting_alerts" / "checkpoint" / "commits") if n.isdigit()] == ["0"]
+
+
 def test_boards_of_a_posting_are_published(spark):
     rows = [("p", b) for b in ("A", "B", "b", "A", None)] + [("q", "B"), ("q", "A"), ("r", "A"), ("r", None)]
     lists = boards.posting_boards(spark.createDataFrame(rows, "job_posting_sk string, job_publisher string"),
