@@ -67,6 +67,18 @@ def test_employer_groups_equal_a_plain_search(spark):
     assert employers.resolve_employers(spark.createDataFrame([], "job_uid string, employer_name string")).count() == 0
 
 
+def test_words_come_once_per_posting(spark):
+    texts = [("a", "Data Engineer", "Spark and SQL", 2), ("a", "Data Engineer", "spark and sql, dbt", 1), ("a", "Data Engineer", "SQL", 3), ("a", "Cook", "SQL", 0),
+             ("b", "BI Engineer", None, 0), *(("c", "BI Engineer", f"sql w{i % 30}" + "!" * i, i) for i in range(terms.TEXTS_AT_ONCE * 2))]
+    history = spark.createDataFrame([(p, title, text, DAY + dt.timedelta(days=n)) for p, title, text, n in texts],
+                                    "job_posting_sk string, job_title string, job_description string, scraped_at timestamp")
+    found = [(r.tracked, r.term, (r.seen - DAY.date()).days) for r in terms.posting_words(history).where("posting IS NULL").collect()]
+    assert sorted(found) == [(False, "sql", 0), (True, "and", 1), (True, "dbt", 1), (True, "spark", 1), (True, "sql", 1)]
+    report = {r.term: (r.tracked_postings, r.other_postings, (r.first_seen_date - DAY.date()).days)
+              for r in terms.uncovered_terms(history, spark.createDataFrame([("and",)], "match_text string")).collect()}
+    assert report == {"spark": (1, 0, 1), "dbt": (1, 0, 1), "sql": (2, 1, 0), **{f"w{i}": (1, 0, i) for i in range(30)}}
+
+
 def test_versions_equal_a_plain_walk(spark):
     rng, rows = random.Random(2), []
     for _ in range(400):
