@@ -106,5 +106,5 @@ def run_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = new_run_dir(spark, "warehouse")
     adopt(read_table(spark, data_dir, "raw_jobs"), root, RAW)
-    adopt(read_table(spark, data_dir, "job_history").repartitionByRange("scraped_at"), root, HISTORY)
+    adopt(read_table(spark, data_dir, "job_history"), root, HISTORY)
     return refresh_warehouse(spark, *(read_table(spark, data_dir, name) for name in ("job_responses", "skill_lookup", "skill_exclusions")), root)

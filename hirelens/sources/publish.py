@@ -31,7 +31,7 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as a new, not yet current version; returns its folder."""
     version = uuid.uuid4().hex
     path = f"{root.rstrip('/')}/{name}/v={version}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return path
 
 

@@ -19,7 +19,7 @@ from hirelens.plans.ingest import API_NAME, SOURCE
 from hirelens.plans.staging import stage_postings
 from hirelens.plans.star import skill_bridge, dim_skills
 from hirelens.sources import landing as L
-from hirelens.sources.publish import publish_rows, publish_tables, read_published, unused_folders
+from hirelens.sources.publish import current_paths, publish_rows, publish_tables, read_published, unused_folders
 from hirelens.sources.seeds import EXCLUSIONS_SCHEMA, TAXONOMY_SCHEMA, load_seed, publish_seeds
 from hirelens.sources.tables import read_table
 
@@ -176,6 +176,14 @@ def test_refresh_equals_a_rebuild_from_all_documents(spark, data_set):
     assert rows_of(warehouse.run_refresh_warehouse(spark, data_dir)) == rows_of(expected)
 
 
+def test_adopted_history_stays_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "new_run_dir", lambda spark, label: str(tmp_path))
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    warehouse.run_refresh_warehouse(spark, data_dir)
+    adopted = spark.read.parquet(current_paths(str(tmp_path), warehouse.HISTORY)[0])
+    assert adopted.collect() == read_table(spark, data_dir, "job_history").collect()
+
+
 def test_a_check_that_cannot_run_fails_alone(spark, tmp_path):
     frames = {"stg_jobs": "job_id string, job_uid string, job_title string, employer_name string",
               "dim_employer": "employer_sk string, employer_name string", "dim_location": "location_sk string, job_city string, job_state string, job_country string",
