@@ -18,8 +18,11 @@ def new_postings(raw: DataFrame, history: DataFrame) -> DataFrame:
     On a stream the first row of a posting is reported when it arrives.  Spark's
     state keeps the keys of the postings reported, not their texts, so repeated
     scrapes and files bring no further alert, also after a restart.
+
+    The history only grows, and as a hash table its keys take far more memory than
+    file sizes suggest.  So both sides are shuffled, and it never passes the driver.
     """
-    known = history.select(*[F.col(c).alias(f"known_{c}") for c in POSTING])
+    known = history.select(*[F.col(c).alias(f"known_{c}") for c in POSTING]).hint("merge")
     same = F.col("job_uid").eqNullSafe(F.col("known_job_uid")) & F.col("employer_name").eqNullSafe(F.col("known_employer_name"))
     return (stage_postings(raw).withColumn("job_role", classify_role("job_title")).where(F.col("job_role") != OTHER_ROLE)
             .join(known, same, "left_anti")

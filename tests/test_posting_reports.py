@@ -109,6 +109,20 @@ def test_alerts_survive_restarts_and_repeated_files(spark, tmp_path):
     assert reported == [[first], sorted([first, *rest], key=str), sorted([first, *rest], key=str)]
 
 
+def test_alerts_do_not_gather_the_history_on_the_driver(spark, tmp_path, capsys):
+    document = json.dumps({"data": [{"job_uid": uid, "employer_name": None, "job_title": "Data Engineer"} for uid in ("u1", "u2", None)]})
+    schema = "file_name string, source_ingest_timestamp timestamp, load_timestamp timestamp_ntz, raw_data string"
+    spark.createDataFrame([("a", None, None, document)], schema).write.parquet(str(tmp_path / "raw"))
+    spark.createDataFrame([("u1", None), ("u1", None), ("u2", "Acme"), (None, None)], "job_uid string, employer_name string").write.parquet(str(tmp_path / "history"))
+    query = alert_new_postings(spark.readStream.schema(schema).parquet(str(tmp_path / "raw")), spark.read.parquet(str(tmp_path / "history")),
+                               str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Broadcast" not in plan
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "alerts")).select("job_uid", "employer_name").collect()] == [("u2", None)]
+
+
 def test_empty_tables_give_empty_reports(spark):
     none = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "job_history.parquet")).limit(0)
     skills = spark.createDataFrame([], "job_posting_sk string, skill_name string")
